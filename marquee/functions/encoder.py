@@ -28,14 +28,19 @@ def token_buckets(text: Column, dims: int = DIMENSIONS) -> Column:
 
 
 def lexical_embedding(text: Column, dims: int = DIMENSIONS) -> Column:
-    """``array<float>`` of length ``dims``: normalised token counts per bucket."""
-    buckets = token_buckets(text, dims)
-    counts = F.transform(
-        F.sequence(F.lit(0), F.lit(dims - 1)),
-        lambda b: F.size(F.filter(buckets, lambda x: x == b)).cast("double"),
-    )
-    norm = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda acc, c: acc + c * c))
-    return F.transform(
-        counts,
-        lambda c: F.when(norm > 0, c / norm).otherwise(F.lit(0.0)).cast("float"),
-    )
+    """``array<float>`` of length ``dims``: normalised token counts per bucket.
+
+    One ``aggregate`` pass over the token buckets builds the count vector and
+    its finish step normalises it, so every token is hashed exactly once
+    (sub-expressions inside lambdas are not shared by the optimizer).
+    """
+    zero = F.array_repeat(F.lit(0.0), dims)
+
+    def add(acc: Column, bucket: Column) -> Column:
+        return F.transform(acc, lambda x, i: F.when(i == bucket, x + 1.0).otherwise(x))
+
+    def normalise(acc: Column) -> Column:
+        norm = F.sqrt(F.aggregate(acc, F.lit(0.0), lambda s, c: s + c * c))
+        return F.transform(acc, lambda c: F.when(norm > 0, c / norm).otherwise(F.lit(0.0)).cast("float"))
+
+    return F.aggregate(token_buckets(text, dims), zero, add, normalise)
