@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from marquee.session import path_exists
 
 VECTOR_COLUMNS = ["movie_id", "content", "metadata", "embedding", "encoder"]
 
@@ -20,11 +21,7 @@ class EncoderMismatchError(ValueError):
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a committed write exists at ``path``."""
-    try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def save_vectors(vectors: DataFrame, path: str) -> DataFrame:
