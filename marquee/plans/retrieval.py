@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.encoder import ENCODER_NAME
-from marquee.operators import conversation, documents, neighbours, prompts
+from marquee.operators import approx_neighbours, conversation, documents, neighbours, prompts
 from marquee.operators.catalog import lower_columns
 from marquee.session import work_path
 from marquee.sources import vectors as vector_store
@@ -97,6 +97,15 @@ def knn_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked_sources(spark, tables_dir).select("conv_id", "turn", "rank", "movie_id", "distance")
 
 
+def approx_knn_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every chat question, approximately the five nearest movie documents
+    (inverted-file search over k-means cells), with exact distances."""
+    found = approx_neighbours.approx_knn(
+        _question_vectors(spark, tables_dir), ["conv_id", "turn"], _document_vectors(spark, tables_dir),
+    )
+    return found.select("conv_id", "turn", "rank", "movie_id", "distance")
+
+
 def retrieve_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five ranked source documents with text and metadata, for every question."""
     return ranked_sources(spark, tables_dir).select(
