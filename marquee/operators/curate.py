@@ -66,7 +66,7 @@ def parse_release_date(df: DataFrame, strict: bool = True) -> DataFrame:
     if strict:
         parsed = F.to_date(F.col("release_date"), "yyyy-MM-dd")
     else:
-        parsed = F.try_to_date(F.col("release_date"), F.lit("yyyy-MM-dd"))
+        parsed = F.try_to_date(F.col("release_date"), "yyyy-MM-dd")
     return df.withColumn("release_date", parsed)
 
 
