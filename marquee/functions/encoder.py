@@ -27,20 +27,37 @@ def token_buckets(text: Column, dims: int = DIMENSIONS) -> Column:
     )
 
 
-def lexical_embedding(text: Column, dims: int = DIMENSIONS) -> Column:
-    """``array<float>`` of length ``dims``: normalised token counts per bucket.
+def _bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable
+    (the optimizer does not share sub-expressions inside lambdas)."""
+    return F.get(F.transform(F.array(value), body), 0)
 
-    One ``aggregate`` pass over the token buckets builds the count vector and
-    its finish step normalises it, so every token is hashed exactly once
-    (sub-expressions inside lambdas are not shared by the optimizer).
-    """
-    zero = F.array_repeat(F.lit(0.0), dims)
 
-    def add(acc: Column, bucket: Column) -> Column:
-        return F.transform(acc, lambda x, i: F.when(i == bucket, x + 1.0).otherwise(x))
+def _bucket_counts(sorted_buckets: Column, dims: int) -> Column:
+    """Occurrences of each bucket 0..dims-1 in a sorted array, by its first
+    and last positions (native scans, no per-token lambda)."""
+    def count(b: Column) -> Column:
+        first = F.array_position(sorted_buckets, b)
+        last_from_end = F.array_position(F.reverse(sorted_buckets), b)
+        return F.when(first == 0, F.lit(0.0)).otherwise(
+            (F.size(sorted_buckets) - last_from_end - first + 2).cast("double")
+        )
+
+    return F.transform(F.sequence(F.lit(0), F.lit(dims - 1)), count)
+
 
-    def normalise(acc: Column) -> Column:
-        norm = F.sqrt(F.aggregate(acc, F.lit(0.0), lambda s, c: s + c * c))
-        return F.transform(acc, lambda c: F.when(norm > 0, c / norm).otherwise(F.lit(0.0)).cast("float"))
+def _normalised(counts: Column) -> Column:
+    """Counts divided by their Euclidean length (computed once per vector)."""
+    norm = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda s, c: s + c * c))
+    return _bind(norm, lambda n: F.transform(
+        counts, lambda c: F.when(n > 0, c / n).otherwise(F.lit(0.0)).cast("float")))
 
-    return F.aggregate(token_buckets(text, dims), zero, add, normalise)
+
+def lexical_embedding(text: Column, dims: int = DIMENSIONS) -> Column:
+    """``array<float>`` of length ``dims``: normalised token counts per bucket.
+
+    Tokens are hashed once; the bucket array is sorted once and counted per
+    bucket with native position scans.
+    """
+    counts = _bind(F.array_sort(token_buckets(text, dims)), lambda b: _bucket_counts(b, dims))
+    return _bind(counts, _normalised)

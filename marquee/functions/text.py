@@ -9,32 +9,41 @@ UNKNOWN = "unknown"
 NO_OVERVIEW = "No overview available"
 
 
+def _expand_scientific(s: Column) -> Column:
+    """``[-]d[.ddd]e[+-]XX`` text as a plain decimal with at least one fractional digit."""
+    neg = s.startswith("-")
+    body = F.when(neg, F.substr(s, F.lit(2))).otherwise(s)
+    mantissa = F.substring_index(body, "e", 1)
+    exp = F.substring_index(body, "e", -1).cast("int")
+    digits = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), "(?<=.)0+$", "")
+    n = F.length(digits)
+    below_one = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    whole = F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n), F.lit(".0"))
+    split = F.concat(F.substr(digits, F.lit(1), exp + 1), F.lit("."), F.substr(digits, exp + 2))
+    expanded = F.when(exp < 0, below_one).when(n <= exp + 1, whole).otherwise(split)
+    return F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), expanded)
+
+
 def float_text(value: Column) -> Column:
     """Shortest decimal text of the single-precision value, with at least one
     fractional digit: 8.5, 50.0, 8.2, 0.0005, 12345678.0. Null stays null.
 
     The JVM prints plain shortest digits for values from 1e-3 to below 1e7.
     Outside that range it switches to scientific notation (and on older JVMs
-    may print a digit too many), so there the shortest mantissa that reads
-    back as the same float is searched among ``%.0e`` .. ``%.8e`` and its
-    decimal point is moved into place.
+    may print a digit too many), so only there the shortest mantissa that
+    reads back as the same float is searched among ``%.0e`` .. ``%.8e`` and
+    its decimal point moved into place. That rare path runs inside
+    higher-order functions, keeping the common path in generated code.
     """
     f = value.cast("float")
     plain = f.cast("string")
-    candidates = [F.format_string(f"%.{p}e", f) for p in range(9)]
-    sci = F.coalesce(*[F.when(c.cast("float") == f, c) for c in candidates])
-    neg = sci.startswith("-")
-    body = F.when(neg, F.substr(sci, F.lit(2))).otherwise(sci)
-    mantissa = F.substring_index(body, "e", 1)
-    exp = F.substring_index(body, "e", -1).cast("int")
-    digits = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), "(?<=.)0+$", "")
-    n = F.length(digits)
-    below_one = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    whole = F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n), F.lit(".0"))
-    split = F.concat(F.substr(digits, F.lit(1), exp + 1), F.lit("."), F.substr(digits, exp + 2))
-    expanded = F.when(exp < 0, below_one).when(n <= exp + 1, whole).otherwise(split)
-    sign = F.when(neg, F.lit("-")).otherwise(F.lit(""))
-    return F.when(plain.contains("E"), F.concat(sign, expanded)).otherwise(plain)
+    candidates = F.transform(
+        F.sequence(F.lit(0), F.lit(8)),
+        lambda p: F.printf(F.concat(F.lit("%."), p.cast("string"), F.lit("e")), f),
+    )
+    shortest = F.get(F.filter(candidates, lambda c: c.cast("float") == f), 0)
+    expanded = F.get(F.transform(F.array(shortest), _expand_scientific), 0)
+    return F.when(plain.contains("E"), expanded).otherwise(plain)
 
 
 def number_or_unknown(value: Column) -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.session import checkpoint_root
 from marquee.operators.neighbours import (
     DEFAULT_K,
     DOCUMENTS_PER_BLOCK,
@@ -103,7 +104,9 @@ def approx_knn(queries: DataFrame, query_key: Sequence[str], docs: DataFrame, ca
     """Up to ``k`` approximate nearest documents per query, ranked 1..k."""
     qcols = list(query_key)
     dcols = ["movie_id", "content", *carry]
-    docs = docs.select(*dcols, "embedding")
+    checkpoint_root(docs.sparkSession)
+    docs = docs.select(*dcols, "embedding").checkpoint(eager=True)
+    queries = queries.select(*qcols, "embedding").checkpoint(eager=True)
     n_docs = docs.count()
     if n_docs == 0:
         return rank_neighbours(

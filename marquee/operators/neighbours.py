@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.operators.blocks import paired_blocks
+from marquee.session import checkpoint_root
 
 DEFAULT_K = 5
 DISTANCE_DECIMALS = 6
@@ -74,11 +75,16 @@ def knn_candidates(queries: DataFrame, query_key: Sequence[str], docs: DataFrame
     ``movie_id``, ``content``, ``embedding`` and the ``carry`` columns, which
     are passed through to the output with ``distance``.
     """
+    checkpoint_root(queries.sparkSession)
     qcols = list(query_key)
     dcols = ["movie_id", "content", *carry]
+    # Both sides are materialised once in the shared checkpoint folder: block
+    # sizing counts them and scoring reads them without re-embedding, and the
+    # lineage stays short if an executor is lost.
+    q_side = queries.select(*qcols, "embedding").checkpoint(eager=True)
+    d_side = docs.select(*dcols, "embedding").checkpoint(eager=True)
     q_tagged, d_tagged = paired_blocks(
-        queries.select(*qcols, "embedding"), qcols, queries_per_block,
-        docs.select(*dcols, "embedding"), ["movie_id", "content"], documents_per_block,
+        q_side, qcols, queries_per_block, d_side, ["movie_id", "content"], documents_per_block,
     )
     q_fields = [queries.schema[c] for c in qcols]
     d_fields = [docs.schema[c] for c in dcols]

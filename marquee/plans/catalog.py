@@ -10,6 +10,7 @@ from marquee.operators.blocks import paired_blocks
 from marquee.operators.quality import quality_report
 from marquee.operators.requests import movie_lookups, title_searches
 from marquee.schemas import WAREHOUSE_COLUMNS
+from marquee.session import checkpoint_root
 from marquee.sources.tables import read_table
 
 # Rows per block when every logged search term is matched against every title.
@@ -116,7 +117,8 @@ def term_matches(terms: DataFrame, movies: DataFrame, per_term: int = cat.MAX_TO
 def replay_title_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged title search answered against the warehouse table."""
     searches = title_searches(api_requests(spark, tables_dir))
-    terms = searches.select("term").distinct()
+    checkpoint_root(spark)
+    terms = searches.select("term").distinct().checkpoint(eager=True)
     matches = term_matches(terms, catalog_movies(spark, tables_dir))
     answered = searches.join(matches, on="term").where(F.col("rank") <= F.col("limit"))
     return answered.select(
