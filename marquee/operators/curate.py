@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.labels import popularity_tier, rating_label
@@ -20,6 +20,18 @@ CONFORMED_COLUMNS = [
 ]
 
 
+INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
+
+
+def checked_int(value: Column, name: str) -> Column:
+    """``value`` as a 32-bit integer; a value outside that range fails the job
+    (whatever the session's ANSI setting). Null stays null."""
+    fits = value.isNull() | value.between(INT_MIN, INT_MAX)
+    return F.when(fits, value.cast("int")).otherwise(
+        F.raise_error(F.concat(F.lit(f"{name} out of 32-bit range: "), value.cast("string")))
+    ).cast("int")
+
+
 def conform_movies(raw: DataFrame) -> DataFrame:
     """Keep eight raw fields, rename three and cast four.
 
@@ -29,13 +41,13 @@ def conform_movies(raw: DataFrame) -> DataFrame:
     deduplication can keep the latest version.
     """
     cols = [
-        F.col("id").cast("int").alias("movie_id"),
+        checked_int(F.col("id"), "id").alias("movie_id"),
         F.col("title"),
         F.col("overview"),
         F.col("release_date"),
         F.col("popularity").cast("float").alias("popularity"),
         F.col("vote_average").cast("float").alias("rating"),
-        F.col("vote_count").cast("int").alias("rating_count"),
+        checked_int(F.col("vote_count"), "vote_count").alias("rating_count"),
         F.col("genre_ids"),
     ]
     if "ingest_seq" in raw.columns:
@@ -57,16 +69,22 @@ def filter_valid_movies(df: DataFrame) -> DataFrame:
     return df.transform(require_title).transform(require_release_date)
 
 
+# Four-digit year, two-digit month and day.
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
 def parse_release_date(df: DataFrame, strict: bool = True) -> DataFrame:
     """Turn ``yyyy-MM-dd`` text into a date.
 
     Strict (the default) fails the job on text that is not such a date;
     lenient keeps the row with a null date.
     """
+    text = F.col("release_date")
+    parsed = F.when(text.rlike(DATE_SHAPE), F.try_to_date(text, "yyyy-MM-dd"))
     if strict:
-        parsed = F.to_date(F.col("release_date"), "yyyy-MM-dd")
-    else:
-        parsed = F.try_to_date(F.col("release_date"), "yyyy-MM-dd")
+        parsed = F.when(text.isNull() | parsed.isNotNull(), parsed).otherwise(
+            F.raise_error(F.concat(F.lit("release_date is not a yyyy-MM-dd date: "), text))
+        ).cast("date")
     return df.withColumn("release_date", parsed)
 
 

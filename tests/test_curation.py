@@ -145,3 +145,14 @@ def test_failed_gate_writes_nothing_and_keeps_the_old_snapshot(spark, scratch):
 def test_output_path_must_differ_from_input(spark, scratch):
     with pytest.raises(ValueError):
         run_curation(raw_rows(spark, {}), f"{scratch}/x", input_path=f"{scratch}/x/")
+
+
+def test_failures_do_not_depend_on_ansi_mode(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            curate.conform_movies(raw_rows(spark, {"id": 3_000_000_000})).collect()
+        with pytest.raises(Exception):
+            curate.parse_release_date(curate.conform_movies(raw_rows(spark, {"release_date": "2024-1-5"}))).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
