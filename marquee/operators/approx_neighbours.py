@@ -45,11 +45,17 @@ def cell_count(documents: int) -> int:
     return max(1, int(round(math.sqrt(documents))))
 
 
-def train_cells(docs: DataFrame, lists: int) -> np.ndarray:
-    """Centroids (``lists`` x dims) of a k-means over the document vectors."""
+def train_cells(docs: DataFrame, lists: int):
+    """A k-means model over the document vectors (``features`` column)."""
     features = docs.select(array_to_vector("embedding").alias("features"))
-    model = KMeans(k=lists, seed=SEED, maxIter=KMEANS_ITERATIONS, featuresCol="features").fit(features)
-    return np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
+    return KMeans(k=lists, seed=SEED, maxIter=KMEANS_ITERATIONS, featuresCol="features",
+                  predictionCol="cell").fit(features)
+
+
+def assign_cells(docs: DataFrame, model) -> DataFrame:
+    """Add ``cell``: the nearest centroid of each document, computed in the JVM."""
+    with_features = docs.withColumn("features", array_to_vector("embedding"))
+    return model.transform(with_features).drop("features").withColumn("cell", F.col("cell").cast("int"))
 
 
 def _nearest_cells(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -57,21 +63,6 @@ def _nearest_cells(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.argsort(d, axis=1, kind="stable")
 
 
-def assign_cells(docs: DataFrame, centroids: np.ndarray) -> DataFrame:
-    """Add ``cell``: the nearest centroid of each document."""
-    schema = T.StructType(docs.schema.fields + [T.StructField("cell", T.IntegerType())])
-
-    def assign(batches):
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(cell=pd.Series(dtype="int32"))
-                continue
-            order = _nearest_cells(_as_matrix(pdf["embedding"]).astype(np.float64), centroids)
-            yield pdf.assign(cell=order[:, 0].astype("int32"))
-
-    return docs.mapInPandas(assign, schema)
-
-
 def probe_cells(queries: DataFrame, centroids: np.ndarray, sizes: np.ndarray, probes: int, k: int) -> DataFrame:
     """One row per (query, probed cell): the ``probes`` nearest cells, extended
     in distance order until they hold at least ``k`` documents."""
@@ -113,15 +104,15 @@ def approx_knn(queries: DataFrame, query_key: Sequence[str], docs: DataFrame, ca
             queries.select(*qcols).join(docs.select(*dcols).withColumn("distance", F.lit(0.0)), how="left_anti"),
             qcols, k,
         )
-    lists = cell_count(n_docs)
-    centroids = train_cells(docs, lists)
-    placed = assign_cells(docs, centroids).checkpoint(eager=True)
+    model = train_cells(docs, cell_count(n_docs))
+    centroids = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
+    placed = assign_cells(docs, model).checkpoint(eager=True)
     sizes_rows = placed.groupBy("cell").count().collect()
     sizes = np.zeros(len(centroids), dtype=np.int64)
     for r in sizes_rows:
         sizes[r["cell"]] = r["count"]
     probes = max(1, int(math.ceil(probe_fraction * len(centroids))))
-    probed = probe_cells(queries.select(*qcols, "embedding"), centroids, sizes, probes, k)
+    probed = probe_cells(queries.select(*qcols, "embedding"), centroids, sizes, probes, k).checkpoint(eager=True)
 
     # Per-cell block counts so that a crowded cell is scored in bounded pieces.
     query_load = probed.groupBy("cell").count().collect()
