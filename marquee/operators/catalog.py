@@ -127,25 +127,38 @@ def search_titles(df: DataFrame, term: str, limit: int = 10) -> DataFrame:
     return ranked_page(hits, response_order("popularity"), 0, limit)
 
 
+def total_movies() -> Column:
+    """Rows, not distinct ids."""
+    return F.count(F.lit(1)).alias("total_movies")
+
+
+def average_rating(digits: int | None = None) -> Column:
+    """Mean of non-null ratings; rounded half away from zero when ``digits`` is given."""
+    mean = F.avg(F.col("rating").cast("double"))
+    return (mean if digits is None else F.round(mean, digits)).alias("avg_rating")
+
+
+def latest_release() -> Column:
+    """Greatest release date as ``yyyy-MM-dd`` text; future dates count."""
+    return iso_date(F.max("release_date")).alias("latest_release")
+
+
+def high_rated_count(threshold: float = HIGH_RATING) -> Column:
+    """Rows rated ``threshold`` or more, with no vote minimum."""
+    return F.count_if(F.col("rating") >= F.lit(threshold)).cast("bigint").alias("high_rated_movies")
+
+
 def catalog_stats(df: DataFrame, digits: int = 2) -> DataFrame:
     """One row: row count, mean rating rounded half away from zero, the genre
     placeholder and the latest release date as text. An empty table gives
     ``0, null, 'Action', null``."""
-    return df.agg(
-        F.count(F.lit(1)).alias("total_movies"),
-        F.round(F.avg(F.col("rating").cast("double")), digits).alias("avg_rating"),
-        F.lit(TOP_GENRE_PLACEHOLDER).alias("top_genre"),
-        iso_date(F.max("release_date")).alias("latest_release"),
-    )
+    return df.agg(total_movies(), average_rating(digits), F.lit(TOP_GENRE_PLACEHOLDER).alias("top_genre"),
+                  latest_release())
 
 
 def catalog_gauges(df: DataFrame, high_rating: float = HIGH_RATING) -> DataFrame:
     """One row: row count, unrounded mean rating and rows rated ``high_rating`` or more."""
-    return df.agg(
-        F.count(F.lit(1)).alias("total_movies"),
-        F.avg(F.col("rating").cast("double")).alias("avg_rating"),
-        F.count_if(F.col("rating") >= F.lit(high_rating)).cast("bigint").alias("high_rated_movies"),
-    )
+    return df.agg(total_movies(), average_rating(), high_rated_count(high_rating))
 
 
 def top_genre(curated: DataFrame) -> DataFrame:

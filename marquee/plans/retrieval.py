@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from marquee.functions.encoder import ENCODER_NAME
 from marquee.operators import approx_neighbours, conversation, documents, neighbours, prompts
+from marquee.operators.retrieve import CITED_SOURCES, SOURCE_FIELDS, retrieve
+from marquee.operators.retrieve import source_citations as cite
 from marquee.operators.catalog import lower_columns
 from marquee.session import work_path
 from marquee.sources import vectors as vector_store
 from marquee.sources.tables import read_table
 
-SOURCE_FIELDS = ["title", "rating", "rating_label", "popularity_tier"]
-CITED_SOURCES = 3
 
 
 def chat_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,10 +86,8 @@ def _document_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ranked_sources(spark: SparkSession, tables_dir: str, k: int = neighbours.DEFAULT_K) -> DataFrame:
     """The k nearest documents of every question, with content and metadata fields."""
-    return neighbours.exact_knn(
-        _question_vectors(spark, tables_dir), ["conv_id", "turn"],
-        _document_vectors(spark, tables_dir), carry=SOURCE_FIELDS, k=k,
-    )
+    questions = conversation.questions(chat_turns(spark, tables_dir))
+    return retrieve(questions, movie_vectors(catalog_movies(spark, tables_dir)), k=k)
 
 
 def knn_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,10 +113,7 @@ def retrieve_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first three sources per question, numbered as shown beside an answer."""
-    top = ranked_sources(spark, tables_dir).where(F.col("rank") <= CITED_SOURCES)
-    return top.select(
-        "conv_id", "turn", F.col("rank").alias("citation"), "movie_id", "title", "rating", "popularity_tier"
-    )
+    return cite(ranked_sources(spark, tables_dir), CITED_SOURCES)
 
 
 def answer_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:

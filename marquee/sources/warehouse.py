@@ -119,3 +119,14 @@ def upsert_rows(batch: DataFrame, table: str, key: str = "movie_id",
     merged.write.parquet(data)
     _publish(spark, table, version + 1, data)
     return spark.read.parquet(data)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+                    partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+                    partitions: int | None = None) -> DataFrame:
+    """A warehouse table held in a database, read in parallel slices of
+    ``partition_column`` (an integer key such as the movie id) when given."""
+    if partition_column:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                               numPartitions=partitions, properties=properties or {})
+    return spark.read.jdbc(url, table, properties=properties or {})

@@ -156,3 +156,16 @@ def test_failures_do_not_depend_on_ansi_mode(spark):
             curate.parse_release_date(curate.conform_movies(raw_rows(spark, {"release_date": "2024-1-5"}))).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_single_checks(spark):
+    from marquee.operators import quality
+
+    df = curate.conform_movies(raw_rows(spark, {"id": 1}, {"id": 1}, {"id": 2, "vote_average": 11.0, "title": None}))
+    assert [tuple(r) for r in quality.check_unique_key(df).collect()] == [("raw", "unique_movie_id", "movie_id", 1, "fail")]
+    assert {r["check_name"]: r["violations"] for r in quality.check_not_null(df).collect()} == {
+        "null_movie_id": 0, "null_title": 1}
+    assert quality.check_rating_range(df, lo=0, hi=12).first()["status"] == "pass"
+    assert quality.check_not_empty(df.limit(0)).first()["violations"] == 1
+    assert quality.check_popularity(df).first()["status"] == "pass"
+    assert quality.check_rating_count(df.drop("rating_count")).first()["status"] == "skipped"
