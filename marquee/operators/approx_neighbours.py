@@ -40,9 +40,14 @@ KMEANS_ITERATIONS = 10
 SEED = 7
 
 
+# Upper bound on cells: centroids and per-cell counts reach the driver and are
+# broadcast, so their size must stay bounded whatever the corpus size.
+MAX_CELLS = 4096
+
+
 def cell_count(documents: int) -> int:
-    """About the square root of the document count, at least one."""
-    return max(1, int(round(math.sqrt(documents))))
+    """About the square root of the document count, from 1 to ``MAX_CELLS``."""
+    return max(1, min(MAX_CELLS, int(round(math.sqrt(documents)))))
 
 
 def train_cells(docs: DataFrame, lists: int):
@@ -114,22 +119,27 @@ def approx_knn(queries: DataFrame, query_key: Sequence[str], docs: DataFrame, ca
     probes = max(1, int(math.ceil(probe_fraction * len(centroids))))
     probed = probe_cells(queries.select(*qcols, "embedding"), centroids, sizes, probes, k).checkpoint(eager=True)
 
-    # Per-cell block counts so that a crowded cell is scored in bounded pieces.
-    query_load = probed.groupBy("cell").count().collect()
-    q_blocks = {r["cell"]: max(1, math.ceil(r["count"] / queries_per_block)) for r in query_load}
-    d_blocks = {c: max(1, math.ceil(int(s) / documents_per_block)) for c, s in enumerate(sizes)}
-    qb = F.create_map(*[x for c, b in q_blocks.items() for x in (F.lit(c), F.lit(b))]) if q_blocks else F.create_map()
-    db = F.create_map(*[x for c, b in d_blocks.items() for x in (F.lit(c), F.lit(b))])
+    # Per-cell block counts (one row per cell, at most MAX_CELLS rows, so the
+    # broadcast is bounded) let a crowded cell be scored in bounded pieces.
+    spark = docs.sparkSession
+    query_load = {r["cell"]: r["count"] for r in probed.groupBy("cell").count().collect()}
+    block_rows = [(c, max(1, math.ceil(query_load.get(c, 0) / queries_per_block)),
+                   max(1, math.ceil(int(n) / documents_per_block))) for c, n in enumerate(sizes)]
+
+    def blocks():
+        return F.broadcast(spark.createDataFrame(block_rows, "cell int, _q_blocks int, _d_blocks int"))
 
-    q_count = F.coalesce(qb[F.col("cell")], F.lit(1)).cast("int")
-    d_count = db[F.col("cell")].cast("int")
     q_tagged = (
-        probed.withColumn("_qb", F.pmod(F.xxhash64(*qcols), q_count).cast("int"))
-        .withColumn("_db", F.explode(F.sequence(F.lit(0), d_count - 1)))
+        probed.join(blocks(), "cell")
+        .withColumn("_qb", F.pmod(F.xxhash64(*qcols), F.col("_q_blocks")).cast("int"))
+        .withColumn("_db", F.explode(F.sequence(F.lit(0), F.col("_d_blocks") - 1)))
+        .drop("_q_blocks", "_d_blocks")
     )
     d_tagged = (
-        placed.withColumn("_db", F.pmod(F.xxhash64("movie_id", "content"), d_count).cast("int"))
-        .withColumn("_qb", F.explode(F.sequence(F.lit(0), q_count - 1)))
+        placed.join(blocks(), "cell")
+        .withColumn("_db", F.pmod(F.xxhash64("movie_id", "content"), F.col("_d_blocks")).cast("int"))
+        .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_q_blocks") - 1)))
+        .drop("_q_blocks", "_d_blocks")
     )
 
     schema = T.StructType([queries.schema[c] for c in qcols] + [docs.schema[c] for c in dcols]
