@@ -147,3 +147,24 @@ def warehouse_projection(curated: DataFrame, upper_case: bool = True) -> DataFra
     if upper_case:
         df = df.toDF(*[c.upper() for c in df.columns])
     return df
+
+
+def version_drift(raw: DataFrame) -> DataFrame:
+    """Per movie id, how its valid landed versions drifted from first to latest.
+
+    Valid means a title and non-empty date text. Versions are distinct
+    ``ingest_seq`` values (exact copies count once); first and latest are by
+    ``ingest_seq``. One ``min_by``/``max_by`` aggregation with partial
+    aggregation, so an id with a large share of the rows is cheap.
+    """
+    valid = raw.where(F.col("title").isNotNull() & (F.col("release_date") != ""))
+    first = F.min("ingest_seq")
+    last = F.max("ingest_seq")
+    return valid.groupBy(F.col("id").alias("movie_id")).agg(
+        F.count_distinct("ingest_seq").alias("versions"),
+        first.alias("first_seq"),
+        last.alias("last_seq"),
+        (F.max_by("popularity", "ingest_seq") - F.min_by("popularity", "ingest_seq")).alias("popularity_change"),
+        (F.max_by("vote_average", "ingest_seq") - F.min_by("vote_average", "ingest_seq")).alias("rating_change"),
+        (F.max_by("vote_count", "ingest_seq") - F.min_by("vote_count", "ingest_seq")).alias("vote_count_change"),
+    )

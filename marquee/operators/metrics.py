@@ -101,3 +101,32 @@ def run_counters(task_runs: DataFrame) -> DataFrame:
     rows += [F.struct(F.lit("data_quality_checks").alias("counter"), F.lit(s).alias("status"),
                       F.col(s).alias("value")) for s in QUALITY_STATUSES]
     return totals.select(F.inline(F.array(*rows)))
+
+
+# Literal paths folded into routes for latency dashboards: one movie lookup route.
+ROUTE_PATTERNS = [(r"^/movies/[0-9]+$", "/movies/{id}")]
+
+
+def route(endpoint) -> F.Column:
+    """The route of a literal path: ``/movies/<digits>`` becomes ``/movies/{id}``."""
+    expr = endpoint
+    for pattern, name in ROUTE_PATTERNS:
+        expr = F.when(endpoint.rlike(pattern), F.lit(name)).otherwise(expr)
+    return expr
+
+
+def route_latency_quantiles(log: DataFrame, quantiles=LATENCY_QUANTILES,
+                            accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per route and method: requests and approximate duration percentiles.
+
+    Each request id counts once; ``percentile_approx`` keeps a bounded sketch
+    per group and task, so a route with most of the traffic costs no more memory.
+    """
+    requests = distinct_requests(log.select("request_id", "endpoint", "method", "duration_s"))
+    grouped = requests.groupBy(route(F.col("endpoint")).alias("route"), "method").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.percentile_approx("duration_s", list(quantiles), accuracy).alias("v"),
+    )
+    names = [f"p{int(round(q * 100))}" for q in quantiles]
+    return grouped.select("route", "method", "requests",
+                          *[F.col("v")[i].cast("double").alias(n) for i, n in enumerate(names)])

@@ -140,3 +140,22 @@ def catalog_gauges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalog_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven quality checks on the warehouse table as it stands."""
     return quality_report(catalog_movies(spark, tables_dir), stage="warehouse")
+
+
+def search_zero_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged title searches whose term matches no title: term, requests, last seen.
+
+    Gaps in the catalogue that users look for. Terms are matched against every
+    title block by block as in the search replay; only the distinct terms are
+    compared, and the per-term request counts are partial-aggregated.
+    """
+    log = api_requests(spark, tables_dir)
+    searches = title_searches(log).join(log.select("request_id", "ts").dropDuplicates(["request_id"]), "request_id")
+    checkpoint_root(spark)
+    terms = searches.select("term").distinct().checkpoint(eager=True)
+    matched = term_matches(terms, catalog_movies(spark, tables_dir), per_term=1).select("term")
+    unmatched = searches.join(matched, "term", "left_anti")
+    return unmatched.groupBy("term").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.max(F.col("ts").cast("timestamp")).alias("last_seen"),
+    )

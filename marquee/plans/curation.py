@@ -105,3 +105,9 @@ def curate_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     written, _ = run_curation(raw_movies(spark, tables_dir), out, input_path=table_path(tables_dir, "raw_movies"))
     return written
 
+
+
+def movie_version_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each movie's popularity, rating and votes moved between its first and
+    latest valid landed versions, for spotting feed anomalies."""
+    return curate.version_drift(raw_movies(spark, tables_dir))

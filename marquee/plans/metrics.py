@@ -26,3 +26,8 @@ def request_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scheduled runs and logged data-quality results by status."""
     return metrics.run_counters(read_table(spark, tables_dir, "task_runs"))
+
+
+def route_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and p50/p90/p95/p99 durations per route and method."""
+    return metrics.route_latency_quantiles(read_table(spark, tables_dir, "api_requests"))

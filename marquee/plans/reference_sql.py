@@ -32,6 +32,7 @@ SQL_FILES = {
     "chat_history": "chat_history.sql",
     "movie_documents": "movie_documents.sql",
     "summary_prompts": "summary_prompts.sql",
+    "movie_version_drift": "movie_version_drift.sql",
 }
 
 

@@ -106,3 +106,26 @@ def test_request_parsing(spark):
     assert searches == [(1, "café noir", 5), (2, "a", 3)]
     lookups = sorted((r["request_id"], r["movie_id"]) for r in movie_lookups(log).collect())
     assert lookups == [(9, 42), (13, None)]
+
+
+def test_search_zero_results_matches_brute_force(spark, tables):
+    import re
+
+    from marquee.plans import catalog as jobs
+
+    titles = [r["title"].upper() for r in spark.read.parquet(f"{tables}/catalog_movies.parquet").collect()
+              if r["title"] is not None]
+    log = spark.read.parquet(f"{tables}/api_requests.parquet")
+    searches = title_searches(log).collect()
+
+    def matches_any(term):
+        pattern = "".join(".*" if ch == "%" else "." if ch == "_" else re.escape(ch) for ch in term.upper())
+        rx = re.compile(pattern, re.DOTALL)
+        return any(rx.search(t) for t in titles)
+
+    want = {}
+    for r in searches:
+        if not matches_any(r["term"]):
+            want[r["term"]] = want.get(r["term"], 0) + 1
+    got = {r["term"]: r["requests"] for r in jobs.search_zero_results(spark, tables).collect()}
+    assert got == want
