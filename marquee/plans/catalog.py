@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators import catalog as cat
@@ -95,21 +95,56 @@ def search_titles(spark: SparkSession, tables_dir: str, term: str | None = None,
     return cat.search_titles(catalog_movies(spark, tables_dir), term, limit)
 
 
+def _trigrams(text: Column) -> Column:
+    """Every run of three characters of ``text``."""
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - 2, F.lit(0))),
+                       lambda i: F.substr(text, i, F.lit(3)))
+
+
+def _rarest_trigram(terms: DataFrame, title_grams: DataFrame) -> DataFrame:
+    """For terms with a literal run of three or more characters: the least
+    frequent of their trigrams among titles (``term, gram``).
+
+    A title matching ``%term%`` contains every literal fragment of the term,
+    so it contains every trigram of it; any one of them is an exact filter.
+    A trigram no title has means the term matches nothing.
+    """
+    fragments = F.split(F.upper(F.col("term")), "[%_]")
+    grams = terms.select("term", F.explode(F.flatten(F.transform(
+        F.filter(fragments, lambda f: F.length(f) >= 3), _trigrams))).alias("gram"))
+    frequency = title_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("titles"))
+    rated = grams.join(frequency, "gram", "left").fillna(0, ["titles"])
+    return rated.groupBy("term").agg(F.min_by("gram", F.struct("titles", "gram")).alias("gram"))
+
+
 def term_matches(terms: DataFrame, movies: DataFrame, per_term: int = cat.MAX_TOP_K) -> DataFrame:
     """For each distinct ``term``, its ``per_term`` best titles in search order.
 
-    Pattern matching cannot use an equi-join key, so terms and titles are
-    paired block by block (bounded work per task) and only matching rows
-    leave the join. A partial per-term limit runs before the shuffle that
-    ranks them, so a term matching everything ships at most ``per_term`` rows
-    per task.
+    Terms with a literal run of three characters join titles on their rarest
+    trigram (an exact prefilter) and are then checked with the pattern, so
+    work follows the candidates, not terms x titles. Shorter terms (such as
+    ``%`` or ``a_b``), which may match most titles anyway, are paired with
+    titles block by block with bounded work per task. Only matching rows
+    leave either join, and a partial per-term limit runs before the shuffle
+    that ranks them.
     """
-    t, m = paired_blocks(terms, ["term"], TERMS_PER_BLOCK, movies.select(*WAREHOUSE_COLUMNS),
-                         ["movie_id", "title"], TITLES_PER_BLOCK)
-    joined = t.join(m, on=[t["_lb"] == m["_lb"], t["_rb"] == m["_rb"], cat.title_matches(m["title"], t["term"])])
-    order = cat.response_order("popularity")
-    ranked = joined.select("term", *[m[c] for c in WAREHOUSE_COLUMNS]).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("term").orderBy(*order))
+    rows = movies.select(*WAREHOUSE_COLUMNS)
+    title_grams = rows.where(F.col("title").isNotNull()).select(
+        "*", F.explode(F.array_distinct(_trigrams(F.upper(F.col("title"))))).alias("gram"))
+    keyed = _rarest_trigram(terms, title_grams)
+    indexed = (
+        keyed.join(title_grams, "gram")
+        .where(cat.title_matches(F.col("title"), F.col("term")))
+        .select("term", *WAREHOUSE_COLUMNS)
+    )
+    short = terms.join(keyed.select("term"), "term", "left_anti")
+    t, m = paired_blocks(short, ["term"], TERMS_PER_BLOCK, rows, ["movie_id", "title"], TITLES_PER_BLOCK)
+    t, m = t.alias("t"), m.alias("m")
+    scanned = t.join(m, on=[F.col("t._lb") == F.col("m._lb"), F.col("t._rb") == F.col("m._rb"),
+                            cat.title_matches(F.col("m.title"), F.col("t.term"))])
+    scanned = scanned.select(F.col("t.term").alias("term"), *[F.col(f"m.{c}").alias(c) for c in WAREHOUSE_COLUMNS])
+    ranked = indexed.unionByName(scanned).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("term").orderBy(*cat.response_order("popularity")))
     )
     return ranked.where(F.col("rank") <= per_term)
 

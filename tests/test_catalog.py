@@ -129,3 +129,28 @@ def test_search_zero_results_matches_brute_force(spark, tables):
             want[r["term"]] = want.get(r["term"], 0) + 1
     got = {r["term"]: r["requests"] for r in jobs.search_zero_results(spark, tables).collect()}
     assert got == want
+
+
+def test_search_replay_matches_brute_force(spark, tables):
+    import re
+
+    from marquee.plans import catalog as jobs
+
+    movies = spark.read.parquet(f"{tables}/catalog_movies.parquet").collect()
+    order_cols = ["title", "overview", "release_date", "rating", "rating_count", "popularity_tier", "rating_label"]
+
+    def key(m):
+        parts = [(m["popularity"] is None, -(m["popularity"] or 0.0)), (m["movie_id"] is None, m["movie_id"])]
+        parts += [(m[c] is None, m[c] if m[c] is not None else 0) for c in order_cols]
+        return parts
+
+    ordered = sorted(movies, key=key)
+    searches = title_searches(spark.read.parquet(f"{tables}/api_requests.parquet")).collect()
+    want = set()
+    for s in searches:
+        pattern = "".join(".*" if ch == "%" else "." if ch == "_" else re.escape(ch) for ch in s["term"].upper())
+        rx = re.compile(pattern, re.DOTALL)
+        hits = [m for m in ordered if m["title"] is not None and rx.search(m["title"].upper())][: s["limit"]]
+        want |= {(s["request_id"], rank, m["movie_id"]) for rank, m in enumerate(hits, 1)}
+    got = {(r["request_id"], r["rank"], r["movie_id"]) for r in jobs.replay_title_searches(spark, tables).collect()}
+    assert got == want
