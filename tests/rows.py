@@ -10,6 +10,7 @@ RAW_SCHEMA = (
 )
 RAW_COLUMNS = ["id", "title", "overview", "release_date", "popularity", "vote_average", "vote_count",
                "genre_ids", "ingest_seq"]
+# A made-up movie record for the tests; rows vary single fields of it.
 BASE_RAW = {
     "id": 1, "title": "Harbor Lights", "overview": "A pilot comes home.", "release_date": "2020-02-29",
     "popularity": 50.0, "vote_average": 8.5, "vote_count": 1001, "genre_ids": [18, 12], "ingest_seq": 1,

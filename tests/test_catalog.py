@@ -86,6 +86,7 @@ def test_top_genre_ties_go_to_the_lowest_id(spark):
 
 
 def test_request_parsing(spark):
+    # Request log rows made up for the test, including an injection-style term.
     log = spark.createDataFrame([
         (1, "GET", "/movies/search/", "title=caf%C3%A9+noir&limit=5"),
         (2, "GET", "/movies/search/", "limit=3&title=a&title=b"),

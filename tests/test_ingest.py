@@ -14,6 +14,7 @@ MOVIE = {"id": 7, "title": "Ünïcode ☃ \"quoted\" \\ back", "overview": None,
 
 
 def pages(spark):
+    # Feed pages made up for the test, including error and broken bodies.
     ok = json.dumps({"page": 1, "results": [MOVIE, {"id": 8}], "total_pages": 9})
     rows = [
         (1, 1, 1, 200, ok),

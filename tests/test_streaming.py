@@ -65,6 +65,7 @@ def test_stream_curation_keeps_the_newest_version(spark, scratch):
     topic = f"{scratch}/topic"
     base = '"overview": null, "release_date": "2020-01-01", "popularity": 120.0, "vote_average": 7.0, ' \
            '"vote_count": 5, "genre_ids": []'
+    # Topic messages made up for the test, one of them deliberately broken.
     write_messages(spark, topic, [
         msg(0, 10, '{"id": 1, "title": "newest", ' + base + '}'),
         msg(1, 5, '{"id": 1, "title": "late and older", ' + base + '}'),
