@@ -1,70 +1,87 @@
 """The warehouse movie table, stored as Parquet folders under one table path.
 
 Plain Parquet cannot replace a table atomically, so the table keeps
-immutable data folders plus a ``_versions`` log of one-line markers, each
-written by Spark and committed as a unit. Readers use the folder named by
-the greatest version. Appends commit new files into the current folder;
-a merge writes a complete new folder and only then publishes its marker, so
-a failed merge leaves the previous table in place and readers never see a
-half-written one. Old folders are kept; nothing here deletes data.
+immutable data folders plus a ``_versions`` log. Rows are hash-bucketed by
+movie id; each version lists, per bucket, the data folders that hold it.
+Readers use the greatest version. An append writes its rows bucketed into a
+new folder and publishes a version that adds those bucket folders. A merge
+by id rewrites only the buckets its batch touches into a new folder and
+publishes a version in which those buckets point there while every other
+bucket keeps its folders; a failed merge publishes nothing, so the previous
+table stays in place and readers never see a half-written one. Nothing here
+deletes data.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.schemas import WAREHOUSE_MOVIE
 from marquee.session import path_exists
 
-VERSION_SCHEMA = "version long, data string"
+VERSION_SCHEMA = "version long, bucket int, data string"
+# Hash buckets of the key; a merge rewrites only the buckets its batch touches.
+BUCKETS = 64
 
 
 def _versions_path(table: str) -> str:
     return f"{table.rstrip('/')}/_versions"
 
 
-def current_version(spark: SparkSession, table: str) -> tuple[int, str] | None:
-    """``(version, data folder)`` of the live table, or None if it has none."""
+def bucket_of(key: Column, buckets: int = BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def current_version(spark: SparkSession, table: str) -> tuple[int, dict[int, list[str]]] | None:
+    """``(version, {bucket: data folders})`` of the live table, or None if there is none."""
     if not path_exists(spark, _versions_path(table)):
         return None
     log = spark.read.schema(VERSION_SCHEMA).option("recursiveFileLookup", "true").json(_versions_path(table))
-    top = log.orderBy(F.col("version").desc()).limit(1).collect()
-    return (top[0]["version"], top[0]["data"]) if top else None
+    latest = log.agg(F.max("version").alias("v")).collect()[0]["v"]
+    if latest is None:
+        return None
+    folders: dict[int, list[str]] = {}
+    for r in log.where(F.col("version") == latest).collect():
+        if r["data"] is not None:
+            folders.setdefault(r["bucket"], []).append(r["data"])
+    return latest, folders
 
 
-def _publish(spark: SparkSession, table: str, version: int, data: str) -> None:
+def _publish(spark: SparkSession, table: str, version: int, folders: dict[int, list[str]]) -> None:
+    rows = [(version, b, d) for b, ds in sorted(folders.items()) for d in ds] or [(version, None, None)]
     marker = f"{_versions_path(table)}/{version:012d}"
-    spark.createDataFrame([(version, data)], VERSION_SCHEMA).coalesce(1).write.mode("errorifexists").json(marker)
+    spark.createDataFrame(rows, VERSION_SCHEMA).coalesce(1).write.mode("errorifexists").json(marker)
 
 
 def _new_data_path(table: str, version: int) -> str:
     return f"{table.rstrip('/')}/data-{version:012d}-{uuid.uuid4().hex[:8]}"
 
 
-def ensure_table(spark: SparkSession, table: str, schema: T.StructType = WAREHOUSE_MOVIE) -> str:
+def ensure_table(spark: SparkSession, table: str, schema: T.StructType = WAREHOUSE_MOVIE) -> int:
     """Create an empty table if none exists at ``table``; existing rows are kept.
 
-    Returns the live data folder.
+    Returns the live version.
     """
     live = current_version(spark, table)
     if live is not None:
-        return live[1]
-    data = _new_data_path(table, 0)
-    spark.createDataFrame([], schema).write.parquet(data)
-    _publish(spark, table, 0, data)
-    return data
+        return live[0]
+    _publish(spark, table, 0, {})
+    return 0
 
 
-def read_warehouse(spark: SparkSession, table: str) -> DataFrame:
+def read_warehouse(spark: SparkSession, table: str, schema: T.StructType = WAREHOUSE_MOVIE) -> DataFrame:
     """The live table."""
     live = current_version(spark, table)
     if live is None:
         raise FileNotFoundError(f"no warehouse table at {table}")
-    return spark.read.parquet(live[1])
+    folders = [d for ds in live[1].values() for d in ds]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def conform_to_table(batch: DataFrame, schema: T.StructType = WAREHOUSE_MOVIE) -> DataFrame:
@@ -76,13 +93,32 @@ def conform_to_table(batch: DataFrame, schema: T.StructType = WAREHOUSE_MOVIE) -
     return batch.select(*[F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def append_rows(batch: DataFrame, table: str, schema: T.StructType = WAREHOUSE_MOVIE) -> int:
+def _write_buckets(rows: DataFrame, table: str, version: int, key: str) -> tuple[dict[int, str], int]:
+    """Write ``rows`` bucketed by ``key`` into a new folder; returns its bucket
+    folders and the number of rows written."""
+    data = _new_data_path(table, version)
+    counted = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    tagged = rows.withColumn("_bucket", bucket_of(F.col(key)))
+    tagged.observe(counted, F.count(F.lit(1)).alias("rows")).write.partitionBy("_bucket").parquet(data)
+    written = int(counted.get["rows"])
+    spark = rows.sparkSession
+    buckets = [r["_bucket"] for r in spark.read.parquet(data).select("_bucket").distinct().collect()] if written else []
+    return {b: f"{data}/_bucket={b}" for b in buckets}, written
+
+
+def append_rows(batch: DataFrame, table: str, schema: T.StructType = WAREHOUSE_MOVIE,
+                key: str = "movie_id") -> int:
     """Append every batch row (no merge, no dedup) and return how many were written."""
     spark = batch.sparkSession
-    data = ensure_table(spark, table, schema)
-    counted = Observation("appended")
-    conform_to_table(batch, schema).observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(data)
-    return int(counted.get["rows"])
+    ensure_table(spark, table, schema)
+    version, folders = current_version(spark, table)
+    added, written = _write_buckets(conform_to_table(batch, schema), table, version + 1, key)
+    if written:
+        merged = {b: list(ds) for b, ds in folders.items()}
+        for b, d in added.items():
+            merged.setdefault(b, []).append(d)
+        _publish(spark, table, version + 1, merged)
+    return written
 
 
 def append_new_keys(batch: DataFrame, table: str, key: str = "movie_id",
@@ -95,9 +131,9 @@ def append_new_keys(batch: DataFrame, table: str, key: str = "movie_id",
     """
     spark = batch.sparkSession
     ensure_table(spark, table, schema)
-    existing = read_warehouse(spark, table).select(key).distinct()
+    existing = read_warehouse(spark, table, schema).select(key).distinct()
     fresh = conform_to_table(batch, schema).join(existing, on=key, how="left_anti").checkpoint(eager=True)
-    written = append_rows(fresh, table, schema)
+    written = append_rows(fresh, table, schema, key)
     return fresh, written
 
 
@@ -105,20 +141,31 @@ def upsert_rows(batch: DataFrame, table: str, key: str = "movie_id",
                 schema: T.StructType = WAREHOUSE_MOVIE) -> DataFrame:
     """Replace every row whose ``key`` is in ``batch`` by the batch row; insert new keys.
 
-    Other rows stay as they are, copies included. The merged table is written
-    to a new folder and published as the next version only after that write
-    succeeds. Returns the new table.
+    Other rows stay as they are, copies included. Only the buckets holding
+    batch keys are read and rewritten; the new version is published only
+    after that write succeeds. Returns the new table.
     """
     spark = batch.sparkSession
     ensure_table(spark, table, schema)
-    version, _ = current_version(spark, table)
-    rows = conform_to_table(batch, schema)
-    kept = read_warehouse(spark, table).join(rows.select(key).distinct(), on=key, how="left_anti")
-    merged = kept.select(*[f.name for f in schema.fields]).unionByName(rows)
-    data = _new_data_path(table, version + 1)
-    merged.write.parquet(data)
-    _publish(spark, table, version + 1, data)
-    return spark.read.parquet(data)
+    version, folders = current_version(spark, table)
+    rows = conform_to_table(batch, schema).checkpoint(eager=True)
+    touched = {r["b"] for r in rows.select(bucket_of(F.col(key)).alias("b")).distinct().collect()}
+    if not touched:
+        return read_warehouse(spark, table, schema)
+    old_folders = [d for b in touched for d in folders.get(b, [])]
+    names = [f.name for f in schema.fields]
+    if old_folders:
+        old = spark.read.schema(schema).parquet(*old_folders)
+        kept = old.join(rows.select(key).distinct(), on=key, how="left_anti").select(*names)
+        merged_rows = kept.unionByName(rows)
+    else:
+        merged_rows = rows
+    rewritten, _ = _write_buckets(merged_rows, table, version + 1, key)
+    merged = {b: list(ds) for b, ds in folders.items() if b not in touched}
+    for b, d in rewritten.items():
+        merged[b] = [d]
+    _publish(spark, table, version + 1, merged)
+    return read_warehouse(spark, table, schema)
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
