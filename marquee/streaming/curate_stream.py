@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators import curate
-from marquee.operators.quality import quality_gate
+from marquee.operators.quality import REPORT_SCHEMA, quality_gate
 from marquee.schemas import RAW_MOVIE_COLUMNS
 from marquee.sources import warehouse
 from marquee.sources.messages import decode_messages, quarantine_messages
@@ -44,13 +44,16 @@ def curate_batch(records: DataFrame) -> DataFrame:
 
 
 def stream_into_table(messages: DataFrame, table: str, quarantine_path: str, checkpoint_path: str,
-                      once: bool = True, refresh: str = "60 seconds") -> DataFrame:
+                      once: bool = True, refresh: str = "60 seconds", reports_path: str | None = None) -> DataFrame:
     """Run the curation stream against ``table``; returns the table afterwards.
 
     ``checkpoint_path`` holds two query checkpoints (merge and quarantine).
-    A replayed micro-batch re-applies the same latest versions, so restarts
-    never duplicate rows.
+    Each micro-batch's quality report is logged and appended, with its batch
+    id, to ``reports_path`` (by default beside the checkpoints). A replayed
+    micro-batch re-applies the same latest versions, so restarts never
+    duplicate rows.
     """
+    reports = reports_path or f"{checkpoint_path}/quality_reports"
     spark = messages.sparkSession
     warehouse.ensure_table(spark, table)
 
@@ -59,7 +62,9 @@ def stream_into_table(messages: DataFrame, table: str, quarantine_path: str, che
         if rows.isEmpty():
             rows.unpersist()
             return
-        quality_gate(rows, stage=f"stream-{batch_id}", raise_on_fail=False)
+        report = quality_gate(rows, stage="stream", raise_on_fail=False)
+        spark.createDataFrame(report, REPORT_SCHEMA).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
+            .write.mode("append").parquet(reports)
         warehouse.upsert_rows(rows, table)
         rows.unpersist()
 

@@ -80,3 +80,5 @@ def test_stream_curation_keeps_the_newest_version(spark, scratch):
     again = stream_into_table(topic_stream(spark, folder=topic), table, f"{scratch}/q", ckpt)
     assert sorted((r["movie_id"], r["title"], r["popularity_tier"]) for r in again.collect()) == rows
     assert spark.read.parquet(f"{scratch}/q").count() == 1
+    reports = spark.read.parquet(f"{ckpt}/quality_reports")
+    assert reports.where("stage = 'stream'").select("check_name").distinct().count() == 7
