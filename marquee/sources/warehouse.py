@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.schemas import WAREHOUSE_MOVIE
-from marquee.session import path_exists
+from marquee.session import list_subdirectories, path_exists
 
 VERSION_SCHEMA = "version long, bucket int, data string"
 # Hash buckets of the key; a merge rewrites only the buckets its batch touches.
 BUCKETS = 64
+BUCKET_COLUMN = "_bucket"
 
 
 def _versions_path(table: str) -> str:
@@ -78,10 +79,27 @@ def read_warehouse(spark: SparkSession, table: str, schema: T.StructType = WAREH
     live = current_version(spark, table)
     if live is None:
         raise FileNotFoundError(f"no warehouse table at {table}")
-    folders = [d for ds in live[1].values() for d in ds]
-    if not folders:
+    return _read_folders(spark, [d for ds in live[1].values() for d in ds], schema)
+
+
+def _read_folders(spark: SparkSession, folders: list[str], schema: T.StructType) -> DataFrame:
+    """Union of bucket folders, read as one scan per data folder with the
+    bucket column pruned to the listed buckets (few paths to list)."""
+    by_parent: dict[str, list[int]] = {}
+    for leaf in folders:
+        parent, bucket = leaf.rsplit(f"/{BUCKET_COLUMN}=", 1)
+        by_parent.setdefault(parent, []).append(int(bucket))
+    names = [f.name for f in schema.fields]
+    scans = [
+        spark.read.parquet(parent).where(F.col(BUCKET_COLUMN).isin(buckets)).select(*names)
+        for parent, buckets in sorted(by_parent.items())
+    ]
+    if not scans:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
+    result = scans[0]
+    for scan in scans[1:]:
+        result = result.unionByName(scan)
+    return result
 
 
 def conform_to_table(batch: DataFrame, schema: T.StructType = WAREHOUSE_MOVIE) -> DataFrame:
@@ -98,12 +116,15 @@ def _write_buckets(rows: DataFrame, table: str, version: int, key: str) -> tuple
     folders and the number of rows written."""
     data = _new_data_path(table, version)
     counted = Observation(f"rows-{uuid.uuid4().hex[:8]}")
-    tagged = rows.withColumn("_bucket", bucket_of(F.col(key)))
-    tagged.observe(counted, F.count(F.lit(1)).alias("rows")).write.partitionBy("_bucket").parquet(data)
+    # Rebalance by bucket: adaptive execution coalesces small buckets into a
+    # few tasks and splits large ones, so each bucket gets few, well-sized files.
+    tagged = rows.withColumn(BUCKET_COLUMN, bucket_of(F.col(key))).hint("rebalance", BUCKET_COLUMN)
+    tagged.observe(counted, F.count(F.lit(1)).alias("rows")).write.partitionBy(BUCKET_COLUMN).parquet(data)
     written = int(counted.get["rows"])
-    spark = rows.sparkSession
-    buckets = [r["_bucket"] for r in spark.read.parquet(data).select("_bucket").distinct().collect()] if written else []
-    return {b: f"{data}/_bucket={b}" for b in buckets}, written
+    prefix = f"{BUCKET_COLUMN}="
+    buckets = [int(name[len(prefix):]) for name in list_subdirectories(rows.sparkSession, data)
+               if name.startswith(prefix)]
+    return {b: f"{data}/{prefix}{b}" for b in buckets}, written
 
 
 def append_rows(batch: DataFrame, table: str, schema: T.StructType = WAREHOUSE_MOVIE,
@@ -155,7 +176,7 @@ def upsert_rows(batch: DataFrame, table: str, key: str = "movie_id",
     old_folders = [d for b in touched for d in folders.get(b, [])]
     names = [f.name for f in schema.fields]
     if old_folders:
-        old = spark.read.schema(schema).parquet(*old_folders)
+        old = _read_folders(spark, old_folders, schema)
         kept = old.join(rows.select(key).distinct(), on=key, how="left_anti").select(*names)
         merged_rows = kept.unionByName(rows)
     else:
