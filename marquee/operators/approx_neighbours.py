@@ -28,7 +28,7 @@ from marquee.operators.neighbours import (
     DEFAULT_K,
     DOCUMENTS_PER_BLOCK,
     QUERIES_PER_BLOCK,
-    _as_matrix,
+    as_matrix,
     rank_neighbours,
     squared_distances,
     top_k_indices,
@@ -78,7 +78,7 @@ def probe_cells(queries: DataFrame, centroids: np.ndarray, sizes: np.ndarray, pr
             if pdf.empty:
                 yield pdf.assign(cell=pd.Series(dtype="int32"))
                 continue
-            order = _nearest_cells(_as_matrix(pdf["embedding"]).astype(np.float64), centroids)
+            order = _nearest_cells(as_matrix(pdf["embedding"]).astype(np.float64), centroids)
             reach = np.cumsum(sizes[order], axis=1)
             picks, rows = [], []
             for i in range(len(pdf)):
@@ -148,7 +148,7 @@ def approx_knn(queries: DataFrame, query_key: Sequence[str], docs: DataFrame, ca
     def score(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
         if q.empty or d.empty:
             return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
-        dist = squared_distances(_as_matrix(q["embedding"]), _as_matrix(d["embedding"]))
+        dist = squared_distances(as_matrix(q["embedding"]), as_matrix(d["embedding"]))
         doc_order = np.empty(len(d), dtype=np.int64)
         doc_order[np.lexsort((d["content"].to_numpy(dtype=object).astype(str), d["movie_id"].to_numpy()))] = np.arange(len(d))
         picks = top_k_indices(dist, doc_order, k)

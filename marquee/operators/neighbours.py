@@ -61,7 +61,7 @@ def top_k_indices(dist: np.ndarray, doc_order: np.ndarray, k: int) -> list[np.nd
     return out
 
 
-def _as_matrix(values: pd.Series) -> np.ndarray:
+def as_matrix(values: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float32) for v in values]) if len(values) else np.empty((0, 0))
 
 
@@ -93,7 +93,7 @@ def knn_candidates(queries: DataFrame, query_key: Sequence[str], docs: DataFrame
     def score(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
         if q.empty or d.empty:
             return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
-        dist = squared_distances(_as_matrix(q["embedding"]), _as_matrix(d["embedding"]))
+        dist = squared_distances(as_matrix(q["embedding"]), as_matrix(d["embedding"]))
         doc_order = np.empty(len(d), dtype=np.int64)
         doc_order[np.lexsort((d["content"].to_numpy(dtype=object).astype(str), d["movie_id"].to_numpy()))] = np.arange(len(d))
         picks = top_k_indices(dist, doc_order, k)
