@@ -33,6 +33,8 @@ SQL_FILES = {
     "movie_documents": "movie_documents.sql",
     "summary_prompts": "summary_prompts.sql",
     "movie_version_drift": "movie_version_drift.sql",
+    "explode_feed_pages": "explode_feed_pages.sql",
+    "failed_feed_pages": "failed_feed_pages.sql",
 }
 
 
