@@ -139,3 +139,10 @@ def test_answer_prompt_slots_appear_once_in_order(spark):
     assert p.index("DOC-A") < p.index("Human: a\nAssistant: b") < p.index("Which?")
     for label in ("Excellent", "Good", "Average", "Poor"):
         assert label in p
+
+
+def test_encoder_lower_cases_final_sigma_like_unicode(spark):
+    # Greek text made up for the test: a word-final capital sigma lower-cases to the final form.
+    df = documents.embed_text(spark.createDataFrame([("ΦΎΛΑΚΑΣ",), ("φύλακας",)], "text string"), "text")
+    first, second = [r["embedding"] for r in df.collect()]
+    assert first == second
