@@ -38,18 +38,23 @@ def bucket_of(key: Column, buckets: int = BUCKETS) -> Column:
 
 
 def current_version(spark: SparkSession, table: str) -> tuple[int, dict[int, list[str]]] | None:
-    """``(version, {bucket: data folders})`` of the live table, or None if there is none."""
-    if not path_exists(spark, _versions_path(table)):
-        return None
-    log = spark.read.schema(VERSION_SCHEMA).option("recursiveFileLookup", "true").json(_versions_path(table))
-    latest = log.agg(F.max("version").alias("v")).collect()[0]["v"]
-    if latest is None:
-        return None
-    folders: dict[int, list[str]] = {}
-    for r in log.where(F.col("version") == latest).collect():
-        if r["data"] is not None:
-            folders.setdefault(r["bucket"], []).append(r["data"])
-    return latest, folders
+    """``(version, {bucket: data folders})`` of the live table, or None if there is none.
+
+    The marker folders are listed and only the newest committed one (with a
+    ``_SUCCESS`` file) is read, so the cost does not grow with the history.
+    """
+    log = _versions_path(table)
+    versions = sorted((int(n) for n in list_subdirectories(spark, log) if n.isdigit()), reverse=True)
+    for version in versions:
+        marker = f"{log}/{version:012d}"
+        if not path_exists(spark, f"{marker}/_SUCCESS"):
+            continue
+        folders: dict[int, list[str]] = {}
+        for r in spark.read.schema(VERSION_SCHEMA).json(marker).collect():
+            if r["data"] is not None:
+                folders.setdefault(r["bucket"], []).append(r["data"])
+        return version, folders
+    return None
 
 
 def _publish(spark: SparkSession, table: str, version: int, folders: dict[int, list[str]]) -> None:
@@ -129,12 +134,14 @@ def _write_buckets(rows: DataFrame, table: str, version: int, key: str) -> tuple
 
 def append_rows(batch: DataFrame, table: str, schema: T.StructType = WAREHOUSE_MOVIE,
                 key: str = "movie_id") -> int:
-    """Append every batch row (no merge, no dedup) and return how many were written."""
+    """Append every batch row (no merge, no dedup) and return how many were written.
+
+    Creates the table when it does not exist yet.
+    """
     spark = batch.sparkSession
-    ensure_table(spark, table, schema)
-    version, folders = current_version(spark, table)
+    version, folders = current_version(spark, table) or (-1, {})
     added, written = _write_buckets(conform_to_table(batch, schema), table, version + 1, key)
-    if written:
+    if written or version < 0:
         merged = {b: list(ds) for b, ds in folders.items()}
         for b, d in added.items():
             merged.setdefault(b, []).append(d)
@@ -167,11 +174,12 @@ def upsert_rows(batch: DataFrame, table: str, key: str = "movie_id",
     after that write succeeds. Returns the new table.
     """
     spark = batch.sparkSession
-    ensure_table(spark, table, schema)
-    version, folders = current_version(spark, table)
+    version, folders = current_version(spark, table) or (-1, {})
     rows = conform_to_table(batch, schema).checkpoint(eager=True)
     touched = {r["b"] for r in rows.select(bucket_of(F.col(key)).alias("b")).distinct().collect()}
     if not touched:
+        if version < 0:
+            _publish(spark, table, 0, {})
         return read_warehouse(spark, table, schema)
     old_folders = [d for b in touched for d in folders.get(b, [])]
     names = [f.name for f in schema.fields]
