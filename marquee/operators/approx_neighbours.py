@@ -36,7 +36,7 @@ from marquee.operators.neighbours import (
 
 # Fraction of cells each query probes; about the fraction of exact work done.
 PROBE_FRACTION = 0.35
-KMEANS_ITERATIONS = 10
+KMEANS_ITERATIONS = 5
 SEED = 7
 
 
@@ -80,15 +80,13 @@ def probe_cells(queries: DataFrame, centroids: np.ndarray, sizes: np.ndarray, pr
                 continue
             order = _nearest_cells(as_matrix(pdf["embedding"]).astype(np.float64), centroids)
             reach = np.cumsum(sizes[order], axis=1)
-            picks, rows = [], []
-            for i in range(len(pdf)):
-                enough = int(np.searchsorted(reach[i], min(k, reach[i][-1]))) + 1
-                n = max(probes, enough)
-                rows.append(np.full(n, i))
-                picks.append(order[i, :n])
-            idx = np.concatenate(rows)
-            out = pdf.iloc[idx].reset_index(drop=True)
-            yield out.assign(cell=np.concatenate(picks).astype("int32"))
+            need = np.minimum(k, reach[:, -1])[:, None]
+            enough = (reach < need).sum(axis=1) + 1
+            counts = np.maximum(probes, enough)
+            rows = np.repeat(np.arange(len(pdf)), counts)
+            cols = np.concatenate([np.arange(c) for c in counts])
+            out = pdf.iloc[rows].reset_index(drop=True)
+            yield out.assign(cell=order[rows, cols].astype("int32"))
 
     return queries.mapInPandas(probe, schema)
 
