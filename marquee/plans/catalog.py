@@ -137,7 +137,7 @@ def term_matches(terms: DataFrame, movies: DataFrame, per_term: int = cat.MAX_TO
         .where(cat.title_matches(F.col("title"), F.col("term")))
         .select("term", *WAREHOUSE_COLUMNS)
     )
-    short = terms.join(keyed.select("term"), "term", "left_anti")
+    short = terms.join(keyed.select("term"), "term", "left_anti").checkpoint(eager=True)
     t, m = paired_blocks(short, ["term"], TERMS_PER_BLOCK, rows, ["movie_id", "title"], TITLES_PER_BLOCK)
     t, m = t.alias("t"), m.alias("m")
     scanned = t.join(m, on=[F.col("t._lb") == F.col("m._lb"), F.col("t._rb") == F.col("m._rb"),
