@@ -19,10 +19,12 @@ TITLES_PER_BLOCK = 16384
 
 
 def catalog_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``catalog_movies`` table."""
     return cat.lower_columns(read_table(spark, tables_dir, "catalog_movies"))
 
 
 def api_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``api_requests`` table."""
     return read_table(spark, tables_dir, "api_requests")
 
 

@@ -16,6 +16,7 @@ log = logging.getLogger(__name__)
 
 
 def raw_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``raw_movies`` table."""
     return read_table(spark, tables_dir, "raw_movies")
 
 

@@ -18,10 +18,12 @@ from marquee.sources.tables import read_table
 
 
 def chat_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``chat_turns`` table."""
     return read_table(spark, tables_dir, "chat_turns")
 
 
 def catalog_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``catalog_movies`` table."""
     return lower_columns(read_table(spark, tables_dir, "catalog_movies"))
 
 

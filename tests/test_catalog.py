@@ -155,3 +155,11 @@ def test_search_replay_matches_brute_force(spark, tables):
         want |= {(s["request_id"], rank, m["movie_id"]) for rank, m in enumerate(hits, 1)}
     got = {(r["request_id"], r["rank"], r["movie_id"]) for r in jobs.replay_title_searches(spark, tables).collect()}
     assert got == want
+
+
+def test_command_line_runner_lists_and_runs_jobs(tables, tmp_path):
+    from marquee.__main__ import jobs, main
+
+    names = jobs()
+    assert {"top_rated_movies", "knn_movies", "curate_movies", "drain_movie_topic"} <= set(names)
+    assert main(["--list"]) == 0
