@@ -53,7 +53,7 @@ def cell_count(documents: int) -> int:
 def train_cells(docs: DataFrame, lists: int):
     """A k-means model over the document vectors (``features`` column)."""
     features = docs.select(array_to_vector("embedding").alias("features"))
-    return KMeans(k=lists, seed=SEED, maxIter=KMEANS_ITERATIONS, featuresCol="features",
+    return KMeans(k=lists, seed=SEED, maxIter=KMEANS_ITERATIONS, featuresCol="features", initMode="random",
                   predictionCol="cell").fit(features)
 
 
