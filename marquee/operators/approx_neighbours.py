@@ -21,6 +21,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 from pyspark.sql import types as T
 
 from marquee.session import checkpoint_root
@@ -70,25 +71,24 @@ def _nearest_cells(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 def probe_cells(queries: DataFrame, centroids: np.ndarray, sizes: np.ndarray, probes: int, k: int) -> DataFrame:
     """One row per (query, probed cell): the ``probes`` nearest cells, extended
-    in distance order until they hold at least ``k`` documents."""
-    schema = T.StructType(queries.schema.fields + [T.StructField("cell", T.IntegerType())])
-
-    def probe(batches):
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(cell=pd.Series(dtype="int32"))
-                continue
-            order = _nearest_cells(as_matrix(pdf["embedding"]).astype(np.float64), centroids)
-            reach = np.cumsum(sizes[order], axis=1)
-            need = np.minimum(k, reach[:, -1])[:, None]
-            enough = (reach < need).sum(axis=1) + 1
-            counts = np.maximum(probes, enough)
-            rows = np.repeat(np.arange(len(pdf)), counts)
-            cols = np.concatenate([np.arange(c) for c in counts])
-            out = pdf.iloc[rows].reset_index(drop=True)
-            yield out.assign(cell=order[rows, cols].astype("int32"))
-
-    return queries.mapInPandas(probe, schema)
+    in distance order until they hold at least ``k`` documents.
+
+    A scalar pandas UDF returns only the array of cells per query; the fan-out
+    to one row per cell is a JVM ``explode``, so vectors never make a round
+    trip through Python.
+    """
+
+    @pandas_udf("array<int>")
+    def nearest(embeddings: pd.Series) -> pd.Series:
+        if embeddings.empty:
+            return pd.Series([], dtype=object)
+        order = _nearest_cells(as_matrix(embeddings).astype(np.float64), centroids)
+        reach = np.cumsum(sizes[order], axis=1)
+        need = np.minimum(k, reach[:, -1])[:, None]
+        counts = np.maximum(probes, (reach < need).sum(axis=1) + 1)
+        return pd.Series([order[i, :c].astype("int32") for i, c in enumerate(counts)])
+
+    return queries.withColumn("cell", F.explode(nearest(F.col("embedding"))))
 
 
 def approx_knn(queries: DataFrame, query_key: Sequence[str], docs: DataFrame, carry: Sequence[str] = (),
