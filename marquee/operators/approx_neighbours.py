@@ -30,9 +30,10 @@ from marquee.operators.neighbours import (
     DOCUMENTS_PER_BLOCK,
     QUERIES_PER_BLOCK,
     as_matrix,
+    attach_documents,
+    numbered_documents,
     rank_neighbours,
-    squared_distances,
-    top_k_indices,
+    score_groups,
 )
 
 # Fraction of cells each query probes; about the fraction of exact work done.
@@ -95,31 +96,33 @@ def approx_knn(queries: DataFrame, query_key: Sequence[str], docs: DataFrame, ca
                k: int = DEFAULT_K, probe_fraction: float = PROBE_FRACTION,
                queries_per_block: int = QUERIES_PER_BLOCK,
                documents_per_block: int = DOCUMENTS_PER_BLOCK) -> DataFrame:
-    """Up to ``k`` approximate nearest documents per query, ranked 1..k."""
+    """Up to ``k`` approximate nearest documents per query, ranked 1..k.
+
+    Returns the query key, ``movie_id``, ``content``, the ``carry`` columns,
+    ``distance`` (exact for every document returned) and ``rank``.
+    """
+    spark = docs.sparkSession
+    checkpoint_root(spark)
     qcols = list(query_key)
-    dcols = ["movie_id", "content", *carry]
-    checkpoint_root(docs.sparkSession)
-    docs = docs.select(*dcols, "embedding").checkpoint(eager=True)
+    q_fields = [queries.schema[c] for c in qcols]
+    numbered = numbered_documents(docs, carry)
     queries = queries.select(*qcols, "embedding").checkpoint(eager=True)
-    n_docs = docs.count()
+    n_docs = numbered.count()
     if n_docs == 0:
-        return rank_neighbours(
-            queries.select(*qcols).join(docs.select(*dcols).withColumn("distance", F.lit(0.0)), how="left_anti"),
-            qcols, k,
-        )
-    model = train_cells(docs, cell_count(n_docs))
+        empty = T.StructType(q_fields + [numbered.schema[c] for c in ("movie_id", "content", *carry)]
+                             + [T.StructField("distance", T.DoubleType())])
+        return rank_neighbours(spark.createDataFrame([], empty), qcols, k)
+    model = train_cells(numbered, cell_count(n_docs))
     centroids = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
-    placed = assign_cells(docs, model).checkpoint(eager=True)
-    sizes_rows = placed.groupBy("cell").count().collect()
+    placed = assign_cells(numbered.select("_doc", "movie_id", "embedding"), model).checkpoint(eager=True)
     sizes = np.zeros(len(centroids), dtype=np.int64)
-    for r in sizes_rows:
+    for r in placed.groupBy("cell").count().collect():
         sizes[r["cell"]] = r["count"]
     probes = max(1, int(math.ceil(probe_fraction * len(centroids))))
-    probed = probe_cells(queries.select(*qcols, "embedding"), centroids, sizes, probes, k).checkpoint(eager=True)
+    probed = probe_cells(queries, centroids, sizes, probes, k).checkpoint(eager=True)
 
     # Per-cell block counts (one row per cell, at most MAX_CELLS rows, so the
     # broadcast is bounded) let a crowded cell be scored in bounded pieces.
-    spark = docs.sparkSession
     query_load = {r["cell"]: r["count"] for r in probed.groupBy("cell").count().collect()}
     block_rows = [(c, max(1, math.ceil(query_load.get(c, 0) / queries_per_block)),
                    max(1, math.ceil(int(n) / documents_per_block))) for c, n in enumerate(sizes)]
@@ -135,30 +138,9 @@ def approx_knn(queries: DataFrame, query_key: Sequence[str], docs: DataFrame, ca
     )
     d_tagged = (
         placed.join(blocks(), "cell")
-        .withColumn("_db", F.pmod(F.xxhash64("movie_id", "content"), F.col("_d_blocks")).cast("int"))
+        .withColumn("_db", F.pmod(F.xxhash64("_doc"), F.col("_d_blocks")).cast("int"))
         .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_q_blocks") - 1)))
         .drop("_q_blocks", "_d_blocks")
     )
-
-    schema = T.StructType([queries.schema[c] for c in qcols] + [docs.schema[c] for c in dcols]
-                          + [T.StructField("distance", T.DoubleType())])
-
-    def score(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or d.empty:
-            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
-        dist = squared_distances(as_matrix(q["embedding"]), as_matrix(d["embedding"]))
-        doc_order = np.empty(len(d), dtype=np.int64)
-        doc_order[np.lexsort((d["content"].to_numpy(dtype=object).astype(str), d["movie_id"].to_numpy()))] = np.arange(len(d))
-        picks = top_k_indices(dist, doc_order, k)
-        q_idx = np.repeat(np.arange(len(q)), [len(p) for p in picks])
-        d_idx = np.concatenate(picks)
-        out = pd.concat([q[qcols].iloc[q_idx].reset_index(drop=True), d[dcols].iloc[d_idx].reset_index(drop=True)], axis=1)
-        out["distance"] = dist[q_idx, d_idx]
-        return out
-
-    candidates = (
-        q_tagged.groupBy("cell", "_qb", "_db")
-        .cogroup(d_tagged.groupBy("cell", "_qb", "_db"))
-        .applyInPandas(score, schema)
-    )
-    return rank_neighbours(candidates, qcols, k)
+    candidates = score_groups(q_tagged, d_tagged, ["cell", "_qb", "_db"], qcols, q_fields, k)
+    return rank_neighbours(attach_documents(candidates, numbered, carry), qcols, k)

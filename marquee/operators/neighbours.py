@@ -41,11 +41,12 @@ def squared_distances(queries: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return np.round(out, DISTANCE_DECIMALS)
 
 
-def top_k_indices(dist: np.ndarray, doc_order: np.ndarray, k: int) -> list[np.ndarray]:
-    """Per query row, indices of the ``k`` smallest ``(distance, doc_order)``.
+def top_k_indices(dist: np.ndarray, movie_ids: np.ndarray, k: int) -> list[np.ndarray]:
+    """Per query row, indices of every document whose ``(distance, movie_id)``
+    is no greater than that of the k-th best.
 
-    Every document tied with the k-th distance is considered, so ties are
-    broken exactly by ``doc_order``.
+    That is the ``k`` best plus any document tied with the k-th on both
+    distance and movie id; the final ranking breaks those ties by content.
     """
     n = dist.shape[1]
     kk = min(k, n)
@@ -56,8 +57,10 @@ def top_k_indices(dist: np.ndarray, doc_order: np.ndarray, k: int) -> list[np.nd
             cand = np.flatnonzero(row <= kth)
         else:
             cand = np.arange(n)
-        order = np.lexsort((doc_order[cand], row[cand]))
-        out.append(cand[order[:kk]])
+        order = cand[np.lexsort((movie_ids[cand], row[cand]))]
+        last = order[kk - 1]
+        keep = (row[order] < row[last]) | ((row[order] == row[last]) & (movie_ids[order] <= movie_ids[last]))
+        out.append(order[keep])
     return out
 
 
@@ -65,51 +68,69 @@ def as_matrix(values: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float32) for v in values]) if len(values) else np.empty((0, 0))
 
 
+CANDIDATE_FIELDS = [T.StructField("_doc", T.LongType()), T.StructField("movie_id", T.IntegerType()),
+                    T.StructField("distance", T.DoubleType())]
+
+
+def score_groups(q_tagged: DataFrame, d_tagged: DataFrame, keys: Sequence[str], qcols: Sequence[str],
+                 q_fields: Sequence[T.StructField], k: int) -> DataFrame:
+    """Cogroup query and document blocks on ``keys`` and keep, per query, its
+    best documents of each group as ``(query key, _doc, movie_id, distance)``."""
+    qcols = list(qcols)
+    schema = T.StructType(list(q_fields) + CANDIDATE_FIELDS)
+
+    def score(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
+        if q.empty or d.empty:
+            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
+        dist = squared_distances(as_matrix(q["embedding"]), as_matrix(d["embedding"]))
+        picks = top_k_indices(dist, d["movie_id"].to_numpy(), k)
+        q_idx = np.repeat(np.arange(len(q)), [len(p) for p in picks])
+        d_idx = np.concatenate(picks)
+        out = q[qcols].iloc[q_idx].reset_index(drop=True)
+        out["_doc"] = d["_doc"].to_numpy()[d_idx]
+        out["movie_id"] = d["movie_id"].to_numpy()[d_idx]
+        out["distance"] = dist[q_idx, d_idx]
+        return out
+
+    return q_tagged.groupBy(*keys).cogroup(d_tagged.groupBy(*keys)).applyInPandas(score, schema)
+
+
+def numbered_documents(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Documents with a ``_doc`` id, materialised in the shared checkpoint folder
+    so the id is stable for every later use."""
+    checkpoint_root(docs.sparkSession)
+    return docs.select("movie_id", "content", *carry, "embedding").withColumn(
+        "_doc", F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
+def attach_documents(candidates: DataFrame, numbered: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Join content and ``carry`` fields back onto candidates by document id."""
+    return candidates.join(numbered.select("_doc", "content", *carry), "_doc").drop("_doc")
+
+
 def knn_candidates(queries: DataFrame, query_key: Sequence[str], docs: DataFrame,
                    carry: Sequence[str] = (), k: int = DEFAULT_K,
                    queries_per_block: int = QUERIES_PER_BLOCK,
                    documents_per_block: int = DOCUMENTS_PER_BLOCK) -> DataFrame:
-    """Up to ``k`` best documents per query per document block.
+    """Up to ``k`` best documents (plus exact ties) per query per document block,
+    with ``movie_id``, ``content``, the ``carry`` columns and ``distance``.
 
-    ``queries`` has ``query_key`` columns and ``embedding``; ``docs`` has
-    ``movie_id``, ``content``, ``embedding`` and the ``carry`` columns, which
-    are passed through to the output with ``distance``.
+    Only ids, movie ids and vectors are replicated across blocks; content and
+    metadata join back once, onto the few candidates.
     """
     checkpoint_root(queries.sparkSession)
     qcols = list(query_key)
-    dcols = ["movie_id", "content", *carry]
     # Both sides are materialised once in the shared checkpoint folder: block
     # sizing counts them and scoring reads them without re-embedding, and the
     # lineage stays short if an executor is lost.
     q_side = queries.select(*qcols, "embedding").checkpoint(eager=True)
-    d_side = docs.select(*dcols, "embedding").checkpoint(eager=True)
+    numbered = numbered_documents(docs, carry)
     q_tagged, d_tagged = paired_blocks(
-        q_side, qcols, queries_per_block, d_side, ["movie_id", "content"], documents_per_block,
-    )
-    q_fields = [queries.schema[c] for c in qcols]
-    d_fields = [docs.schema[c] for c in dcols]
-    schema = T.StructType(q_fields + d_fields + [T.StructField("distance", T.DoubleType())])
-
-    def score(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or d.empty:
-            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
-        dist = squared_distances(as_matrix(q["embedding"]), as_matrix(d["embedding"]))
-        doc_order = np.empty(len(d), dtype=np.int64)
-        doc_order[np.lexsort((d["content"].to_numpy(dtype=object).astype(str), d["movie_id"].to_numpy()))] = np.arange(len(d))
-        picks = top_k_indices(dist, doc_order, k)
-        q_idx = np.repeat(np.arange(len(q)), [len(p) for p in picks])
-        d_idx = np.concatenate(picks) if picks else np.array([], dtype=np.int64)
-        out = q[qcols].iloc[q_idx].reset_index(drop=True)
-        docs_out = d[dcols].iloc[d_idx].reset_index(drop=True)
-        out = pd.concat([out, docs_out], axis=1)
-        out["distance"] = dist[q_idx, d_idx]
-        return out
-
-    return (
-        q_tagged.groupBy("_lb", "_rb")
-        .cogroup(d_tagged.groupBy("_lb", "_rb"))
-        .applyInPandas(score, schema)
+        q_side, qcols, queries_per_block,
+        numbered.select("_doc", "movie_id", "embedding"), ["_doc"], documents_per_block,
     )
+    cands = score_groups(q_tagged, d_tagged, ["_lb", "_rb"], qcols, [queries.schema[c] for c in qcols], k)
+    return attach_documents(cands, numbered, carry)
 
 
 def rank_neighbours(candidates: DataFrame, query_key: Sequence[str], k: int = DEFAULT_K) -> DataFrame:
