@@ -84,3 +84,19 @@ def test_fetch_pages_with_an_injected_fetcher(spark):
     got = fetch_pages(spark, fetch, pages=3, pause_s=0.0).orderBy("page").collect()
     assert [(r["page"], r["status"]) for r in got] == [(1, 200), (2, 429), (3, 200)]
     assert sorted(r["id"] for r in feed.explode_pages(fetch_pages(spark, fetch, pages=3, pause_s=0.0)).collect()) == [1, 3]
+
+
+def test_raw_snapshot_round_trips(spark, scratch):
+    from marquee.sources.snapshots import read_curated, read_raw_json, write_curated, write_raw_json
+    from tests.rows import raw_rows
+
+    raw = raw_rows(spark, {"id": 1}, {"id": 1}, {"id": 2, "title": None, "genre_ids": []})
+    write_raw_json(raw, f"{scratch}/raw")
+    back = read_raw_json(spark, f"{scratch}/raw")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, raw.collect()), key=repr)
+    with open(f"{scratch}/array.json", "w", encoding="utf-8") as fh:
+        json.dump([MOVIE, {"id": 9, "title": "x"}], fh)
+    array = read_raw_json(spark, f"{scratch}/array.json", multiline=True).collect()
+    assert sorted(r["id"] for r in array) == [7, 9] and array[0]["ingest_seq"] is None
+    write_curated(raw, f"{scratch}/curated")
+    assert read_curated(spark, f"{scratch}/curated").count() == 3
