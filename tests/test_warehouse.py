@@ -74,3 +74,15 @@ def test_vector_table_reuse_and_encoder_check(spark, scratch):
         load_or_build(movie_rows(spark, {}), path, encoder="another-encoder")
     rebuilt = build_vectors(movie_rows(spark, {"movie_id": 5}), path)
     assert ids(rebuilt) == [5]
+
+
+def test_jdbc_table_read_in_slices(spark):
+    # An in-process, in-memory Derby database holding made-up rows.
+    url = "jdbc:derby:memory:marquee_movies;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = movie_rows(spark, *[{"movie_id": i, "title": f"t{i}"} for i in range(1, 21)])
+    rows.select("movie_id", "title", "rating").write.jdbc(url, "MOVIES", mode="overwrite", properties=props)
+    sliced = warehouse.read_jdbc_table(spark, url, "MOVIES", props, partition_column="movie_id",
+                                       lower=1, upper=21, partitions=4)
+    assert sliced.rdd.getNumPartitions() == 4
+    assert sorted(r["movie_id"] for r in sliced.collect()) == list(range(1, 21))
