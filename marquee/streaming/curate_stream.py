@@ -78,7 +78,9 @@ def stream_into_table(messages: DataFrame, table: str, quarantine_path: str, che
     )
     trigger = {"availableNow": True} if once else {"processingTime": refresh}
     queries = [w.trigger(**trigger).start() for w in (merge_writer, quarantine_writer)]
-    if once:
-        for q in queries:
+    for q in queries:
+        if once:
             q.awaitTermination()
+        else:
+            q.processAllAvailable()
     return warehouse.read_warehouse(spark, table)

@@ -27,6 +27,10 @@ def _run(result: DataFrame, mode: str, out_path: str, checkpoint_path: str, once
     query = writer.start()
     if once:
         query.awaitTermination()
+    else:
+        # Keep refreshing in the background; return once what is already
+        # there has been processed, so a current result exists.
+        query.processAllAvailable()
 
 
 def latest_rows(spark: SparkSession, out_path: str, key: list[str] | None = None) -> DataFrame:

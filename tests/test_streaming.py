@@ -82,3 +82,14 @@ def test_stream_curation_keeps_the_newest_version(spark, scratch):
     assert spark.read.parquet(f"{scratch}/q").count() == 1
     reports = spark.read.parquet(f"{ckpt}/quality_reports")
     assert reports.where("stage = 'stream'").select("check_name").distinct().count() == 7
+
+
+def test_continuous_gauges_return_a_current_result(spark, scratch):
+    table_dir = f"{scratch}/movies"
+    movie_rows(spark, {"rating": 9.0}, {"movie_id": 2, "rating": 5.0}).coalesce(1).write.mode("append").parquet(table_dir)
+    result = live.live_gauges(file_stream(spark, table_dir), f"{scratch}/g", f"{scratch}/gc", once=False)
+    try:
+        assert tuple(result.first()) == (2, 7.0, 1)
+    finally:
+        for q in spark.streams.active:
+            q.stop()
