@@ -3,10 +3,12 @@
 Distances are squared Euclidean, computed in double and rounded to 6
 decimals before ranking; ties go to the smaller ``movie_id``, then the
 smaller ``content``. Queries and documents are cut into bounded hash blocks
-(see :mod:`marquee.operators.blocks`); each block pair is scored in one
+(see :mod:`marquee.operators.blocks`); only document ids, movie ids and
+vectors are replicated across blocks. Each block pair is scored in one
 Arrow-batched pandas task with numpy and yields only its top ``k`` per
-query, and a final per-query window merges the block winners. Nothing
-proportional to queries x documents is ever shuffled or held at once.
+query (plus documents tied on distance and movie id); content and metadata
+join back onto those candidates, and a final per-query window ranks them.
+Nothing proportional to queries x documents is ever shuffled or held at once.
 """
 
 from __future__ import annotations
