@@ -85,3 +85,14 @@ def test_approximate_knn_recall(spark, tables):
     total = sum(len(v) for v in want.values())
     assert counts == {k: len(v) for k, v in want.items()}
     assert hits / total >= 0.9
+
+
+def test_parameterised_catalogue_jobs(spark, tables):
+    known = spark.read.parquet(f"{tables}/catalog_movies.parquet").select("movie_id", "title").first()
+    rows = catalog.movie_by_id(spark, tables, movie_id=known["movie_id"]).collect()
+    assert len(rows) == 1 and rows[0]["movie_id"] == known["movie_id"]
+    assert catalog.movie_by_id(spark, tables, movie_id=-1).count() == 0
+    hits = catalog.search_titles(spark, tables, term=known["title"], limit=50).collect()
+    assert known["movie_id"] in {r["movie_id"] for r in hits}
+    page = catalog.list_movies_page(spark, tables, skip=5, limit=3).collect()
+    assert [r["rank"] for r in page] == [6, 7, 8]
