@@ -197,6 +197,27 @@ def upsert_rows(batch: DataFrame, table: str, key: str = "movie_id",
     return read_warehouse(spark, table, schema)
 
 
+def compact_table(spark: SparkSession, table: str, schema: T.StructType = WAREHOUSE_MOVIE,
+                  key: str = "movie_id") -> int:
+    """Rewrite every bucket held in more than one folder (after appends) into a
+    single folder, published as the next version; rows are unchanged. Returns
+    how many buckets were compacted."""
+    live = current_version(spark, table)
+    if live is None:
+        return 0
+    version, folders = live
+    crowded = sorted(b for b, ds in folders.items() if len(ds) > 1)
+    if not crowded:
+        return 0
+    rows = _read_folders(spark, [d for b in crowded for d in folders[b]], schema)
+    rewritten, _ = _write_buckets(rows, table, version + 1, key)
+    merged = {b: list(ds) for b, ds in folders.items() if b not in crowded}
+    for b, d in rewritten.items():
+        merged[b] = [d]
+    _publish(spark, table, version + 1, merged)
+    return len(crowded)
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
                     partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
                     partitions: int | None = None) -> DataFrame:

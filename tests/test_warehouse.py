@@ -86,3 +86,16 @@ def test_jdbc_table_read_in_slices(spark):
                                        lower=1, upper=21, partitions=4)
     assert sliced.rdd.getNumPartitions() == 4
     assert sorted(r["movie_id"] for r in sliced.collect()) == list(range(1, 21))
+
+
+def test_compaction_keeps_rows_and_leaves_one_folder_per_bucket(spark, scratch):
+    table = f"{scratch}/movies"
+    batch = movie_rows(spark, *[{"movie_id": i} for i in range(1, 30)])
+    warehouse.append_rows(batch, table)
+    warehouse.append_rows(batch, table)
+    before = sorted(map(tuple, warehouse.read_warehouse(spark, table).collect()))
+    assert warehouse.compact_table(spark, table) > 0
+    _, folders = warehouse.current_version(spark, table)
+    assert all(len(ds) == 1 for ds in folders.values())
+    assert sorted(map(tuple, warehouse.read_warehouse(spark, table).collect())) == before
+    assert warehouse.compact_table(spark, table) == 0
