@@ -92,7 +92,7 @@ def _times(block: Column, seed: int) -> Column:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, max_repeats: int = 2,
-                block_words: int = 128, shard_rows: int = 50_000, seed: int = 17) -> DataFrame:
+                block_words: int = 128, shard_rows: int = 5_000, seed: int = 17) -> DataFrame:
     """What a mix of the documents takes from each of them.
 
     Returns one row per document: ``doc_id``, ``source``, ``size`` (words),
