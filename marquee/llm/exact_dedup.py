@@ -38,11 +38,10 @@ def duplicate_texts(docs: DataFrame, prefix_chars: int = 64, filter_bits: int =
     changes. Groups are counted with partial sums, and rows meet their
     group's result in a join whose crowded partitions Spark splits.
     """
-    text = even_blanks()
-    group = F.xxhash64(F.length(text), F.xxhash64(F.substring(text, 1, prefix_chars)))
-    slot = F.pmod(group, F.lit(filter_bits))
+    texts = docs.select("doc_id", even_blanks().alias("even"))
+    likeness = F.xxhash64(F.length("even"), F.xxhash64(F.substring("even", 1, prefix_chars)))
     bitmap = (
-        docs.groupBy(group.alias("likeness")).count().where("count > 1")
+        texts.select(likeness.alias("likeness")).groupBy("likeness").count().where("count > 1")
         .select(F.pmod("likeness", F.lit(filter_bits)).alias("slot"))
         .groupBy(F.bitmap_bucket_number("slot").alias("page"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
@@ -51,7 +50,7 @@ def duplicate_texts(docs: DataFrame, prefix_chars: int = 64, filter_bits: int =
     shared = F.coalesce(F.getbit(byte.cast("int"), (F.bitmap_bit_position("slot") % 8).cast("int")) == 1, F.lit(False))
     digest = F.unhex(F.sha2(F.col("even"), 256))
     hashed = (
-        docs.select("doc_id", text.alias("even"), slot.alias("slot"))
+        texts.withColumn("slot", F.pmod(likeness, F.lit(filter_bits)))
         .join(F.broadcast(bitmap), F.bitmap_bucket_number("slot") == F.col("page"), "left")
         .select("doc_id", shared.alias("shared"), "even")
         .select("doc_id", "shared", (digest if digest_all else F.when(F.col("shared"), digest)).alias("digest"))

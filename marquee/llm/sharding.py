@@ -27,10 +27,10 @@ def slot_sizes(rows: DataFrame, shards: int) -> DataFrame:
     """
     fine = rows.groupBy("slot", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
     whole = Window.partitionBy("slot")
-    even = F.sum("bytes").over(Window.partitionBy()) / shards
-    split = F.sum("bytes").over(whole) > F.col("even")
+    even = (rows.agg(F.sum("size")).first()[0] or 0) / shards
+    split = F.sum("bytes").over(whole) > even
     return (
-        fine.withColumn("even", even).withColumn("part", F.when(split, F.col("part")).otherwise(-1))
+        fine.withColumn("part", F.when(split, F.col("part")).otherwise(-1))
         .groupBy("slot", "part").agg(F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows"))
     )
 
