@@ -37,3 +37,19 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = work_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def probably_among(df: DataFrame, key: str, keys: DataFrame, bits: int = 1 << 25) -> DataFrame:
+    """The rows of ``df`` whose ``key`` occurs in ``keys``, and few others.
+
+    The keys go to the tasks as a bitmap of fixed size (4 MB by default), so
+    wide rows are filtered where they are read and never shuffled.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(bits)).alias("slot")
+    pages = keys.select(slot).groupBy(F.bitmap_bucket_number("slot").alias("page")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (F.bitmap_bit_position("slot") / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    return (
+        df.select(*df.columns, slot).join(F.broadcast(pages), F.bitmap_bucket_number("slot") == F.col("page"))
+        .where(F.getbit(byte.cast("int"), (F.bitmap_bit_position("slot") % 8).cast("int")) == 1).select(*df.columns)
+    )

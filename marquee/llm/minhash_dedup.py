@@ -16,13 +16,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.common import saved
+from marquee.llm.common import probably_among, saved
 from marquee.llm.components import connected_components
 from marquee.llm.hashing import NOT_BLANK, mixed, word_hashes
 from marquee.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 24, 6
+# Buckets up to this many classes have all their pairs compared.
+SMALL_BUCKET = 8
 
 
 def shingles(text: str) -> np.ndarray:
@@ -107,7 +109,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataF
     """The pairs ``a``, ``b`` of document ids whose sets of word runs are similar enough."""
     pairs = saved(pairs.distinct(), "near-pairs")
     asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = saved(docs.select("doc_id", "text").join(asked, "doc_id", "left_semi")
+    sets = saved(probably_among(docs.select("doc_id", "text"), "doc_id", asked)
                  .select("doc_id", _shingle_set("text").alias("runs")).dropDuplicates(["doc_id"]), "near-sets")
     both = (
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("runs").alias("left")), "a")
@@ -126,10 +128,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     Two texts at 0.8 share one of the 24 bands with a chance of 99.9%. Texts
     with equal runs are one class from the start. In each bucket every class
-    is compared with the one of smallest id; where that leaves a bucket's
-    classes in different groups, those outside its largest group are compared
-    with all others of other groups, so that no link in a bucket is missed and
-    large groups of copies never yield all their pairs.
+    is compared with the one of smallest id. Classes that this leaves in
+    different groups are compared again: all with all in buckets of up to
+    eight, and with two more members, drawn anew in each band, in larger ones.
+    So large groups never yield all their pairs; a text joins such a group
+    when any of the members it meets in its bands is similar enough.
     """
     signed = saved(docs.select("doc_id", _signed("text").alias("s")).select("doc_id", "s.*"), "signatures")
     known = signed.where("doc_id is not null and print is not null")
@@ -143,16 +146,16 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     groups = connected_components(links)
     placed = (
         members.where("size > 2").join(groups, F.col("id") == F.col("node"), "left")
-        .select("band", "key", "id", F.coalesce("component_id", "id").alias("part"))
+        .select("band", "key", "id", "size", F.coalesce("component_id", "id").alias("part"))
     )
-    parts = placed.groupBy("band", "key", "part").agg(F.count("*").alias("n"))
-    open_ = parts.groupBy("band", "key").agg(F.max(F.struct("n", "part"))["part"].alias("largest"),
-                                             F.count("*").alias("parts")).where("parts > 1")
-    placed = saved(placed.join(open_, ["band", "key"]), "open-buckets")
-    others = placed.select("band", "key", F.col("id").alias("b"), F.col("part").alias("other"))
+    turn = F.struct(F.xxhash64("band", "id").alias("turn"), F.col("id").alias("b"), F.col("part").alias("other"))
+    second = placed.groupBy("band", "key").agg(F.min(turn).alias("m"), F.max(turn).alias("n"))
+    crowded = placed.where(F.col("size") > SMALL_BUCKET).join(second, ["band", "key"]).select(
+        "id", "part", F.explode(F.array("m", "n")).alias("s")).select("id", "part", "s.b", "s.other")
+    small = placed.where(F.col("size") <= SMALL_BUCKET)
+    every = small.join(small.select("band", "key", F.col("id").alias("b"), F.col("part").alias("other")), ["band", "key"])
     missing = (
-        placed.where("part != largest").join(others, ["band", "key"])
-        .where("part != other and (other = largest or id < b)")
+        every.where("id < b").select("id", "part", "b", "other").union(crowded).where("part != other")
         .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
     )
     more = similar_pairs(missing, docs, similarity)

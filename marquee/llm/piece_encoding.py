@@ -80,11 +80,11 @@ def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
 class PieceEncoder:
     """Encodes texts; a worker keeps one, with the words and piece pairs it has met."""
 
-    def __init__(self, model: PieceModel, cache_words: int = 200_000, cache_pairs: int = 2_000_000):
-        self.model, self.cache_words, self.cache_pairs = model, cache_words, cache_pairs
+    def __init__(self, model: PieceModel, cache_words: int = 100_000, pair_bits: int = 21):
+        self.model, self.cache_words, self.pair_bits = model, cache_words, pair_bits
         self.words: dict[str, int] = {}
         self.store = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)]
-        self.pairs: dict[int, bool] = {}
+        self.pairs, self.fits = np.full(1 << pair_bits, -1), np.zeros(1 << pair_bits, bool)
         self.names = list(model.ranks)
         index = {p: i for i, p in enumerate(model.pieces)}
         self.ids = np.array([index[p] for p in self.names])
@@ -108,15 +108,20 @@ class PieceEncoder:
 
     def go_together(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Whether each pair of neighbours stays as it is; ``before`` is -1 at a word's start or an unknown letter."""
-        keys = ((before + 1) * len(self.names) + after).tolist()
-        known = self.pairs
-        if len(known) > self.cache_pairs:
-            known.clear()
-        for key in set(keys).difference(known):
-            a, b = divmod(key, len(self.names))
-            pair = [self.names[b]] if a == 0 else [self.names[a - 1], self.names[b]]
-            known[key] = self.merged("".join(pair)) == pair
-        return np.fromiter(map(known.__getitem__, keys), bool, len(keys))
+        keys = (before + 1) * len(self.names) + after
+        slots = ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.pair_bits)).astype(np.int64)
+        fits, new = self.fits[slots], self.pairs[slots] != keys
+        if new.any():
+            asked, place = np.unique(keys[new], return_inverse=True)
+            answers = np.array([self.stays(*divmod(key, len(self.names))) for key in asked.tolist()])
+            fits[new] = answers[place]
+            self.pairs[slots[new]], self.fits[slots[new]] = keys[new], fits[new]
+        return fits
+
+    def stays(self, before: int, after: int) -> bool:
+        """Whether the model encodes two pieces (``before`` counted from 1, 0 for none) as themselves."""
+        pair = [self.names[after]] if before == 0 else [self.names[before - 1], self.names[after]]
+        return self.merged("".join(pair)) == pair
 
     def matches(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every occurrence of every piece: start positions and piece numbers."""
@@ -136,7 +141,7 @@ class PieceEncoder:
             bounds.append(low)
         counts = bounds[1] - bounds[0]
         offsets = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        return order[np.repeat(bounds[0], counts) + offsets], np.repeat(np.arange(len(counts)), counts)
+        return order[np.repeat(bounds[0], counts) + offsets], np.repeat(np.arange(len(counts), dtype=np.int32), counts)
 
     def learn(self, words: list[str]) -> None:
         """Encode new words together and remember them."""
@@ -216,7 +221,7 @@ class PieceDecoder:
         return text[1:] if text[:1] == " " else text
 
 
-def in_chunks(texts: pd.Series, size: int = 2_000_000) -> Iterator[list[str]]:
+def in_chunks(texts: pd.Series, size: int = 1_500_000) -> Iterator[list[str]]:
     """Whole texts (null as empty) in runs of about ``size`` characters, so that memory stays bounded."""
     chunk, held = [], 0
     for text in texts:
@@ -242,12 +247,10 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder, decoder = PieceEncoder(sent.value), PieceDecoder(sent.value)
         for batch in batches:
-            pieces, exact = [], []
             for texts in in_chunks(batch):
-                for text, ids in zip(texts, encoder.encode(texts)):
-                    pieces.append(ids)
-                    exact.append(decoder.decode(ids.tolist()) == text)
-            yield pd.DataFrame({"pieces": pieces, "exact": exact})
+                pieces = encoder.encode(texts)
+                exact = [decoder.decode(ids.tolist()) == text for text, ids in zip(texts, pieces)]
+                yield pd.DataFrame({"pieces": pieces, "exact": exact})
 
     columns = [F.col(c) for c in docs.columns if c not in ("pieces", "exact")]
     return docs.select(*columns, encode("text").alias("encoded_text")).select(*columns, "encoded_text.*")
