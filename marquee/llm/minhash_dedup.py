@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.llm.common import probably_among, saved
 from marquee.llm.components import connected_components
@@ -88,7 +89,7 @@ def band_keys(signature: np.ndarray, bands: int = BANDS) -> np.ndarray:
     return keys
 
 
-@F.pandas_udf("print long, bands array<long>")
+@F.pandas_udf(T.StructType().add("print", T.LongType()).add("bands", T.ArrayType(T.LongType())))
 def _signed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -99,7 +100,7 @@ def _signed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["print", "bands"]).astype({"print": "Int64"})
 
 
-@F.pandas_udf("array<int>")
+@F.pandas_udf(T.ArrayType(T.IntegerType()))
 def _shingle_set(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for batch in batches:
         yield pd.Series([np.unique(shingles(t or "").astype(np.uint32)).view(np.int32) for t in batch])

@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.llm.common import saved
 from marquee.llm.hashing import mixed, running_sums, stretch_hashes
@@ -111,7 +112,8 @@ def repeated_edges(docs: DataFrame, slots: DataFrame) -> DataFrame:
     return strings.withColumn("again", again).where("again > 1").select("doc_id", "first", F.col("first").alias("last"))
 
 
-@F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
+@F.pandas_udf(T.StructType().add("n_bytes", T.LongType()).add("n_removed", T.LongType()).add("n_spans", T.LongType())
+              .add("kept", T.BinaryType()).add("kept_sha256", T.StringType()))
 def _cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
     for texts, firsts, lasts in batches:
         rows = []
