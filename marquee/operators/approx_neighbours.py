@@ -42,14 +42,12 @@ KMEANS_ITERATIONS = 5
 SEED = 7
 
 
-# Upper bound on cells: centroids and per-cell counts reach the driver and are
-# broadcast, so their size must stay bounded whatever the corpus size.
-MAX_CELLS = 4096
-
-
 def cell_count(documents: int) -> int:
-    """About the square root of the document count, from 1 to ``MAX_CELLS``."""
-    return max(1, min(MAX_CELLS, int(round(math.sqrt(documents)))))
+    """About the square root of the document count, at least 1.
+
+    Centroids and per-cell counts reach the driver: about 50 MB for ten billion documents.
+    """
+    return max(1, round(math.sqrt(documents)))
 
 
 def train_cells(docs: DataFrame, lists: int):
@@ -121,7 +119,7 @@ def approx_knn(queries: DataFrame, query_key: Sequence[str], docs: DataFrame, ca
     probes = max(1, int(math.ceil(probe_fraction * len(centroids))))
     probed = probe_cells(queries, centroids, sizes, probes, k).checkpoint(eager=True)
 
-    # Per-cell block counts (one row per cell, at most MAX_CELLS rows, so the
+    # Per-cell block counts (one row per cell, the root of the documents, so the
     # broadcast is bounded) let a crowded cell be scored in bounded pieces.
     query_load = {r["cell"]: r["count"] for r in probed.groupBy("cell").count().collect()}
     block_rows = [(c, max(1, math.ceil(query_load.get(c, 0) / queries_per_block)),

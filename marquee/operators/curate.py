@@ -32,12 +32,12 @@ def checked_int(value: Column, name: str) -> Column:
     ).cast("int")
 
 
-def conform_movies(raw: DataFrame) -> DataFrame:
+def conform_movies(raw: DataFrame, carry: Sequence[str] = ("ingest_seq",)) -> DataFrame:
     """Keep eight raw fields, rename three and cast four.
 
     ``id`` and ``vote_count`` become 32-bit integers (out-of-range values make
     the job fail under ANSI casts), popularity and ``vote_average`` are rounded
-    to single precision. ``ingest_seq`` is carried when present so that
+    to single precision. The columns in ``carry`` stay when present, so that
     deduplication can keep the latest version.
     """
     cols = [
@@ -50,8 +50,7 @@ def conform_movies(raw: DataFrame) -> DataFrame:
         checked_int(F.col("vote_count"), "vote_count").alias("rating_count"),
         F.col("genre_ids"),
     ]
-    if "ingest_seq" in raw.columns:
-        cols.append(F.col("ingest_seq").cast("bigint"))
+    cols += [F.col(c) for c in carry if c in raw.columns and c not in CONFORMED_COLUMNS]
     return raw.select(*cols)
 
 
@@ -112,18 +111,19 @@ def curated_movies(raw: DataFrame, strict_dates: bool = True, order_by: Sequence
     """The curated rows, before any gate: conform, filter, parse, dedup, label.
 
     The filters run before deduplication, so an invalid later copy can never
-    displace a valid earlier one. The ordering column is dropped at the end.
+    displace a valid earlier one. The ordering columns are dropped at the
+    end; one that ``raw`` lacks is an error.
     """
+    absent = [c for c in order_by if c not in raw.columns]
+    if absent:
+        raise ValueError(f"cannot tell versions apart: no column {', '.join(absent)}")
     df = (
-        raw.transform(conform_movies)
+        conform_movies(raw, carry=order_by)
         .transform(filter_valid_movies)
         .transform(lambda d: parse_release_date(d, strict=strict_dates))
     )
-    if all(c in df.columns for c in order_by):
-        df = dedup_movies(df, order_by=order_by)
-        df = df.drop(*[c for c in order_by if c not in CONFORMED_COLUMNS])
-    else:
-        df = df.dropDuplicates(["movie_id"])
+    df = dedup_movies(df, order_by=order_by)
+    df = df.drop(*[c for c in order_by if c not in CONFORMED_COLUMNS])
     return label_movies(df)
 
 

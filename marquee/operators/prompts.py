@@ -26,14 +26,14 @@ ANSWER_CLOSING = "\n\nAnswer:"
 
 # Summary prompt: fixed text around seven slots.
 SUMMARY_PARTS = [
-    "Write a short summary of this movie.\n\nTitle: ",
-    "\nOverview: ",
-    "\nRelease date: ",
-    "\nRating: ",
-    "/10 (",
-    ")\nPopularity: ",
-    " (",
-    ")\n\nSummary:",
+    "Someone is choosing a film for tonight. In at most three sentences, tell them what \"",
+    "\" is like. It opened on ",
+    ". Audiences call it ",
+    " with a score of ",
+    ", and interest in it is ",
+    " at an index of ",
+    ". This is the plot to draw on:\n",
+    "\nLeave out the ending.",
 ]
 
 CONTEXT_SEPARATOR = "\n\n"
@@ -71,12 +71,12 @@ def summary_prompts(movies: DataFrame) -> DataFrame:
     ).distinct()
     slots = [
         text_or_unknown(F.col("title")),
-        overview_text(F.col("overview")),
         text_or_unknown(iso_date(F.col("release_date"))),
-        number_or_unknown(F.col("rating")),
         text_or_unknown(F.col("rating_label")),
-        number_or_unknown(F.col("popularity")),
+        number_or_unknown(F.col("rating")),
         text_or_unknown(F.col("popularity_tier")),
+        number_or_unknown(F.col("popularity")),
+        overview_text(F.col("overview")),
     ]
     pieces = []
     for part, slot in zip(SUMMARY_PARTS, slots):

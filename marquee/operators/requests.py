@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marquee.functions.urls import first_param, form_decode
 from marquee.operators.catalog import MAX_TOP_K
 
-LOOKUP_PATH = r"^/movies/[0-9]+$"
+LOOKUP_PATH = r"^/movies/[0-9]+\z"
 LOOKUP_PREFIX = "/movies/"
 SEARCH_PATH = "/movies/search/"
 DEFAULT_SEARCH_LIMIT = 10

@@ -1,11 +1,12 @@
 -- One movie-summary prompt per distinct warehouse row, in the library's template.
 WITH d AS (SELECT DISTINCT * FROM catalog_movies)
 SELECT movie_id,
-       'Write a short summary of this movie.' || chr(10) || chr(10) || 'Title: ' || coalesce(title, 'unknown')
-       || chr(10) || 'Overview: ' || coalesce(nullif(overview, ''), 'No overview available')
-       || chr(10) || 'Release date: ' || coalesce(strftime(release_date, '%Y-%m-%d'), 'unknown')
-       || chr(10) || 'Rating: ' || coalesce(CAST(CAST(rating AS FLOAT) AS VARCHAR), 'unknown')
-       || '/10 (' || coalesce(rating_label, 'unknown') || ')' || chr(10)
-       || 'Popularity: ' || coalesce(CAST(CAST(popularity AS FLOAT) AS VARCHAR), 'unknown')
-       || ' (' || coalesce(popularity_tier, 'unknown') || ')' || chr(10) || chr(10) || 'Summary:' AS prompt
+       'Someone is choosing a film for tonight. In at most three sentences, tell them what "' || coalesce(title, 'unknown')
+       || '" is like. It opened on ' || coalesce(strftime(release_date, '%Y-%m-%d'), 'unknown')
+       || '. Audiences call it ' || coalesce(rating_label, 'unknown')
+       || ' with a score of ' || coalesce(CAST(CAST(rating AS FLOAT) AS VARCHAR), 'unknown')
+       || ', and interest in it is ' || coalesce(popularity_tier, 'unknown')
+       || ' at an index of ' || coalesce(CAST(CAST(popularity AS FLOAT) AS VARCHAR), 'unknown')
+       || '. This is the plot to draw on:' || chr(10) || coalesce(nullif(overview, ''), 'No overview available')
+       || chr(10) || 'Leave out the ending.' AS prompt
 FROM d

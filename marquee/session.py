@@ -51,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="marquee-ckpt-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
         spark.conf.set("spark.checkpoint.dir", root)

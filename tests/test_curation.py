@@ -169,3 +169,16 @@ def test_single_checks(spark):
     assert quality.check_not_empty(df.limit(0)).first()["violations"] == 1
     assert quality.check_popularity(df).first()["status"] == "pass"
     assert quality.check_rating_count(df.drop("rating_count")).first()["status"] == "skipped"
+
+
+def test_versions_follow_any_named_column_and_need_it(spark):
+    import pytest
+
+    from marquee.operators.curate import curated_movies
+    from tests.rows import raw_rows
+
+    rows = raw_rows(spark, {"title": "Old", "ingest_seq": 9}, {"title": "New", "ingest_seq": 1})
+    rows = rows.selectExpr("*", "-ingest_seq AS fetched_at")
+    assert [r["title"] for r in curated_movies(rows, order_by=["fetched_at"]).collect()] == ["New"]
+    with pytest.raises(ValueError):
+        curated_movies(rows.drop("fetched_at"), order_by=["fetched_at"])

@@ -100,3 +100,12 @@ def test_raw_snapshot_round_trips(spark, scratch):
     assert sorted(r["id"] for r in array) == [7, 9] and array[0]["ingest_seq"] is None
     write_curated(raw, f"{scratch}/curated")
     assert read_curated(spark, f"{scratch}/curated").count() == 3
+
+
+def test_messages_may_end_in_blanks_but_not_use_single_quotes(spark):
+    from marquee.sources.messages import decode_messages
+
+    rows = [(0, 0, None, b'\t{"id": 1, "title": "A"}\r\n'), (0, 1, None, b"{'id': 2}")]
+    frame = spark.createDataFrame(rows, "msg_partition int, msg_offset long, msg_ts timestamp, value binary")
+    got = {r["msg_offset"]: (r["id"], r["corrupt"] is None) for r in decode_messages(frame).collect()}
+    assert got == {0: (1, True), 1: (None, False)}
