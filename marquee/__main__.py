@@ -1,6 +1,7 @@
 """Run one named job over a folder of tables and write its result.
 
     python -m marquee top_rated_movies /data/tables /data/out/top_rated
+    python -m marquee upsert_catalog /data/tables /data/out/catalog --table /data/warehouse/movies
     python -m marquee --list
 
 Jobs whose work is a side effect (snapshots, loads, streams) write that
@@ -11,15 +12,16 @@ what they return.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
-from marquee.plans import catalog, curation, ingest, metrics, retrieval, streams
+from marquee.plans import catalog, curation, etl, ingest, loads, metrics, retrieval, streams
 
-JOB_MODULES = [curation, catalog, ingest, metrics, retrieval, streams]
+JOB_MODULES = [curation, catalog, etl, ingest, loads, metrics, retrieval, streams]
 
 
 def jobs() -> dict:
-    """Every ``(spark, tables_dir)`` job, by name."""
+    """Every job by name: functions of ``(spark, tables_dir)``, and of a warehouse ``table`` where they load one."""
     found = {}
     for module in JOB_MODULES:
         for name in dir(module):
@@ -37,6 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?", help="folder of <table>.parquet files")
     parser.add_argument("output", nargs="?", help="where to write the job's result")
     parser.add_argument("--format", default="parquet", help="output format (parquet, json, csv ...)")
+    parser.add_argument("--table", help="the warehouse table that a load adds to")
+    parser.add_argument("--workdir", help="folder that the daily run keeps between runs")
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -48,10 +52,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.tables_dir or not args.output:
         parser.error("give a known job, a tables folder and an output path")
+    takes = inspect.signature(available[args.job]).parameters
+    extra = {name: getattr(args, name) for name in ("table", "workdir") if name in takes}
+    if None in extra.values():
+        parser.error(f"{args.job} needs --{' and --'.join(extra)}")
     from marquee.session import build_session
 
     spark = build_session(args.master, app_name=f"marquee-{args.job}")
-    available[args.job](spark, args.tables_dir).write.mode("overwrite").format(args.format).save(args.output)
+    available[args.job](spark, args.tables_dir, **extra).write.mode("overwrite").format(args.format).save(args.output)
     return 0
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import curate
 from marquee.operators.catalog import top_genre as top_genre_of
-from marquee.operators.quality import REPORT_SCHEMA, quality_gate, quality_report
+from marquee.operators.quality import REPORT_SCHEMA, QualityGateError, quality_gate, quality_report
 from marquee.session import checkpoint_root, same_location, work_path
 from marquee.sources.tables import read_table, table_path
 
@@ -78,23 +79,28 @@ def warehouse_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_curation(raw: DataFrame, output_path: str, input_path: str | None = None,
-                 order_by=("ingest_seq",)) -> tuple[DataFrame, list]:
+                 order_by=("ingest_seq",), record: Callable[[list], None] | None = None) -> tuple[DataFrame, list]:
     """Curate ``raw`` and overwrite the Parquet snapshot at ``output_path``.
 
     Raw checks only warn. The curated rows are checkpointed to the shared
     checkpoint folder first, so the gate and the write see exactly the same
     rows and a lost executor never forces a re-pick. If a curated check fails
     nothing is written: the previous snapshot stays and ``QualityGateError``
-    carries the report. Returns the written snapshot, read back, and the
-    curated report rows.
+    carries the report. ``record`` is given the rows of each report, raw and
+    curated, before a failed check stops the run. Returns the written
+    snapshot, read back, and the curated report rows.
     """
     spark = raw.sparkSession
     if input_path is not None and same_location(input_path, output_path):
         raise ValueError("output path must differ from the input path")
-    quality_gate(raw, stage="raw", raise_on_fail=False)
+    record = record or (lambda rows: None)
+    record(quality_gate(raw, stage="raw", raise_on_fail=False))
     checkpoint_root(spark)
     curated = curate.curated_movies(raw, order_by=order_by).checkpoint(eager=True)
-    report = quality_gate(curated, stage="transformed", raise_on_fail=True)
+    report = quality_gate(curated, stage="transformed", raise_on_fail=False)
+    record(report)
+    if any(row["status"] == "fail" for row in report):
+        raise QualityGateError("transformed", report)
     curated.write.mode("overwrite").parquet(output_path)
     return raw.sparkSession.read.parquet(output_path), report
 
@@ -106,7 +112,6 @@ def curate_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written
 
 
-
 def movie_version_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each movie's popularity, rating and votes moved between its first and
     latest valid landed versions, for spotting feed anomalies."""

@@ -5,47 +5,64 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import curate
 from marquee.operators.catalog import lower_columns
 from marquee.plans.curation import run_curation
+from marquee.session import work_path
 from marquee.sources import feed, warehouse
 from marquee.sources.messages import publish_messages
+from marquee.sources.tables import read_table
 from marquee.streaming.drain import drain_topic
 from marquee.streaming.sources import topic_stream
 
 log = logging.getLogger(__name__)
 
 # A later version of a movie: later fetch, then greater page, then greater position.
-VERSION_ORDER = ["fetched_at", "page", "position"]
+FEED_ORDER = ["fetched_at", "page", "position"]
+# The same order in the raw snapshot, where messages carry their fetch time.
+VERSION_ORDER = ["msg_ts", "ingest_seq"]
 
 
 def daily_run(pages: DataFrame, table: str, workdir: str, run_id: str = "run") -> DataFrame:
     """One daily run over fetched ``pages``; returns the rows appended to ``table``.
 
-    Records are published to a topic in version order, so the drain's
-    consumption sequence orders versions of a movie as the feed did. Raw
-    checks warn; the curated snapshot is overwritten only after the gate
+    The pages are written down first, so each is fetched once. Records are
+    published to a topic in feed order with their fetch time, which orders the
+    versions of a movie, also those of earlier runs in the same ``workdir``.
+    Raw checks warn; the curated snapshot is overwritten only after the gate
     passes (a failing gate raises before anything is written or loaded).
     Only ids absent from the table are appended, so a rerun after any
-    failure, or on the same pages, appends nothing new. The curated check
-    results are saved with ``run_id`` for the run counters.
+    failure, or on the same pages, appends nothing new. All check results,
+    those of a failed gate too, are saved with ``run_id`` for the run counters.
     """
     spark = pages.sparkSession
     base = workdir.rstrip("/")
+    landed = work_path(spark, "fetched_pages")
+    pages.write.parquet(landed)
+    pages = spark.read.parquet(landed)
     failed = feed.failed_pages(pages).count()
     if failed:
         log.warning("%d fetched pages yielded no records", failed)
-    records = feed.explode_pages(pages).orderBy(*VERSION_ORDER)
-    publish_messages(records, path=f"{base}/topic")
+    records = feed.explode_pages(pages).orderBy(*FEED_ORDER)
+    publish_messages(records, path=f"{base}/topic", event_time="fetched_at")
     raw = drain_topic(topic_stream(spark, folder=f"{base}/topic"), f"{base}/raw", f"{base}/drain_checkpoint")
-    curated, report = run_curation(raw.where(F.col("corrupt").isNull()), f"{base}/curated")
-    spark.createDataFrame(
-        [(run_id, r["stage"], r["check_name"], r["status"], r["violations"]) for r in report],
-        "run_id string, stage string, check_name string, status string, violations bigint",
-    ).write.mode("append").parquet(f"{base}/quality_results")
+
+    def record(report: list) -> None:
+        spark.createDataFrame(
+            [(run_id, r["stage"], r["check_name"], r["status"], r["violations"]) for r in report],
+            "run_id string, stage string, check_name string, status string, violations bigint",
+        ).write.mode("append").parquet(f"{base}/quality_results")
+
+    curated, _ = run_curation(raw.where(F.col("corrupt").isNull()), f"{base}/curated",
+                              order_by=VERSION_ORDER, record=record)
     fresh, appended = warehouse.append_new_keys(curate.warehouse_projection(curated, upper_case=False), table)
     log.info("run %s appended %d new movies", run_id, appended)
     return lower_columns(fresh)
+
+
+def load_fetched_pages(spark: SparkSession, tables_dir: str, table: str, workdir: str) -> DataFrame:
+    """The daily run over the ``feed_pages`` table; returns the movies added to the warehouse table."""
+    return daily_run(read_table(spark, tables_dir, "feed_pages"), table, workdir)

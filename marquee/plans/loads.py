@@ -1,7 +1,8 @@
 """Loading curated movies into the warehouse table.
 
 Each job takes the folder of source tables and the warehouse table path;
-the batch is today's curated movies in the warehouse projection.
+the batch is today's curated movies in the warehouse projection. It is read
+from the snapshot that passed the quality gate; when a check fails, nothing is loaded.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import curate
 from marquee.operators.catalog import lower_columns
+from marquee.plans import curation
 from marquee.sources import warehouse
 from marquee.sources.tables import read_table
 
@@ -20,7 +22,7 @@ log = logging.getLogger(__name__)
 
 def curated_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Today's batch: curated ``raw_movies`` in the nine warehouse columns."""
-    return curate.warehouse_projection(curate.curated_movies(read_table(spark, tables_dir, "raw_movies")))
+    return curate.warehouse_projection(curation.curate_movies(spark, tables_dir))
 
 
 def append_catalog(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:

@@ -13,7 +13,8 @@ from marquee.streaming.sources import table_stream, topic_stream
 def drain_movie_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the movie topic from the earliest offset into a raw JSON Lines snapshot."""
     messages = topic_stream(spark, folder=tables_dir, glob="movie_messages.parquet")
-    return drain.drain_topic(messages, work_path(spark, "raw_snapshot"), work_path(spark, "drain_checkpoint"))
+    landed = drain.drain_topic(messages, work_path(spark, "raw_snapshot"), work_path(spark, "drain_checkpoint"))
+    return landed.drop("msg_ts")
 
 
 def live_catalog_gauges(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 
 from marquee.operators.quality import QualityGateError
+from marquee.plans import loads
 from marquee.plans.etl import daily_run
 from marquee.sources import warehouse
-from tests.rows import movie_rows
+from marquee.sources.feed import fetch_pages
+from tests.rows import movie_rows, raw_rows
 
 
 def movie(movie_id, title, popularity, votes=10):
@@ -46,3 +49,41 @@ def test_failed_gate_loads_nothing(spark, scratch):
     with pytest.raises(QualityGateError):
         daily_run(feed, table, f"{scratch}/run")
     assert warehouse.read_warehouse(spark, table).count() == 0
+
+
+def at_minute(spark, fetch_id, minute, results):
+    row = (fetch_id, 1, 1, 200, json.dumps({"results": results}), dt.datetime(2026, 1, 2, 0, minute))
+    return spark.createDataFrame([row], "fetch_id long, run_id long, page int, status int, body string, fetched_at timestamp")
+
+
+def test_a_corrected_movie_loads_from_a_work_folder_whose_last_run_failed(spark, scratch):
+    table, work = f"{scratch}/table", f"{scratch}/work"
+    padding = [movie(i, "other", 1.0) for i in range(10, 15)]
+    with pytest.raises(QualityGateError):
+        daily_run(at_minute(spark, 1, 0, [*padding, movie(5, "wrong", 10.0, votes=-1)]), table, work, run_id="first")
+    added = daily_run(at_minute(spark, 2, 1, [movie(5, "right", 10.0)]), table, work, run_id="second")
+    assert {r["movie_id"]: r["title"] for r in added.collect()}[5] == "right"
+    checks = spark.read.parquet(f"{work}/quality_results").where("status = 'fail' and stage = 'transformed'")
+    assert [(r["run_id"], r["check_name"]) for r in checks.collect()] == [("first", "rating_count_non_negative")]
+    offsets = [tuple(r) for r in spark.read.parquet(f"{work}/topic").select("msg_partition", "msg_offset").collect()]
+    assert len(set(offsets)) == len(offsets) == 7
+
+
+def test_fetched_pages_are_requested_once_and_load(spark, scratch):
+    def fetch(page):
+        with open(f"{scratch}/requests-{page}", "a", encoding="utf-8") as seen:
+            seen.write("x")
+        return 200, json.dumps({"results": [movie(page, f"movie {page}", 1.0)]})
+
+    added = daily_run(fetch_pages(spark, fetch, pages=3, pause_s=0.0), f"{scratch}/table", f"{scratch}/work")
+    assert sorted(r["movie_id"] for r in added.collect()) == [1, 2, 3]
+    assert [os.path.getsize(f"{scratch}/requests-{page}") for page in (1, 2, 3)] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("load", [loads.append_catalog, loads.load_catalog_skip_existing, loads.upsert_catalog])
+def test_a_batch_that_fails_its_checks_leaves_the_table_unchanged(spark, scratch, load):
+    raw_rows(spark, {"id": 7, "vote_count": -1}).write.parquet(f"{scratch}/raw_movies.parquet")
+    warehouse.append_rows(movie_rows(spark, {"movie_id": 1}), f"{scratch}/table")
+    with pytest.raises(QualityGateError):
+        load(spark, scratch, f"{scratch}/table")
+    assert [r["movie_id"] for r in warehouse.read_warehouse(spark, f"{scratch}/table").collect()] == [1]

@@ -109,3 +109,25 @@ def test_messages_may_end_in_blanks_but_not_use_single_quotes(spark):
     frame = spark.createDataFrame(rows, "msg_partition int, msg_offset long, msg_ts timestamp, value binary")
     got = {r["msg_offset"]: (r["id"], r["corrupt"] is None) for r in decode_messages(frame).collect()}
     assert got == {0: (1, True), 1: (None, False)}
+
+
+def test_only_one_whole_json_object_is_valid(spark):
+    # Texts made up for the test, sound and broken.
+    texts = {
+        '{"id": 1}\n': True, '\t {"id": 1}': True, '{"id": "x", "vote_count": "many", "title": "A"}': True,
+        '{"id": 1}{"id": 2}': False, '{"id": 1} x }': False, '{"id": 1},{"id": 2}': False, "{'id': 1}": False,
+        '{"id": 1}],[{"id": 2}': False, '{"id": 1}, "b": {}': False, "[1]": False, "": False, '{"id": 1': False,
+    }
+    rows = [(0, i, None, text.encode()) for i, text in enumerate(texts)]
+    topic = spark.createDataFrame(rows, "msg_partition int, msg_offset long, msg_ts timestamp, value binary")
+    got = sorted(messages.decode_messages(topic).collect(), key=lambda r: r["msg_offset"])
+    assert [r["corrupt"] is None for r in got] == list(texts.values())
+    assert (got[2]["id"], got[2]["vote_count"], got[2]["title"]) == (None, None, "A")
+
+
+def test_pages_may_end_in_blanks_and_results_must_be_an_array(spark):
+    bodies = ['{"results": [{"id": 1}]}\r\n', '{"results": "[1,2]"}', '{"results": [{"id": 1}]}{}', '\t{"results": [{"id": 2}]}']
+    fed = spark.createDataFrame([(i, 1, i, 200, b) for i, b in enumerate(bodies)],
+                                "fetch_id long, run_id long, page int, status int, body string")
+    assert sorted((r["page"], r["id"]) for r in feed.explode_pages(fed).collect()) == [(0, 1), (3, 2)]
+    assert {r["page"]: r["reason"] for r in feed.failed_pages(fed).collect()} == {1: "no_results", 2: "unparsable"}
