@@ -22,4 +22,5 @@ def first_param(query_string: Column, name: str) -> Column:
 
 def form_decode(raw: Column) -> Column:
     """``+`` as space and ``%XX`` as UTF-8 bytes; null when an escape is malformed."""
-    return F.try_url_decode(raw)
+    malformed = raw.rlike("%(?![0-9A-Fa-f]{2})")
+    return F.when(~malformed, F.try_url_decode(raw))

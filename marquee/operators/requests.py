@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +34,8 @@ def movie_lookups(log: DataFrame) -> DataFrame:
     )
 
 
-def title_searches(log: DataFrame) -> DataFrame:
-    """Valid logged title searches: ``(request_id, term, limit)``.
+def title_searches(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Valid logged title searches: ``(request_id, term, limit)`` and the columns in ``keep``.
 
     ``term`` is the first ``title`` parameter, form-decoded; ``limit`` the
     first ``limit`` parameter (default 10). Requests with a missing or empty
@@ -42,15 +44,16 @@ def title_searches(log: DataFrame) -> DataFrame:
     hits = log.where(
         (F.col("method") == "GET") & (F.col("endpoint") == SEARCH_PATH) & F.col("query_string").isNotNull()
     )
-    hits = distinct_requests(hits.select("request_id", "query_string"))
+    hits = distinct_requests(hits.select("request_id", "query_string", *keep))
     raw_limit = form_decode(first_param(F.col("query_string"), "limit"))
     limit = F.when(raw_limit.isNull() & first_param(F.col("query_string"), "limit").isNull(), F.lit(DEFAULT_SEARCH_LIMIT)).otherwise(
-        F.when(raw_limit.rlike("^[0-9]{1,9}$"), raw_limit.cast("int"))
+        F.when(raw_limit.rlike(r"^[0-9]{1,9}\z"), raw_limit.cast("int"))
     )
     parsed = hits.select(
         "request_id",
         form_decode(first_param(F.col("query_string"), "title")).alias("term"),
         limit.alias("limit"),
+        *keep,
     )
     return parsed.where(
         F.col("term").isNotNull() & (F.col("term") != "") & F.col("limit").between(1, MAX_TOP_K)

@@ -38,25 +38,9 @@ def top_rated_movies(spark: SparkSession, tables_dir: str, limit: int = 10) -> D
     return cat.top_rated(catalog_movies(spark, tables_dir), limit=limit)
 
 
-def most_requested_movie_id(requests: DataFrame) -> int | None:
-    """The id most often looked up in the request log (smallest on ties)."""
-    best = (
-        movie_lookups(requests).where(F.col("movie_id").isNotNull())
-        .groupBy("movie_id").count()
-        .agg(F.max(F.struct("count", (-F.col("movie_id")).alias("neg"))).alias("b"))
-        .first()
-    )
-    return None if best is None or best["b"] is None else -best["b"]["neg"]
-
-
-def movie_by_id(spark: SparkSession, tables_dir: str, movie_id: int | None = None) -> DataFrame:
-    """Look up one movie; by default the one most requested in the API log."""
-    movies = catalog_movies(spark, tables_dir)
-    if movie_id is None:
-        movie_id = most_requested_movie_id(api_requests(spark, tables_dir))
-    if movie_id is None:
-        return cat.movie_response(movies.limit(0))
-    return cat.movie_by_id(movies, movie_id)
+def movie_by_id(spark: SparkSession, tables_dir: str, movie_id: int = 53548) -> DataFrame:
+    """Look up one movie; an unknown id gives no rows."""
+    return cat.movie_by_id(catalog_movies(spark, tables_dir), movie_id)
 
 
 def replay_movie_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,18 +66,8 @@ def replay_movie_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def most_searched_term(requests: DataFrame) -> str | None:
-    best = (
-        title_searches(requests).groupBy("term").count()
-        .orderBy(F.col("count").desc(), F.col("term")).select("term").first()
-    )
-    return None if best is None else best["term"]
-
-
-def search_titles(spark: SparkSession, tables_dir: str, term: str | None = None, limit: int = 10) -> DataFrame:
-    """Title search; by default for the term searched most often in the API log."""
-    if term is None:
-        term = most_searched_term(api_requests(spark, tables_dir)) or "the"
+def search_titles(spark: SparkSession, tables_dir: str, term: str = "the", limit: int = 10) -> DataFrame:
+    """The most popular movies whose title contains ``term``."""
     return cat.search_titles(catalog_movies(spark, tables_dir), term, limit)
 
 
@@ -119,33 +93,33 @@ def _rarest_trigram(terms: DataFrame, title_grams: DataFrame) -> DataFrame:
     return rated.groupBy("term").agg(F.min_by("gram", F.struct("titles", "gram")).alias("gram"))
 
 
-def term_matches(terms: DataFrame, movies: DataFrame, per_term: int = cat.MAX_TOP_K) -> DataFrame:
-    """For each distinct ``term``, its ``per_term`` best titles in search order.
+def matching_titles(terms: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each distinct ``term`` with every distinct ``title`` it matches.
 
     Terms with a literal run of three characters join titles on their rarest
     trigram (an exact prefilter) and are then checked with the pattern, so
     work follows the candidates, not terms x titles. Shorter terms (such as
     ``%`` or ``a_b``), which may match most titles anyway, are paired with
-    titles block by block with bounded work per task. Only matching rows
-    leave either join, and a partial per-term limit runs before the shuffle
-    that ranks them.
+    titles block by block with bounded work per task.
     """
-    rows = movies.select(*WAREHOUSE_COLUMNS)
-    title_grams = rows.where(F.col("title").isNotNull()).select(
-        "*", F.explode(F.array_distinct(_trigrams(F.upper(F.col("title"))))).alias("gram"))
+    titles = movies.where(F.col("title").isNotNull()).select("title").distinct()
+    title_grams = titles.select("title", F.explode(F.array_distinct(_trigrams(F.upper("title")))).alias("gram"))
     keyed = _rarest_trigram(terms, title_grams)
-    indexed = (
-        keyed.join(title_grams, "gram")
-        .where(cat.title_matches(F.col("title"), F.col("term")))
-        .select("term", *WAREHOUSE_COLUMNS)
-    )
+    matches = cat.title_matches(F.col("title"), F.col("term"))
+    indexed = keyed.join(title_grams, "gram").where(matches).select("term", "title")
     short = terms.join(keyed.select("term"), "term", "left_anti").checkpoint(eager=True)
-    t, m = paired_blocks(short, ["term"], TERMS_PER_BLOCK, rows, ["movie_id", "title"], TITLES_PER_BLOCK)
-    t, m = t.alias("t"), m.alias("m")
-    scanned = t.join(m, on=[F.col("t._lb") == F.col("m._lb"), F.col("t._rb") == F.col("m._rb"),
-                            cat.title_matches(F.col("m.title"), F.col("t.term"))])
-    scanned = scanned.select(F.col("t.term").alias("term"), *[F.col(f"m.{c}").alias(c) for c in WAREHOUSE_COLUMNS])
-    ranked = indexed.unionByName(scanned).withColumn(
+    t, m = paired_blocks(short, ["term"], TERMS_PER_BLOCK, titles, ["title"], TITLES_PER_BLOCK)
+    return indexed.unionByName(t.join(m, ["_lb", "_rb"]).where(matches).select("term", "title"))
+
+
+def term_matches(terms: DataFrame, movies: DataFrame, per_term: int = cat.MAX_TOP_K) -> DataFrame:
+    """For each distinct ``term``, its ``per_term`` best movies in search order.
+
+    Only titles take part in the search; the other columns are joined onto the
+    matches. A partial per-term limit runs before the shuffle that ranks them.
+    """
+    found = matching_titles(terms, movies).join(movies.select(*WAREHOUSE_COLUMNS), "title")
+    ranked = found.select("term", *WAREHOUSE_COLUMNS).withColumn(
         "rank", F.row_number().over(Window.partitionBy("term").orderBy(*cat.response_order("popularity")))
     )
     return ranked.where(F.col("rank") <= per_term)
@@ -186,11 +160,10 @@ def search_zero_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     title block by block as in the search replay; only the distinct terms are
     compared, and the per-term request counts are partial-aggregated.
     """
-    log = api_requests(spark, tables_dir)
-    searches = title_searches(log).join(log.select("request_id", "ts").dropDuplicates(["request_id"]), "request_id")
+    searches = title_searches(api_requests(spark, tables_dir), keep=("ts",))
     checkpoint_root(spark)
     terms = searches.select("term").distinct().checkpoint(eager=True)
-    matched = term_matches(terms, catalog_movies(spark, tables_dir), per_term=1).select("term")
+    matched = matching_titles(terms, catalog_movies(spark, tables_dir)).select("term").distinct()
     unmatched = searches.join(matched, "term", "left_anti")
     return unmatched.groupBy("term").agg(
         F.count(F.lit(1)).alias("requests"),
