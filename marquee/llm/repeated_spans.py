@@ -65,19 +65,32 @@ def marks(doc: int, first: np.ndarray) -> np.ndarray:
             >> np.uint64(64 - MARK_BITS)).astype(np.int64)
 
 
+def packed(parts: Iterator[dict[str, np.ndarray]], rows: int = 200_000) -> Iterator[pd.DataFrame]:
+    """The rows found in many documents, in frames of at least ``rows`` rows: a frame for each document would cost more than its search."""
+    held, count = [], 0
+    for part in parts:
+        held.append(part)
+        count += len(part["first"])
+        if count >= rows:
+            yield pd.DataFrame({name: np.concatenate([p[name] for p in held]) for name in part})
+            held, count = [], 0
+    if held:
+        yield pd.DataFrame({name: np.concatenate([p[name] for p in held]) for name in held[0]})
+
+
 def filed_anchors(docs: DataFrame) -> DataFrame:
     """``name``, ``around``, ``doc_id``, ``first``, ``last`` and ``slot`` of all anchors."""
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 data = _bytes(text)
                 if len(data) >= SPAN:
                     name, around, first, last, _ = anchors(data)
-                    yield pd.DataFrame({"name": name.view(np.int64), "around": around.view(np.int64), "doc_id": doc,
-                                        "first": first, "last": last, "slot": marks(doc, first)})
+                    yield {"name": name.view(np.int64), "around": around.view(np.int64), "doc_id": np.full(len(first), doc),
+                           "first": first, "last": last, "slot": marks(doc, first)}
 
     return docs.select("doc_id", "text").mapInPandas(
-        read, "name long, around long, doc_id long, first int, last int, slot int")
+        lambda batches: packed(read(batches)), "name long, around long, doc_id long, first int, last int, slot int")
 
 
 def repeated_edges(docs: DataFrame, slots: DataFrame) -> DataFrame:
@@ -93,7 +106,7 @@ def repeated_edges(docs: DataFrame, slots: DataFrame) -> DataFrame:
         bits[start : start + 4096] = np.frombuffer(row["bits"], np.uint8)
     sent = docs.sparkSession.sparkContext.broadcast(bits)
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 data = _bytes(text)
@@ -104,10 +117,11 @@ def repeated_edges(docs: DataFrame, slots: DataFrame) -> DataFrame:
                 asked = (sent.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
                 if asked.any():
                     start = np.concatenate([np.arange(a, b + 1) for a, b in zip(first[asked], last[asked])])
-                    yield pd.DataFrame({"string": stretch_hashes(sums, start, start + SPAN).view(np.int64),
-                                        "doc_id": doc, "first": start})
+                    yield {"string": stretch_hashes(sums, start, start + SPAN).view(np.int64),
+                           "doc_id": np.full(len(start), doc), "first": start}
 
-    strings = docs.select("doc_id", "text").mapInPandas(read, "string long, doc_id long, first int")
+    strings = docs.select("doc_id", "text").mapInPandas(
+        lambda batches: packed(read(batches)), "string long, doc_id long, first int")
     again = F.count("*").over(Window.partitionBy("string"))
     return strings.withColumn("again", again).where("again > 1").select("doc_id", "first", F.col("first").alias("last"))
 
