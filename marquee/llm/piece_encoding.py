@@ -16,16 +16,20 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.sources.tables import read_table
 
 SPACE = "▁"
+# Characters that fit into one number, at 21 bits each.
+HEAD = 3
 # Blanks, then what follows them: no piece has a blank after another character.
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -38,6 +42,71 @@ class PieceModel:
     ranks: dict[str, int]
     byte_ids: list[int]
 
+    def __post_init__(self):
+        self.merges = Merges(self.ranks)
+
+    @cached_property
+    def encoder(self) -> PieceEncoder:
+        """One encoder for all tasks of a worker, so that words are learnt once."""
+        return PieceEncoder(self)
+
+
+class Merges:
+    """Which pieces can stand side by side, told from the order in which pieces are merged."""
+
+    def __init__(self, ranks: dict[str, int]):
+        self.count = len(ranks)
+        self.left, self.right = np.full(self.count, -1), np.full(self.count, -1)
+        self.whole = np.ones(self.count, bool)
+        joined = {}
+        for piece, rank in ranks.items():
+            for cut in range(1, len(piece)):
+                a, b = ranks.get(piece[:cut]), ranks.get(piece[cut:])
+                if a is not None and b is not None:
+                    joined[a * self.count + b] = rank
+            if len(piece) > 1:
+                halves = last_halves(piece, ranks)
+                self.whole[rank] = len(halves) == 2
+                if len(halves) == 2:
+                    self.left[rank], self.right[rank] = (ranks.get(h, -1) for h in halves)
+        self.keys = np.array([*sorted(joined), 1 << 62])
+        self.joined = np.array([joined.get(key, self.count) for key in self.keys.tolist()])
+
+    def stay(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Whether the model leaves each pair of pieces as it is (``before`` is -1 where none comes before).
+
+        The two pieces' merges are undone from the latest to the first. If the
+        parts that then touch would have merged sooner, the pair never arises;
+        of equal merges the leftmost comes first.
+        """
+        stays = self.whole[after]
+        live = np.flatnonzero(stays & (before >= 0))
+        a, b, limit = before[live], after[live], np.full(len(live), self.count)
+        while len(live):
+            keys = a * self.count + b
+            at = np.searchsorted(self.keys, keys)
+            clash = (self.keys[at] == keys) & (self.joined[at] < limit)
+            stays[live[clash]] = False
+            made_a, made_b = np.where(self.left[a] >= 0, a, -1), np.where(self.left[b] >= 0, b, -1)
+            undo_a = made_a > made_b
+            limit = np.where(undo_a, made_a, made_b + 1)
+            a, b = np.where(undo_a, self.right[a], a), np.where(undo_a | (made_b < 0), b, self.left[b])
+            more = ~clash & (np.maximum(made_a, made_b) >= 0)
+            live, a, b, limit = live[more], a[more], b[more], limit[more]
+        return stays
+
+
+def last_halves(piece: str, ranks: dict[str, int]) -> list[str]:
+    """Merge a piece's letters, best pair first, until two parts are left (or no pair merges)."""
+    parts = list(piece)
+    while len(parts) > 2:
+        found = [ranks.get(a + b, len(ranks)) for a, b in zip(parts, parts[1:])]
+        at = found.index(min(found))
+        if found[at] == len(ranks):
+            break
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts
+
 
 def read_model(path: str) -> PieceModel:
     """Read a SentencePiece file (byte-pair model, byte fallback, texts taken as they are)."""
@@ -77,10 +146,18 @@ def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     return np.argsort(names, kind="stable")
 
 
+def packed_heads(letters: np.ndarray) -> np.ndarray:
+    """Rows of ``HEAD`` characters, each as one number in the same order."""
+    heads = np.zeros(len(letters), np.int64)
+    for column in letters.T:
+        heads = (heads << 21) | column
+    return heads
+
+
 class PieceEncoder:
     """Encodes texts; a worker keeps one, with the words and piece pairs it has met."""
 
-    def __init__(self, model: PieceModel, cache_words: int = 100_000, pair_bits: int = 21):
+    def __init__(self, model: PieceModel, cache_words: int = 400_000, pair_bits: int = 21):
         self.model, self.cache_words, self.pair_bits = model, cache_words, pair_bits
         self.words: dict[str, int] = {}
         self.store = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)]
@@ -93,18 +170,8 @@ class PieceEncoder:
         self.letters = np.zeros((len(self.names), self.depth), np.int32)
         for row, name in zip(self.letters, self.names):
             row[: len(name)] = [ord(c) + 1 for c in name]
-
-    def merged(self, text: str) -> list[str]:
-        """The model's own procedure for a short text: merge the best pair until none is left."""
-        parts, ranks = list(text), self.model.ranks
-        while len(parts) > 1:
-            found = [ranks.get(a + b, 1 << 30) for a, b in zip(parts, parts[1:])]
-            best = min(found)
-            if best == 1 << 30:
-                break
-            at = found.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+        self.heads = packed_heads(self.letters[:, :HEAD])
+        self.heads_end = self.heads + (1 << 21 * np.maximum(HEAD - self.lengths, 0))
 
     def go_together(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Whether each pair of neighbours stays as it is; ``before`` is -1 at a word's start or an unknown letter."""
@@ -113,32 +180,29 @@ class PieceEncoder:
         fits, new = self.fits[slots], self.pairs[slots] != keys
         if new.any():
             asked, place = np.unique(keys[new], return_inverse=True)
-            answers = np.array([self.stays(*divmod(key, len(self.names))) for key in asked.tolist()])
-            fits[new] = answers[place]
+            fits[new] = self.model.merges.stay(asked // len(self.names) - 1, asked % len(self.names))[place]
             self.pairs[slots[new]], self.fits[slots[new]] = keys[new], fits[new]
         return fits
 
-    def stays(self, before: int, after: int) -> bool:
-        """Whether the model encodes two pieces (``before`` counted from 1, 0 for none) as themselves."""
-        pair = [self.names[after]] if before == 0 else [self.names[before - 1], self.names[after]]
-        return self.merged("".join(pair)) == pair
-
     def matches(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every occurrence of every piece: start positions and piece numbers."""
         order = sorted_suffixes(text, self.depth)
         padded = np.concatenate((text, np.zeros(self.depth, np.int32)))
-        inside = np.arange(self.depth) < self.lengths[:, None]
-        bounds = []
-        for upper in (False, True):
-            low, high = np.zeros(len(self.names), np.int64), np.full(len(self.names), len(order))
-            while (open_ := low < high).any():
-                middle = (low + high) // 2
-                seen = padded[order[np.minimum(middle, len(order) - 1)][:, None] + np.arange(self.depth)]
-                apart = np.where(inside, seen - self.letters, 0)
+        heads = packed_heads(sliding_window_view(padded, HEAD)[: len(text)])[order]
+        bounds = [np.searchsorted(heads, self.heads), np.searchsorted(heads, self.heads_end)]
+        long = np.flatnonzero((self.lengths > HEAD) & (bounds[0] < bounds[1]))
+        letters, inside = self.letters[long], np.arange(self.depth) < self.lengths[long, None]
+        ranges = [bound[long] for bound in bounds]
+        for side, bound in enumerate(bounds):
+            low, high = (r.copy() for r in ranges)
+            while len(open_ := np.flatnonzero(low < high)):
+                middle = (low[open_] + high[open_]) // 2
+                seen = padded[order[middle][:, None] + np.arange(self.depth)]
+                apart = np.where(inside[open_], seen - letters[open_], 0)
                 first = apart[np.arange(len(apart)), (apart != 0).argmax(1)]
-                below = (first < 0) | (upper & (first == 0))
-                low, high = np.where(open_ & below, middle + 1, low), np.where(open_ & ~below, middle, high)
-            bounds.append(low)
+                below = (first < 0) | ((first == 0) & (side == 1))
+                low[open_], high[open_] = np.where(below, middle + 1, low[open_]), np.where(below, high[open_], middle)
+            bound[long] = low
         counts = bounds[1] - bounds[0]
         offsets = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         return order[np.repeat(bounds[0], counts) + offsets], np.repeat(np.arange(len(counts), dtype=np.int32), counts)
@@ -245,7 +309,7 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
 
     @F.pandas_udf("pieces array<int>, exact boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder, decoder = PieceEncoder(sent.value), PieceDecoder(sent.value)
+        encoder, decoder = sent.value.encoder, PieceDecoder(sent.value)
         for batch in batches:
             for texts in in_chunks(batch):
                 pieces = encoder.encode(texts)
