@@ -45,11 +45,12 @@ def probably_among(df: DataFrame, key: str, keys: DataFrame, bits: int = 1 << 25
     The keys go to the tasks as a bitmap of fixed size (4 MB by default), so
     wide rows are filtered where they are read and never shuffled.
     """
-    slot = F.pmod(F.xxhash64(key), F.lit(bits)).alias("slot")
-    pages = keys.select(slot).groupBy(F.bitmap_bucket_number("slot").alias("page")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("marks"))
-    byte = F.conv(F.hex(F.substring("marks", (F.bitmap_bit_position("slot") / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    slot = F.pmod(F.xxhash64(key), F.lit(bits)).alias("bitmap_slot")
+    pages = keys.select(slot).groupBy(F.bitmap_bucket_number("bitmap_slot").alias("bitmap_page")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bitmap_slot")).alias("bitmap_marks"))
+    byte = F.conv(F.hex(F.substring("bitmap_marks", (F.bitmap_bit_position("bitmap_slot") / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    here = F.bitmap_bucket_number("bitmap_slot") == F.col("bitmap_page")
     return (
-        df.select(*df.columns, slot).join(F.broadcast(pages), F.bitmap_bucket_number("slot") == F.col("page"))
-        .where(F.getbit(byte.cast("int"), (F.bitmap_bit_position("slot") % 8).cast("int")) == 1).select(*df.columns)
+        df.select(*df.columns, slot).join(F.broadcast(pages), here)
+        .where(F.getbit(byte.cast("int"), (F.bitmap_bit_position("bitmap_slot") % 8).cast("int")) == 1).select(*df.columns)
     )

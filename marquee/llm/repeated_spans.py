@@ -2,10 +2,12 @@
 
 Every 200-byte string is filed under its anchor: the 64-byte stretch inside it
 with the smallest hash. Equal strings have equal anchors at the same offset, and
-neighbouring strings mostly share one, so about one row for 70 bytes is shuffled
-instead of one for every byte. Where the whole surroundings of an anchor repeat,
-all strings filed there repeat. Only near the edges of repeated passages are the
-200-byte strings themselves compared.
+neighbouring strings mostly share one, so they are judged in runs: one row for
+about 70 bytes is shuffled instead of one for every byte. A run has a core, the
+bytes that all its strings hold, and surroundings, the bytes that any of them
+holds. Where the core occurs once, no string of the run repeats; where the
+surroundings repeat, all of them do. Only runs between the two, near the edges of
+repeated passages, are cut into ever shorter runs, and at last into single strings.
 """
 
 from __future__ import annotations
@@ -15,15 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.llm.common import saved
+from marquee.llm.common import probably_among, saved
 from marquee.llm.hashing import mixed, running_sums, stretch_hashes
 from marquee.sources.tables import read_table
 
 SPAN, GRAM = 200, 64
+# The most strings in a run, from the first pass over the texts to the last.
+RUN_STRINGS = (SPAN - GRAM + 1, 16, 4, 1)
 MARK_BITS = 25
 
 
@@ -38,31 +42,35 @@ def window_minima(keys: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[width - 1 : width - 1 + count])
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each anchor: its hash, the hash of its surroundings, and the first and last string filed there.
-
-    Also returns the running sums of the text. Surroundings reach from the
-    first string's start to the last one's end.
-    """
-    sums = running_sums(data)
-    places = np.arange(len(data) - GRAM + 1)
+def anchor_places(sums: np.ndarray) -> np.ndarray:
+    """Where the anchor of every string starts, from the text's running sums."""
+    places = np.arange(len(sums) - GRAM)
     names = stretch_hashes(sums, places, places + GRAM)
     keys = (names & ~np.uint64((1 << 28) - 1)) | places.astype(np.uint64)
-    at = (window_minima(keys, SPAN - GRAM + 1) & np.uint64((1 << 28) - 1)).astype(np.int64)
-    first = np.concatenate(([0], np.flatnonzero(np.diff(at)) + 1))
-    last = np.concatenate((first[1:], [len(at)])) - 1
-    around = mixed(stretch_hashes(sums, first, last + SPAN) + (at[first] - first).astype(np.uint64))
-    return names[at[first]], around, first, last, sums
+    return (window_minima(keys, SPAN - GRAM + 1) & np.uint64((1 << 28) - 1)).astype(np.int64)
+
+
+def run_starts(anchor: np.ndarray, strings: int) -> np.ndarray:
+    """The first string of every run: runs end where the anchor changes, and at
+    multiples of ``strings`` counted back from the anchor, so that equal strings
+    have the same place in their runs."""
+    part = (anchor - np.arange(len(anchor))) // strings
+    return np.concatenate(([0], np.flatnonzero((np.diff(anchor) != 0) | (np.diff(part) != 0)) + 1))
 
 
 def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
 
-def marks(doc: int, first: np.ndarray) -> np.ndarray:
-    """The slot of each (document, position) in the fixed-size bitmap of strings to compare."""
-    return (mixed(first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(doc % (1 << 64)))
-            >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+def marks(doc: np.ndarray | int, first: np.ndarray) -> np.ndarray:
+    """The slot of each (document, position) in the fixed-size bitmap of runs to cut."""
+    doc = np.asarray(doc, np.int64).astype(np.uint64)
+    return (mixed(first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + doc) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+
+
+@F.pandas_udf(T.LongType())
+def _slot(doc: pd.Series, first: pd.Series) -> pd.Series:
+    return pd.Series(marks(doc.to_numpy(), first.to_numpy()))
 
 
 def packed(parts: Iterator[dict[str, np.ndarray]], rows: int = 200_000) -> Iterator[pd.DataFrame]:
@@ -78,52 +86,72 @@ def packed(parts: Iterator[dict[str, np.ndarray]], rows: int = 200_000) -> Itera
         yield pd.DataFrame({name: np.concatenate([p[name] for p in held]) for name in held[0]})
 
 
-def filed_anchors(docs: DataFrame) -> DataFrame:
-    """``name``, ``around``, ``doc_id``, ``first``, ``last`` and ``slot`` of all anchors."""
+def string_runs(docs: DataFrame, strings: int, within: int = 0, starts: DataFrame | None = None) -> DataFrame:
+    """Runs of up to ``strings`` strings: ``name`` (hash of the core), ``around`` (hash of the
+    surroundings), ``doc_id``, ``first`` and ``last``.
+
+    With ``starts``, only what lies in the runs of up to ``within`` strings that begin there. They
+    become a bitmap of fixed size; runs that share a slot by chance are judged again too.
+    """
+    sent = None if starts is None else docs.sparkSession.sparkContext.broadcast(slot_bitmap(starts))
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 data = _bytes(text)
-                if len(data) >= SPAN:
-                    name, around, first, last, _ = anchors(data)
+                if len(data) < SPAN:
+                    continue
+                sums = running_sums(data)
+                anchor = anchor_places(sums)
+                first = run_starts(anchor, strings)
+                last = np.concatenate((first[1:], [len(anchor)])) - 1
+                if sent is not None:
+                    outer = run_starts(anchor, within)
+                    slot = marks(doc, outer)
+                    asked = (sent.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+                    inside = np.repeat(asked, np.diff(outer, append=len(anchor)))[first]
+                    first, last = first[inside], last[inside]
+                if len(first):
+                    offset = anchor[first] - first
+                    core = first + offset % strings
+                    name = stretch_hashes(sums, core, core - strings + 1 + SPAN) + (offset // strings).astype(np.uint64)
+                    around = mixed(stretch_hashes(sums, first, last + SPAN) + offset.astype(np.uint64))
                     yield {"name": name.view(np.int64), "around": around.view(np.int64), "doc_id": np.full(len(first), doc),
-                           "first": first, "last": last, "slot": marks(doc, first)}
+                           "first": first, "last": last}
 
     return docs.select("doc_id", "text").mapInPandas(
-        lambda batches: packed(read(batches)), "name long, around long, doc_id long, first int, last int, slot int")
+        lambda batches: packed(read(batches)), "name long, around long, doc_id long, first int, last int")
 
 
-def repeated_edges(docs: DataFrame, slots: DataFrame) -> DataFrame:
-    """Repeated strings among those filed at the marked anchors, as ``doc_id``, ``first``, ``last``.
-
-    ``slots`` becomes a bitmap of fixed size; anchors that share a slot by chance are compared too.
-    """
-    pages = slots.select((F.col("slot").cast("long") + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("page")).agg(
+def slot_bitmap(starts: DataFrame) -> np.ndarray:
+    """The slots of ``doc_id`` and ``first`` as one bitmap of ``2 ** MARK_BITS`` bits."""
+    pages = starts.select((_slot("doc_id", "first") + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("page")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
     bits = np.zeros((1 << MARK_BITS) // 8, np.uint8)
     for row in pages:
         start = (row["page"] - 1) * 4096
         bits[start : start + 4096] = np.frombuffer(row["bits"], np.uint8)
-    sent = docs.sparkSession.sparkContext.broadcast(bits)
+    return bits
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
-        for batch in batches:
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                data = _bytes(text)
-                if len(data) < SPAN:
-                    continue
-                _, _, first, last, sums = anchors(data)
-                slot = marks(doc, first)
-                asked = (sent.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
-                if asked.any():
-                    start = np.concatenate([np.arange(a, b + 1) for a, b in zip(first[asked], last[asked])])
-                    yield {"string": stretch_hashes(sums, start, start + SPAN).view(np.int64),
-                           "doc_id": np.full(len(start), doc), "first": start}
 
-    strings = docs.select("doc_id", "text").mapInPandas(
-        lambda batches: packed(read(batches)), "string long, doc_id long, first int")
-    again = F.count("*").over(Window.partitionBy("string"))
-    return strings.withColumn("again", again).where("again > 1").select("doc_id", "first", F.col("first").alias("last"))
+def judged(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The runs that repeat as a whole, and the first strings of those to cut further.
+
+    Of runs with equal surroundings, one stands for all when they are cut. Rows
+    are counted with partial sums, and semi-joins, whose crowded partitions
+    Spark splits, bring the counts back: a passage that a third of all
+    documents share never meets in one task.
+    """
+    runs = saved(runs, "string-runs")
+    cores = saved(runs.groupBy("name").count().where("count > 1").select("name"), "repeated-cores")
+    filed = probably_among(runs, "name", cores)
+    one = F.struct("doc_id", "first")
+    kinds = saved(filed.groupBy("around").agg(F.count("*").alias("size"), F.min("name").alias("name"), F.min(one).alias("one")),
+                  "run-kinds")
+    repeated = kinds.where("size > 1").select("around")
+    whole = probably_among(filed, "around", repeated).join(repeated, "around", "left_semi")
+    varied = kinds.groupBy("name").count().where("count > 1").select("name")
+    return whole.select("doc_id", "first", "last"), kinds.join(varied, "name", "left_semi").select("one.*")
 
 
 @F.pandas_udf(T.StructType().add("n_bytes", T.LongType()).add("n_removed", T.LongType()).add("n_spans", T.LongType())
@@ -154,16 +182,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     empty. Ids are taken to be unique; rows without an id are left whole.
     """
     known = docs.where("doc_id is not null")
-    named, alike = Window.partitionBy("name"), Window.partitionBy("name", "around")
-    filed = (
-        filed_anchors(known).withColumn("of_name", F.count("*").over(named)).where("of_name > 1")
-        .withColumn("of_around", F.count("*").over(alike))
-        .withColumn("turn", F.row_number().over(alike.orderBy("doc_id", "first")))
-    )
-    filed = saved(filed, "repeated-anchors")
-    whole = filed.where("of_around > 1").select("doc_id", "first", "last")
-    edges = repeated_edges(known, filed.where("of_name > of_around and turn = 1").select("slot"))
-    spans = whole.union(edges).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    whole, unsure = judged(string_runs(known, RUN_STRINGS[0]))
+    for within, strings in zip(RUN_STRINGS, RUN_STRINGS[1:]):
+        more, unsure = judged(string_runs(known, strings, within, unsure))
+        whole = whole.union(more)
+    spans = whole.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     cut = docs.select("doc_id", "text").join(spans, "doc_id", "left").select(
         "doc_id", _cut("text", F.col("spans.first"), F.col("spans.last")).alias("c"))
     return cut.select("doc_id", "c.*")
