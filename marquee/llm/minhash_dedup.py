@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,7 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 24, 6
 # Buckets up to this many classes have all their pairs compared.
 SMALL_BUCKET = 8
+ROUNDING = 1e-6  # covers rounding in bounds on whole numbers
 
 
 def shingles(text: str) -> np.ndarray:
@@ -106,12 +107,21 @@ def _shingle_set(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series([np.unique(shingles(t or "").astype(np.uint32)).view(np.int32) for t in batch])
 
 
+def run_sets(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """``runs``, the set of word runs, of the documents whose ``doc_id`` is asked for, and of few others."""
+    return saved(probably_among(docs.select("doc_id", "text"), "doc_id", asked)
+                 .select("doc_id", _shingle_set("text").alias("runs")).dropDuplicates(["doc_id"]), "near-sets")
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a``, ``b`` of document ids whose sets of word runs are similar enough."""
     pairs = saved(pairs.distinct(), "near-pairs")
     asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = saved(probably_among(docs.select("doc_id", "text"), "doc_id", asked)
-                 .select("doc_id", _shingle_set("text").alias("runs")).dropDuplicates(["doc_id"]), "near-sets")
+    return similar_sets(pairs, run_sets(docs, asked), similarity)
+
+
+def similar_sets(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose sets have a Jaccard similarity of ``similarity`` or more."""
     both = (
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("runs").alias("left")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("runs").alias("right")), "b")
@@ -120,6 +130,36 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataF
     return both.where(shared >= similarity * (F.size("left") + F.size("right") - shared)).select("a", "b")
 
 
+def links_between_parts(parts: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """All similar pairs ``a``, ``b`` of documents in different parts; ``parts`` has ``doc_id`` and ``part``.
+
+    Word runs are put in one order for all texts: first those that only one part
+    holds, then from rare to common. From the first run that two texts share, both
+    must have at least as many runs left as similar texts of their sizes share. So
+    only a text's first runs are matched, and no similar pair is missed. Texts of
+    one template differ in these first runs and hardly ever meet.
+    """
+    sets = run_sets(docs, parts.select("doc_id"))
+    rows = parts.join(sets, "doc_id").select("doc_id", "part", F.size("runs").alias("size"), F.explode("runs").alias("run"))
+    shared = rows.groupBy("run").agg(F.count("*").alias("held"), F.min("part").alias("main"), F.max("part").alias("other"))
+    common_first = Window.partitionBy("doc_id").orderBy(F.desc("held"), "run")
+    filed = rows.join(shared.where("main != other"), "run").select(
+        "doc_id", "size", "run", "part", (F.col("part") == F.col("main")).alias("in_main"), F.row_number().over(common_first).alias("left"))
+    long = saved(filed.where(F.col("left") >= similarity * F.col("size") - ROUNDING), "first-runs")
+    least = similarity / (1 + similarity)
+    short = long.where(F.col("left") >= 2 * least * F.col("size") - ROUNDING)
+    short = short.select("run", *(F.col(c).alias(f"short_{c}") for c in ("doc_id", "size", "part", "in_main", "left")))
+    fits = (
+        (F.col("short_part") != F.col("part")) & (F.col("short_size") <= F.col("size"))
+        & (F.least("left", "short_left") >= least * (F.col("size") + F.col("short_size")) - ROUNDING)
+    )
+    # Rows of a run's main part, often a large group, are never matched with each other.
+    met = long.where("not in_main").join(short, "run").where(fits).unionByName(
+        long.where("in_main").join(short.where("not short_in_main"), "run").where(fits))
+    pairs = met.select(F.least("doc_id", "short_doc_id").alias("a"), F.greatest("doc_id", "short_doc_id").alias("b"))
+    return similar_sets(pairs.distinct(), sets, similarity)
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``similarity`` or more over runs of five words.
 
@@ -132,8 +172,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     is compared with the one of smallest id. Classes that this leaves in
     different groups are compared again: all with all in buckets of up to
     eight, and with two more members, drawn anew in each band, in larger ones.
-    So large groups never yield all their pairs; a text joins such a group
-    when any of the members it meets in its bands is similar enough.
+    So large groups never yield all their pairs. Where a larger bucket still
+    holds several groups, all similar pairs between them are searched for.
     """
     signed = saved(docs.select("doc_id", _signed("text").alias("s")).select("doc_id", "s.*"), "signatures")
     known = signed.where("doc_id is not null and print is not null")
@@ -159,8 +199,14 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         every.where("id < b").select("id", "part", "b", "other").union(crowded).where("part != other")
         .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
     )
-    more = similar_pairs(missing, docs, similarity)
-    groups = connected_components(links.union(more))
+    links = saved(links.union(similar_pairs(missing, docs, similarity)), "near-links")
+    groups = connected_components(links)
+    crowds = members.where(F.col("size") > SMALL_BUCKET).join(groups, F.col("id") == F.col("node"), "left").select(
+        "band", "key", F.col("id").alias("doc_id"), F.coalesce("component_id", "id").alias("part"))
+    split = crowds.groupBy("band", "key").agg(F.min("part").alias("m"), F.max("part").alias("n")).where("m != n")
+    parts = saved(crowds.join(split, ["band", "key"], "left_semi").select("doc_id", "part").distinct(), "split-crowds")
+    if not parts.isEmpty():
+        groups = connected_components(links.union(links_between_parts(parts, docs, similarity)))
     named = known.join(classes.select("print", F.col("doc_id").alias("node")), "print").join(groups, "node", "left")
     named = named.groupBy("doc_id").agg(F.min(F.coalesce("component_id", "node")).alias("component_id"))
     rest = signed.where("doc_id is null or print is null").select("doc_id", F.col("doc_id").alias("component_id"))

@@ -113,6 +113,20 @@ def test_near_duplicates_match_brute_force(docs, empty):
     assert got == group and minhash_dedup.near_duplicates(empty).count() == 0
 
 
+def test_pairs_in_a_crowd_on_one_template_are_found(spark):
+    """Invented form letters with six fields: 0.75 to each other, and 0.82 where two share two of the fields."""
+    rng = random.Random(6)
+    form = ["".join(rng.choices("abcdefgh", k=9)) for _ in range(210)]
+    rows = []
+    for i in range(400):
+        letter = list(form)
+        for field in range(6):
+            letter[17 + 35 * field] = f"pair{i // 2}x{field}" if field < 2 else f"own{i}x{field}"
+        rows.append((i, " ".join(letter)))
+    found = minhash_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(400)}
+
+
 def test_dart_agreement_estimates_weighted_similarity():
     items = np.arange(1, 201, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     weights = np.linspace(0.5, 3, 200)
