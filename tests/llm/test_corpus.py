@@ -25,6 +25,7 @@ from marquee.llm import (
     toxicity,
     vector_dedup,
 )
+from marquee.llm.labelled import held_out
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, score double"
 WORDS = ["amber", "birch", "cedar", "delta", "ember", "fjord", "grove", "heath", "inlet", "jetty", "knoll", "lagoon"]
@@ -193,6 +194,18 @@ def test_classifiers_on_held_out_labels(spark, tables, docs):
     assert toxicity.with_severity(docs, toxicity.fit_severity(docs, none)).where("toxic").count() == 0
 
 
+def test_toxic_texts_are_found_with_few_labels(spark, data_root, tables):
+    few, more = ([spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels")]
+                 for folder in (f"{data_root}/sf0.001", tables))
+    for docs, labels in (few, more):
+        model = toxicity.fit_severity(docs, labels)
+        unseen = more[0].join(more[1].where(held_out()).select("doc_id", F.col("toxic").alias("wanted")), "doc_id")
+        graded = toxicity.with_severity(unseen, model).select("wanted", "toxic").collect()
+        found = [r["toxic"] for r in graded if r["wanted"] == 1]
+        assert sum(found) >= 0.5 * len(found) > 0
+        assert sum(r["toxic"] for r in graded if r["wanted"] == 0) < 0.05 * len(graded)
+
+
 def test_pipeline_stages_keep_their_columns(spark, tables, docs):
     kept = docs
     for _, stage in corpus_pipeline.STAGES[:-1]:
