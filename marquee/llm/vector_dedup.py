@@ -85,14 +85,12 @@ class VectorIndex:
         return np.nonzero(np.sqrt(total) <= self.reach + error + SLACK)
 
 
-def fit_index(vectors: DataFrame, cosine: float, sample_rows: int = 20_000, spaces: int = 8) -> VectorIndex | None:
-    """Fit centres and code words on at most ``sample_rows`` vectors; None for an empty table."""
+def fit_index(vectors: DataFrame, cosine: float, sample_rows: int = 20_000, spaces: int = 8) -> VectorIndex:
+    """Fit centres and code words on at most ``sample_rows`` vectors."""
     rows = vectors.count()
     share = min(1.0, 1.1 * sample_rows / max(1, rows))
     sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)).select("id", "unit")
     taken = sample.limit(sample_rows).toPandas().sort_values("id")
-    if taken.empty:
-        return None
     points = np.stack(taken["unit"].to_numpy())
     coarse = centres(points, min(len(points), max(1, int(rows**0.5)), max(1, sample_rows // 10)))
     residual = points - coarse[squared_distances(points, coarse).argmin(1)]
@@ -141,9 +139,10 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95, block_rows: int =
     (smallest id reachable by links) and ``kept`` (it is that vector).
 
     Vectors that are null, zero, or hold null or non-finite numbers link with
-    nothing; so do those whose length differs from the most common one. Equal
-    vectors are searched once and count as that many. Lists and seekers are
-    compared in blocks of at most ``block_rows`` each, whatever a list's size.
+    nothing. Vectors link only with others of their length; each length has an
+    index of its own. Equal vectors are searched once and count as that many.
+    Lists and seekers are compared in blocks of at most ``block_rows`` each,
+    whatever a list's size.
     """
     numbers = F.transform("embedding", lambda v: v.cast("double"))
     norm = F.sqrt(F.aggregate(numbers, F.lit(0.0), lambda a, v: a + v * v))
@@ -151,18 +150,24 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95, block_rows: int =
         "embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & (norm > 0)
     keyed = vectors.select("vec_id", "embedding", F.coalesce(sound, F.lit(False)).alias("sound"),
                            F.xxhash64("embedding").alias("k1"), F.xxhash64(F.lit(1), "embedding").alias("k2"))
-    usual = keyed.where("sound and vec_id is not null").groupBy(F.size("embedding").alias("n")).count()
-    usual = usual.orderBy(F.desc("count"), "n").first()
-    usable = F.col("sound") & F.col("vec_id").isNotNull() & (F.size("embedding") == (usual["n"] if usual else 0))
-    distinct = keyed.where(usable).groupBy("k1", "k2").agg(
+    usable = F.col("sound") & F.col("vec_id").isNotNull()
+    answers = keyed.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    lengths = keyed.where(usable).select(F.size("embedding").alias("n")).distinct().collect()
+    for n in sorted(row["n"] for row in lengths):
+        answers = answers.unionByName(links_of_one_length(keyed.where(usable & (F.size("embedding") == n)), cosine, block_rows))
+    return answers.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def links_of_one_length(keyed: DataFrame, cosine: float, block_rows: int) -> DataFrame:
+    """``vec_id``, ``n_links`` and ``component_id`` of sound vectors of equal length, with their hashes ``k1`` and ``k2``."""
+    numbers = F.transform("embedding", lambda v: v.cast("double"))
+    norm = F.sqrt(F.aggregate(numbers, F.lit(0.0), lambda a, v: a + v * v))
+    distinct = keyed.groupBy("k1", "k2").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
     distinct = saved(distinct.select("k1", "k2", "id", "copies", F.transform(numbers, lambda v: v / norm).alias("unit")),
                      "vectors")
     index = fit_index(distinct, cosine)
-    if index is None:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                              F.lit(True).alias("kept"))
-    sent = vectors.sparkSession.sparkContext.broadcast(index)
+    sent = keyed.sparkSession.sparkContext.broadcast(index)
 
     @F.pandas_udf("cell int, codes binary, error double, probes array<int>")
     def coded(unit: pd.Series) -> pd.DataFrame:
@@ -198,10 +203,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95, block_rows: int =
         .select("k1", "k2", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
                 F.coalesce("component_id", "id").alias("component_id"))
     )
-    alone = keyed.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"),
-                                        F.col("vec_id").alias("component_id"))
-    answers = keyed.where(usable).select("vec_id", "k1", "k2").join(named, ["k1", "k2"]).drop("k1", "k2")
-    return answers.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    return keyed.select("vec_id", "k1", "k2").join(named, ["k1", "k2"]).drop("k1", "k2")
 
 
 def link_all_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -151,6 +151,17 @@ def test_vector_links_match_brute_force(spark):
     assert all(found[i] <= links[i] for i in range(95))
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for size, count in ((16, 20), (8, 10)):
+        base = rng.normal(size=(count, size))
+        rows += [v.tolist() for v in np.concatenate([base, base * 2 + 1e-3])]
+    got = vector_dedup.similar_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>"))
+    found = {r["vec_id"]: r["component_id"] for r in got.where("n_links > 0").collect()}
+    assert found == {i: i % 20 if i < 40 else 40 + i % 10 for i in range(60)}
+
+
 def test_repeated_passages_match_brute_force(docs, empty):
     data = {r[0]: (r[1] or "").encode() for r in made_up_rows()}
     seen: dict[bytes, int] = {}
