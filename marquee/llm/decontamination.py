@@ -96,12 +96,14 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
         places.join(asked, "name").where(fits).groupBy("key").agg(
             F.collect_set(F.struct(start.alias("start"), "window_id", "wanted")).alias("asks")), "window-candidates")
     read = probably_among(keyed, "key", candidates).join(candidates, "key").select("key", "asks", words_of().alias("words"))
-    found = read.select("key", F.filter("asks", lambda a: F.slice("words", a["start"] + 1, F.size(a["wanted"])) == a["wanted"])
-                        .alias("found")).where(F.size("found") > 0)
+    # Handed over as an array, the words are cut out once for all windows of a text.
+    right = F.transform(F.array("words"), lambda words: F.filter(
+        "asks", lambda a: F.slice(words, a["start"] + 1, F.size(a["wanted"])) == a["wanted"]))
+    found = read.select("key", right[0].alias("found"))
     covered = F.flatten(F.transform("found", lambda a: F.sequence(a["start"], a["start"] + F.size(a["wanted"]) - 1)))
     hits = saved(found.select("key", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
                               F.array_sort(F.array_distinct("found.window_id")).alias("window_ids"))
-                 .dropDuplicates(["key"]), "benchmark-hits")
+                 .dropDuplicates(["key"]), "benchmark-hits").where("n_hit > 0")
     named = of_items.join(windows, "words").select("window_id", F.col("item_id").cast("string").alias("item_id")).distinct()
     listed = (
         hits.select("window_ids").distinct().select("window_ids", F.explode("window_ids").alias("window_id"))

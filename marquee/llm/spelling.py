@@ -27,7 +27,7 @@ from marquee.llm.hashing import running_sums, stretch_hashes
 LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 
 
-def word_counts(docs: DataFrame, least_letters: int = 7, held_characters: int = 1 << 25) -> DataFrame:
+def word_counts(docs: DataFrame, least_letters: int = 7, held_characters: int = 1 << 23) -> DataFrame:
     """``word`` and ``n``, its occurrences in all texts, for words of ``least_letters`` or more.
 
     Words are runs of Latin letters, with A-Z in lower case. Null texts have
