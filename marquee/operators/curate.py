@@ -23,6 +23,18 @@ CONFORMED_COLUMNS = [
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
+def rejection() -> Column:
+    """Why curation would stop at a raw record, or null when it would not: an id
+    or vote count beyond 32 bits, or a date text that is no date in a record
+    that passes the filters."""
+    valid = F.col("title").isNotNull() & (F.col("release_date") != "")
+    return (
+        F.when(~F.col("id").between(INT_MIN, INT_MAX), "id_out_of_range")
+        .when(~F.col("vote_count").between(INT_MIN, INT_MAX), "vote_count_out_of_range")
+        .when(valid & parsed_date(F.col("release_date")).isNull(), "invalid_release_date")
+    )
+
+
 def checked_int(value: Column, name: str) -> Column:
     """``value`` as a 32-bit integer; a value outside that range fails the job
     (whatever the session's ANSI setting). Null stays null."""
@@ -72,6 +84,11 @@ def filter_valid_movies(df: DataFrame) -> DataFrame:
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+def parsed_date(text: Column) -> Column:
+    """``yyyy-MM-dd`` text as a date, other text as null."""
+    return F.when(text.rlike(DATE_SHAPE), F.try_to_date(text, "yyyy-MM-dd"))
+
+
 def parse_release_date(df: DataFrame, strict: bool = True) -> DataFrame:
     """Turn ``yyyy-MM-dd`` text into a date.
 
@@ -79,7 +96,7 @@ def parse_release_date(df: DataFrame, strict: bool = True) -> DataFrame:
     lenient keeps the row with a null date.
     """
     text = F.col("release_date")
-    parsed = F.when(text.rlike(DATE_SHAPE), F.try_to_date(text, "yyyy-MM-dd"))
+    parsed = parsed_date(text)
     if strict:
         parsed = F.when(text.isNull() | parsed.isNotNull(), parsed).otherwise(
             F.raise_error(F.concat(F.lit("release_date is not a yyyy-MM-dd date: "), text))
@@ -87,8 +104,8 @@ def parse_release_date(df: DataFrame, strict: bool = True) -> DataFrame:
     return df.withColumn("release_date", parsed)
 
 
-def dedup_movies(df: DataFrame, order_by: Sequence[str] = ("ingest_seq",), key: str = "movie_id") -> DataFrame:
-    """One row per ``key`` (nulls form one group): the row greatest in ``order_by``.
+def dedup_movies(df: DataFrame, order_by: Sequence[str] = ("ingest_seq",), key: str | Sequence[str] = "movie_id") -> DataFrame:
+    """One row per ``key``, a column or several (nulls form one group): the row greatest in ``order_by``.
 
     Written as a ``max_by`` aggregation rather than a window: partial
     aggregation collapses every key inside each map task before the shuffle,
@@ -97,7 +114,7 @@ def dedup_movies(df: DataFrame, order_by: Sequence[str] = ("ingest_seq",), key:
     cols = df.columns
     order = F.struct(*[F.col(c) for c in order_by]) if len(order_by) > 1 else F.col(order_by[0])
     best = F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_best")
-    return df.groupBy(key).agg(best).select("_best.*")
+    return df.groupBy(*([key] if isinstance(key, str) else key)).agg(best).select("_best.*")
 
 
 def label_movies(df: DataFrame) -> DataFrame:

@@ -111,7 +111,7 @@ def _flag(check: Check, column: str) -> Column:
 
 
 def quality_report(df: DataFrame, stage: str = "raw", checks: Sequence[Check] = DEFAULT_CHECKS,
-                   with_passed: bool = False) -> DataFrame:
+                   with_passed: bool = False, groups: DataFrame | None = None) -> DataFrame:
     """Report rows ``(stage, check_name, column_name, violations, status)``, one per check.
 
     One scan of ``df``. With a uniqueness check, rows are first counted per
@@ -119,7 +119,11 @@ def quality_report(df: DataFrame, stage: str = "raw", checks: Sequence[Check] =
     key inside the map tasks, so the shuffle carries at most one row per key
     and task and a hot key is cheap. A single global aggregate follows.
     ``with_passed`` adds ``passed``: true only when every check passes.
+
+    ``groups`` lists distinct values of one or more columns of ``df``, such as
+    run ids: then each of them has a report of its own, one without rows too.
     """
+    by = groups.columns if groups is not None else []
     columns = {ch.name: _resolve(df, ch.column) for ch in checks}
     flags = {ch.name: _flag(ch, columns[ch.name]) for ch in checks
              if ch.kind in ("not_null", "range", "at_least") and columns[ch.name]}
@@ -128,16 +132,18 @@ def quality_report(df: DataFrame, stage: str = "raw", checks: Sequence[Check] =
         raise ValueError("one report checks uniqueness of at most one column")
     if keys:
         key = keys.pop()
-        per_key = df.groupBy(F.col(key).alias("_k")).agg(
+        per_key = df.groupBy(*by, F.col(key).alias("_k")).agg(
             F.count(F.lit(1)).alias("_rows"), *[F.count_if(e).alias(n) for n, e in flags.items()]
         )
-        totals = per_key.agg(
+        totals = per_key.groupBy(*by).agg(
             F.coalesce(F.sum("_rows"), F.lit(0)).alias("_rows"),
             F.count_if(F.col("_rows") > 1).alias("_repeats"),
             *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in flags],
         )
     else:
-        totals = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(e).alias(n) for n, e in flags.items()])
+        totals = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(e).alias(n) for n, e in flags.items()])
+    if by:
+        totals = groups.join(totals, by, "left").fillna(0, [c for c in totals.columns if c not in by])
 
     entries = []
     for ch in checks:
@@ -158,10 +164,10 @@ def quality_report(df: DataFrame, stage: str = "raw", checks: Sequence[Check] =
             status.alias("status"),
         ))
     if not with_passed:
-        return totals.select(F.inline(F.array(*entries)))
+        return totals.select(*by, F.inline(F.array(*entries)))
     statuses = F.array(*[e.getField("status") for e in entries])
     passed = F.forall(statuses, lambda s: s == F.lit("pass"))
-    return totals.select(F.inline(F.array(*entries)), passed.alias("passed"))
+    return totals.select(*by, F.inline(F.array(*entries)), passed.alias("passed"))
 
 
 def check_not_empty(df: DataFrame, stage: str = "raw") -> DataFrame:

@@ -21,16 +21,17 @@ def distinct_requests(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["request_id"])
 
 
-def movie_lookups(log: DataFrame) -> DataFrame:
-    """GET requests for ``/movies/<ASCII digits>``: ``(request_id, movie_id)``.
+def movie_lookups(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """GET requests for ``/movies/<ASCII digits>``: ``(request_id, movie_id)`` and the columns in ``keep``.
 
     Paths such as ``/movies/abc``, ``/Movies/5`` or ``/movies/5/`` are not
     lookups. Digits beyond the 64-bit range give a null id, which is never found.
     """
     hits = log.where((F.col("method") == "GET") & F.col("endpoint").rlike(LOOKUP_PATH))
-    return distinct_requests(hits.select("request_id", "endpoint")).select(
+    return distinct_requests(hits.select("request_id", "endpoint", *keep)).select(
         "request_id",
         F.expr("try_cast(substr(endpoint, 9) AS BIGINT)").alias("movie_id"),
+        *keep,
     )
 
 

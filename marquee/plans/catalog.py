@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators import catalog as cat
+from marquee.operators import views
 from marquee.operators.blocks import paired_blocks
 from marquee.operators.quality import quality_report
 from marquee.operators.requests import movie_lookups, title_searches
@@ -153,6 +154,14 @@ def catalog_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_report(catalog_movies(spark, tables_dir), stage="warehouse")
 
 
+def also_viewed_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every movie looked up, up to five others that the same clients looked up."""
+    known = catalog_movies(spark, tables_dir).select(F.col("movie_id").cast("int").alias("movie_id")).distinct()
+    lookups = movie_lookups(api_requests(spark, tables_dir), keep=("client_ip",))
+    return views.also_viewed(lookups.join(known, "movie_id", "left_semi").select(
+        F.col("client_ip").alias("client"), F.col("movie_id").cast("int").alias("movie_id")))
+
+
 def search_zero_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged title searches whose term matches no title: term, requests, last seen.
 

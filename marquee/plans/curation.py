@@ -8,8 +8,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import curate
+from marquee.operators.catalog import lower_columns
 from marquee.operators.catalog import top_genre as top_genre_of
 from marquee.operators.quality import REPORT_SCHEMA, QualityGateError, quality_gate, quality_report
+from marquee.operators.reconcile import reconcile
 from marquee.session import checkpoint_root, same_location, work_path
 from marquee.sources.tables import read_table, table_path
 
@@ -112,6 +114,12 @@ def curate_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written
 
 
+def reconcile_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every movie that is missing from the warehouse table, stale, duplicated or unknown there."""
+    latest = curate.warehouse_projection(curated_rows(spark, tables_dir), upper_case=False)
+    return reconcile(latest, lower_columns(read_table(spark, tables_dir, "catalog_movies")))
+
+
 def movie_version_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each movie's popularity, rating and votes moved between its first and
     latest valid landed versions, for spotting feed anomalies."""

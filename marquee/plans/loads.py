@@ -1,6 +1,6 @@
 """Loading curated movies into the warehouse table.
 
-Each job takes the folder of source tables and the warehouse table path;
+Each job takes the folder of source tables and the name of the warehouse table;
 the batch is today's curated movies in the warehouse projection. It is read
 from the snapshot that passed the quality gate; when a check fails, nothing is loaded.
 """
@@ -10,12 +10,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import curate
 from marquee.operators.catalog import lower_columns
 from marquee.plans import curation
+from marquee.schemas import MOVIE_GENRE
 from marquee.sources import warehouse
-from marquee.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -44,13 +45,15 @@ def upsert_catalog(spark: SparkSession, tables_dir: str, table: str) -> DataFram
     return lower_columns(warehouse.upsert_rows(curated_batch(spark, tables_dir), table))
 
 
-def seed_table_from(source: DataFrame, table: str) -> str:
-    """Create ``table`` holding ``source``'s rows, when it does not exist yet."""
-    spark = source.sparkSession
-    if warehouse.current_version(spark, table) is None:
-        warehouse.append_rows(source, table)
-    return table
+def replace_genres(curated: DataFrame, table: str) -> DataFrame:
+    """Give every movie of the batch exactly its present genres in ``table``; others keep theirs.
 
+    A movie whose list is empty or null by now has no rows left.
+    """
+    genres = curated.select("movie_id", F.explode("genre_ids").alias("genre_id")).where("genre_id is not null").distinct()
+    return warehouse.replace_matching(genres, table, curated.select("movie_id"), "movie_id", MOVIE_GENRE)
 
-def catalog_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "catalog_movies")
+
+def load_movie_genres(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """Load the genres of today's curated movies into the genre table; returns the table."""
+    return replace_genres(curation.curate_movies(spark, tables_dir), table)

@@ -3,6 +3,8 @@ neighbours, sources, citations and prompts."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,13 @@ from marquee.operators import approx_neighbours, conversation, documents, neighb
 from marquee.operators.retrieve import CITED_SOURCES, SOURCE_FIELDS, retrieve
 from marquee.operators.retrieve import source_citations as cite
 from marquee.operators.catalog import lower_columns
-from marquee.session import work_path
+from marquee.operators.titles import comparable, longest_title, titles_in_texts
+from marquee.session import checkpoint_root, work_path
 from marquee.sources import vectors as vector_store
+from marquee.sources import warehouse
 from marquee.sources.tables import read_table
 
+log = logging.getLogger(__name__)
 
 
 def chat_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,6 +72,34 @@ def load_or_build(movies: DataFrame, path: str, encoder: str = ENCODER_NAME) ->
     return build_vectors(movies, path)
 
 
+def refresh_vectors(movies: DataFrame, table: str, encoder=None, encoder_name: str = ENCODER_NAME) -> DataFrame:
+    """Bring the vector table up to date with ``movies``, encoding only new texts, each once.
+
+    Vectors of texts that the table holds are taken over if they come from the
+    same encoder; all else is today's, and documents of movies that are gone go
+    too. ``reused`` tells the two kinds apart. The table changes in one step,
+    when everything is encoded; an absent one is created. Returns the table.
+    """
+    spark = movies.sparkSession
+    checkpoint_root(spark)
+    docs = documents.movie_documents(movies).checkpoint(eager=True)
+    contents = docs.select("content").distinct()
+    known = spark.createDataFrame([], "content string, embedding array<float>")
+    if spark.catalog.tableExists(table):
+        saved = spark.table(table)
+        known = saved.where(F.col("encoder") == encoder_name).groupBy("content").agg(F.any_value("embedding").alias("embedding"))
+        removed = saved.select("content").distinct().join(contents, "content", "left_anti").count()
+    else:
+        removed = 0
+    kept = known.join(contents, "content", "left_semi").withColumn("reused", F.lit(True))
+    new = documents.embed_text(contents.join(known, "content", "left_anti"), "content", encoder=encoder)
+    vectors = kept.unionByName(new.withColumn("reused", F.lit(False))).checkpoint(eager=True)
+    counts = {r["reused"]: r["count"] for r in vectors.groupBy("reused").count().collect()}
+    log.info("movie vectors: %d texts encoded, %d reused, %d removed", counts.get(False, 0), counts.get(True, 0), removed)
+    rows = docs.join(vectors, "content").withColumn("encoder", F.lit(encoder_name))
+    return warehouse.replace_rows(rows.select(*vector_store.VECTOR_COLUMNS, "reused"), table)
+
+
 def build_movie_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild and save the movie vector table from the warehouse table."""
     return build_vectors(catalog_movies(spark, tables_dir), work_path(spark, "movie_vectors"))
@@ -118,6 +151,36 @@ def source_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cite(ranked_sources(spark, tables_dir), CITED_SOURCES)
 
 
+def named_title_ranks(questions: DataFrame, sources: DataFrame, movies: DataFrame) -> DataFrame:
+    """For each question that names a catalogue title, where that title stands among its sources.
+
+    A question names the longest title in it. Returns ``conv_id``, ``turn``,
+    ``title``, ``movies`` (distinct ids with that title) and ``rank`` (null
+    when no source has it).
+    """
+    titled = movies.select(comparable(F.col("title")).alias("title"), "movie_id").where("title != ''")
+    asked = questions.select("conv_id", "turn", F.lower("question").alias("text"))
+    named = longest_title(titles_in_texts(titled.select("title").distinct(), asked.select("text").distinct()))
+    counts = titled.groupBy("title").agg(F.count_distinct("movie_id").alias("movies"))
+    ranks = sources.groupBy("conv_id", "turn", comparable(F.col("title")).alias("title")).agg(F.min("rank").alias("rank"))
+    return asked.join(named, "text").join(counts, "title").join(ranks, ["conv_id", "turn", "title"], "left").select(
+        "conv_id", "turn", "title", "movies", "rank")
+
+
+def retrieval_quality(ranks: DataFrame) -> DataFrame:
+    """Over questions that name a title: how many, the share found among the sources, and the mean reciprocal rank."""
+    return ranks.agg(F.count("*").alias("questions"), F.avg(F.col("rank").isNotNull().cast("double")).alias("found"),
+                     F.avg(F.coalesce(1 / F.col("rank"), F.lit(0.0))).alias("mean_reciprocal_rank"))
+
+
+def evaluate_retrieval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every chat question that names a title, its rank among the retrieved sources; logs the overall quality."""
+    questions = conversation.questions(chat_turns(spark, tables_dir))
+    ranks = named_title_ranks(questions, ranked_sources(spark, tables_dir), catalog_movies(spark, tables_dir)).checkpoint(eager=True)
+    log.info("retrieval quality: %s", retrieval_quality(ranks).first())
+    return ranks
+
+
 def answer_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The answer prompt of every chat question: context, history and question."""
     history = chat_history(spark, tables_dir)

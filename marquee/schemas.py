@@ -32,6 +32,8 @@ WAREHOUSE_MOVIE = T.StructType([
 ])
 WAREHOUSE_COLUMNS = [f.name for f in WAREHOUSE_MOVIE.fields]
 
+MOVIE_GENRE = T.StructType([T.StructField("movie_id", T.IntegerType()), T.StructField("genre_id", T.LongType())])
+
 # Topic message layout (a Kafka record without headers).
 MESSAGE = T.StructType([
     T.StructField("msg_partition", T.IntegerType()),
@@ -50,3 +52,12 @@ DOCUMENT_METADATA = T.StructType([
     T.StructField("rating_label", T.StringType()),
     T.StructField("popularity_tier", T.StringType()),
 ])
+
+VECTOR_TABLE = T.StructType([
+    T.StructField("movie_id", T.IntegerType()),
+    T.StructField("content", T.StringType()),
+    T.StructField("metadata", DOCUMENT_METADATA),
+    T.StructField("embedding", T.ArrayType(T.FloatType())),
+    T.StructField("encoder", T.StringType()),
+    T.StructField("reused", T.BooleanType()),
+])

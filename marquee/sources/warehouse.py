@@ -1,110 +1,35 @@
-"""The warehouse movie table, stored as Parquet folders under one table path.
-
-Plain Parquet cannot replace a table atomically, so the table keeps
-immutable data folders plus a ``_versions`` log. Rows are hash-bucketed by
-movie id; each version lists, per bucket, the data folders that hold it.
-Readers use the greatest version. An append writes its rows bucketed into a
-new folder and publishes a version that adds those bucket folders. A merge
-by id rewrites only the buckets its batch touches into a new folder and
-publishes a version in which those buckets point there while every other
-bucket keeps its folders; a failed merge publishes nothing, so the previous
-table stays in place and readers never see a half-written one. Nothing here
-deletes data.
+"""The warehouse movie table: an ordinary Spark table in the session's catalogue.
+
+Any Spark SQL client of that catalogue can read it. Appends insert into it. A merge
+writes the whole new contents to a folder of their own and then points the table
+there, in one step of the catalogue: a failed merge leaves the table as it was, and
+queries already running go on reading the old files. Old folders are left in place.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.schemas import WAREHOUSE_MOVIE
-from marquee.session import list_subdirectories, path_exists
-
-VERSION_SCHEMA = "version long, bucket int, data string"
-# Hash buckets of the key; a merge rewrites only the buckets its batch touches.
-BUCKETS = 64
-BUCKET_COLUMN = "_bucket"
-
-
-def _versions_path(table: str) -> str:
-    return f"{table.rstrip('/')}/_versions"
-
-
-def bucket_of(key: Column, buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def current_version(spark: SparkSession, table: str) -> tuple[int, dict[int, list[str]]] | None:
-    """``(version, {bucket: data folders})`` of the live table, or None if there is none.
+def ensure_table(spark: SparkSession, table: str, schema: T.StructType = WAREHOUSE_MOVIE, location: str | None = None) -> None:
+    """Create an empty ``table`` if none has that name; existing rows are kept.
 
-    The marker folders are listed and only the newest committed one (with a
-    ``_SUCCESS`` file) is read, so the cost does not grow with the history.
+    Its files lie at ``location``, or else where the catalogue keeps its tables.
     """
-    log = _versions_path(table)
-    versions = sorted((int(n) for n in list_subdirectories(spark, log) if n.isdigit()), reverse=True)
-    for version in versions:
-        marker = f"{log}/{version:012d}"
-        if not path_exists(spark, f"{marker}/_SUCCESS"):
-            continue
-        folders: dict[int, list[str]] = {}
-        for r in spark.read.schema(VERSION_SCHEMA).json(marker).collect():
-            if r["data"] is not None:
-                folders.setdefault(r["bucket"], []).append(r["data"])
-        return version, folders
-    return None
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, path=location, source="parquet", schema=schema)
 
 
-def _publish(spark: SparkSession, table: str, version: int, folders: dict[int, list[str]]) -> None:
-    rows = [(version, b, d) for b, ds in sorted(folders.items()) for d in ds] or [(version, None, None)]
-    marker = f"{_versions_path(table)}/{version:012d}"
-    spark.createDataFrame(rows, VERSION_SCHEMA).coalesce(1).write.mode("errorifexists").json(marker)
-
-
-def _new_data_path(table: str, version: int) -> str:
-    return f"{table.rstrip('/')}/data-{version:012d}-{uuid.uuid4().hex[:8]}"
-
-
-def ensure_table(spark: SparkSession, table: str, schema: T.StructType = WAREHOUSE_MOVIE) -> int:
-    """Create an empty table if none exists at ``table``; existing rows are kept.
-
-    Returns the live version.
-    """
-    live = current_version(spark, table)
-    if live is not None:
-        return live[0]
-    _publish(spark, table, 0, {})
-    return 0
-
-
-def read_warehouse(spark: SparkSession, table: str, schema: T.StructType = WAREHOUSE_MOVIE) -> DataFrame:
-    """The live table."""
-    live = current_version(spark, table)
-    if live is None:
-        raise FileNotFoundError(f"no warehouse table at {table}")
-    return _read_folders(spark, [d for ds in live[1].values() for d in ds], schema)
-
-
-def _read_folders(spark: SparkSession, folders: list[str], schema: T.StructType) -> DataFrame:
-    """Union of bucket folders, read as one scan per data folder with the
-    bucket column pruned to the listed buckets (few paths to list)."""
-    by_parent: dict[str, list[int]] = {}
-    for leaf in folders:
-        parent, bucket = leaf.rsplit(f"/{BUCKET_COLUMN}=", 1)
-        by_parent.setdefault(parent, []).append(int(bucket))
-    names = [f.name for f in schema.fields]
-    scans = [
-        spark.read.parquet(parent).where(F.col(BUCKET_COLUMN).isin(buckets)).select(*names)
-        for parent, buckets in sorted(by_parent.items())
-    ]
-    if not scans:
-        return spark.createDataFrame([], schema)
-    result = scans[0]
-    for scan in scans[1:]:
-        result = result.unionByName(scan)
-    return result
+def read_warehouse(spark: SparkSession, table: str) -> DataFrame:
+    """The table as it stands."""
+    return spark.table(table)
 
 
 def conform_to_table(batch: DataFrame, schema: T.StructType = WAREHOUSE_MOVIE) -> DataFrame:
@@ -116,37 +41,15 @@ def conform_to_table(batch: DataFrame, schema: T.StructType = WAREHOUSE_MOVIE) -
     return batch.select(*[F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _write_buckets(rows: DataFrame, table: str, version: int, key: str) -> tuple[dict[int, str], int]:
-    """Write ``rows`` bucketed by ``key`` into a new folder; returns its bucket
-    folders and the number of rows written."""
-    data = _new_data_path(table, version)
-    counted = Observation(f"rows-{uuid.uuid4().hex[:8]}")
-    # Rebalance by bucket: adaptive execution coalesces small buckets into a
-    # few tasks and splits large ones, so each bucket gets few, well-sized files.
-    tagged = rows.withColumn(BUCKET_COLUMN, bucket_of(F.col(key))).hint("rebalance", BUCKET_COLUMN)
-    tagged.observe(counted, F.count(F.lit(1)).alias("rows")).write.partitionBy(BUCKET_COLUMN).parquet(data)
-    written = int(counted.get["rows"])
-    prefix = f"{BUCKET_COLUMN}="
-    buckets = [int(name[len(prefix):]) for name in list_subdirectories(rows.sparkSession, data)
-               if name.startswith(prefix)]
-    return {b: f"{data}/{prefix}{b}" for b in buckets}, written
-
-
-def append_rows(batch: DataFrame, table: str, schema: T.StructType = WAREHOUSE_MOVIE,
-                key: str = "movie_id") -> int:
+def append_rows(batch: DataFrame, table: str, schema: T.StructType = WAREHOUSE_MOVIE) -> int:
     """Append every batch row (no merge, no dedup) and return how many were written.
 
     Creates the table when it does not exist yet.
     """
-    spark = batch.sparkSession
-    version, folders = current_version(spark, table) or (-1, {})
-    added, written = _write_buckets(conform_to_table(batch, schema), table, version + 1, key)
-    if written or version < 0:
-        merged = {b: list(ds) for b, ds in folders.items()}
-        for b, d in added.items():
-            merged.setdefault(b, []).append(d)
-        _publish(spark, table, version + 1, merged)
-    return written
+    ensure_table(batch.sparkSession, table, schema)
+    counted = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    conform_to_table(batch, schema).observe(counted, F.count(F.lit(1)).alias("rows")).write.insertInto(table)
+    return int(counted.get["rows"])
 
 
 def append_new_keys(batch: DataFrame, table: str, key: str = "movie_id",
@@ -159,63 +62,46 @@ def append_new_keys(batch: DataFrame, table: str, key: str = "movie_id",
     """
     spark = batch.sparkSession
     ensure_table(spark, table, schema)
-    existing = read_warehouse(spark, table, schema).select(key).distinct()
+    existing = read_warehouse(spark, table).select(key).distinct()
     fresh = conform_to_table(batch, schema).join(existing, on=key, how="left_anti").checkpoint(eager=True)
-    written = append_rows(fresh, table, schema, key)
-    return fresh, written
+    return fresh, append_rows(fresh, table, schema)
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that holds the table's files."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+
+
+def replace_rows(rows: DataFrame, table: str, schema: T.StructType | None = None) -> DataFrame:
+    """Give ``table`` the contents ``rows``, which may be read from the table itself; returns the table.
+
+    The rows are written beside the present files first; readers see either
+    all old or all new rows.
+    """
+    spark = rows.sparkSession
+    ensure_table(spark, table, schema or rows.schema)
+    first = re.sub(r"-merged-[0-9a-f]{12}$", "", table_location(spark, table).rstrip("/"))
+    beside = f"{first}-merged-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(beside)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{beside}'")
+    return spark.table(table)
 
 
 def upsert_rows(batch: DataFrame, table: str, key: str = "movie_id",
                 schema: T.StructType = WAREHOUSE_MOVIE) -> DataFrame:
     """Replace every row whose ``key`` is in ``batch`` by the batch row; insert new keys.
 
-    Other rows stay as they are, copies included. Only the buckets holding
-    batch keys are read and rewritten; the new version is published only
-    after that write succeeds. Returns the new table.
+    Other rows stay as they are, copies included. Returns the new table.
     """
+    return replace_matching(conform_to_table(batch, schema), table, batch.select(key), key, schema)
+
+
+def replace_matching(batch: DataFrame, table: str, keys: DataFrame, key: str, schema: T.StructType) -> DataFrame:
+    """Replace the rows of all ``keys`` by those of ``batch``, which may have none or several for a key."""
     spark = batch.sparkSession
-    version, folders = current_version(spark, table) or (-1, {})
-    rows = conform_to_table(batch, schema).checkpoint(eager=True)
-    touched = {r["b"] for r in rows.select(bucket_of(F.col(key)).alias("b")).distinct().collect()}
-    if not touched:
-        if version < 0:
-            _publish(spark, table, 0, {})
-        return read_warehouse(spark, table, schema)
-    old_folders = [d for b in touched for d in folders.get(b, [])]
-    names = [f.name for f in schema.fields]
-    if old_folders:
-        old = _read_folders(spark, old_folders, schema)
-        kept = old.join(rows.select(key).distinct(), on=key, how="left_anti").select(*names)
-        merged_rows = kept.unionByName(rows)
-    else:
-        merged_rows = rows
-    rewritten, _ = _write_buckets(merged_rows, table, version + 1, key)
-    merged = {b: list(ds) for b, ds in folders.items() if b not in touched}
-    for b, d in rewritten.items():
-        merged[b] = [d]
-    _publish(spark, table, version + 1, merged)
-    return read_warehouse(spark, table, schema)
-
-
-def compact_table(spark: SparkSession, table: str, schema: T.StructType = WAREHOUSE_MOVIE,
-                  key: str = "movie_id") -> int:
-    """Rewrite every bucket held in more than one folder (after appends) into a
-    single folder, published as the next version; rows are unchanged. Returns
-    how many buckets were compacted."""
-    live = current_version(spark, table)
-    if live is None:
-        return 0
-    version, folders = live
-    crowded = sorted(b for b, ds in folders.items() if len(ds) > 1)
-    if not crowded:
-        return 0
-    rows = _read_folders(spark, [d for b in crowded for d in folders[b]], schema)
-    rewritten, _ = _write_buckets(rows, table, version + 1, key)
-    merged = {b: list(ds) for b, ds in folders.items() if b not in crowded}
-    for b, d in rewritten.items():
-        merged[b] = [d]
-    _publish(spark, table, version + 1, merged)
-    return len(crowded)
+    ensure_table(spark, table, schema)
+    kept = read_warehouse(spark, table).join(keys.select(key).distinct(), on=key, how="left_anti")
+    return replace_rows(kept.select(*schema.names).unionByName(batch), table)
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,

@@ -5,7 +5,8 @@ so far (greatest ``msg_ts``, then ``msg_partition``, then ``msg_offset``), so
 a late message can never replace a newer one whatever the micro-batch
 boundaries. Each trigger emits only the ids it touched; ``foreachBatch``
 curates those rows, reports their quality and merges them into the table
-by id. Undecodable messages go to a quarantine folder through a file sink.
+by id. Messages that cannot be decoded, and records that curation would stop at or
+that have no id, go to a quarantine folder with a reason, through a file sink.
 """
 
 from __future__ import annotations
@@ -19,18 +20,33 @@ from marquee.operators import curate
 from marquee.operators.quality import REPORT_SCHEMA, quality_gate
 from marquee.schemas import RAW_MOVIE_COLUMNS
 from marquee.sources import warehouse
-from marquee.sources.messages import decode_messages, quarantine_messages
+from marquee.sources.messages import decode_messages, message_text, undecodable_reason
 
 log = logging.getLogger(__name__)
 
 VERSION_ORDER = ["msg_ts", "msg_partition", "msg_offset"]
 
 
+def set_aside(messages: DataFrame) -> DataFrame:
+    """Messages that can never become a movie row, with their text and the reason.
+
+    Records without a title or date are no such case: the feed sends them in
+    the ordinary course, and curation drops them.
+    """
+    decoded = decode_messages(messages, keep=(*VERSION_ORDER, "value"))
+    valid = F.col("title").isNotNull() & (F.col("release_date") != "")
+    reason = F.when(F.col("corrupt").isNotNull(), undecodable_reason(F.col("value"))).otherwise(
+        F.coalesce(curate.rejection(), F.when(valid & F.col("id").isNull(), "no_id")))
+    return decoded.select(*VERSION_ORDER, message_text(F.col("value")).alias("payload"), reason.alias("reason")).where(
+        "reason is not null")
+
+
 def latest_versions(messages: DataFrame) -> DataFrame:
     """Per movie id, the latest valid decoded record (a stateful aggregation)."""
     decoded = decode_messages(messages)
     valid = decoded.where(
         F.col("corrupt").isNull() & F.col("title").isNotNull() & (F.col("release_date") != "")
+        & F.col("id").isNotNull() & curate.rejection().isNull()
     )
     record = F.struct(*[F.col(c) for c in RAW_MOVIE_COLUMNS])
     version = F.struct(*[F.col(c) for c in VERSION_ORDER])
@@ -48,8 +64,8 @@ def stream_into_table(messages: DataFrame, table: str, quarantine_path: str, che
     """Run the curation stream against ``table``; returns the table afterwards.
 
     ``checkpoint_path`` holds two query checkpoints (merge and quarantine).
-    Each micro-batch's quality report is logged and appended, with its batch
-    id, to ``reports_path`` (by default beside the checkpoints). A replayed
+    Each micro-batch's quality report is logged and written under its batch id
+    in ``reports_path`` (by default beside the checkpoints). A replayed
     micro-batch re-applies the same latest versions, so restarts never
     duplicate rows.
     """
@@ -63,8 +79,7 @@ def stream_into_table(messages: DataFrame, table: str, quarantine_path: str, che
             rows.unpersist()
             return
         report = quality_gate(rows, stage="stream", raise_on_fail=False)
-        spark.createDataFrame(report, REPORT_SCHEMA).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-            .write.mode("append").parquet(reports)
+        spark.createDataFrame(report, REPORT_SCHEMA).write.mode("overwrite").parquet(f"{reports}/batch_id={batch_id}")
         warehouse.upsert_rows(rows, table)
         rows.unpersist()
 
@@ -73,7 +88,7 @@ def stream_into_table(messages: DataFrame, table: str, quarantine_path: str, che
         .option("checkpointLocation", f"{checkpoint_path}/merge")
     )
     quarantine_writer = (
-        quarantine_messages(messages).writeStream.format("parquet").option("path", quarantine_path)
+        set_aside(messages).writeStream.format("parquet").option("path", quarantine_path)
         .option("checkpointLocation", f"{checkpoint_path}/quarantine")
     )
     trigger = {"availableNow": True} if once else {"processingTime": refresh}

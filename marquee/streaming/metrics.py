@@ -1,28 +1,29 @@
 """Metrics kept current over growing tables read as streams.
 
-Each job writes every trigger's result with its ``batch_id`` through
-``foreachBatch``; the current value is the latest batch's row per key. A
-re-run batch writes identical rows under the same id, so readers are
-unaffected by retries.
+Each trigger writes the complete result to a folder of its own, named for the
+batch, through ``foreachBatch``. Readers take the newest finished folder alone, so
+reading costs the same however long a job has run. A batch that is run again
+replaces its own folder and nothing else changes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import catalog as cat
 from marquee.operators import metrics as m
+from marquee.session import list_subdirectories, path_exists
 
 DEFAULT_REFRESH = "60 seconds"
 
 
-def _run(result: DataFrame, mode: str, out_path: str, checkpoint_path: str, once: bool,
+def _run(result: DataFrame, out_path: str, checkpoint_path: str, once: bool,
          refresh: str = DEFAULT_REFRESH) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out_path)
+        batch.write.mode("overwrite").parquet(f"{out_path}/{batch_id:012d}")
 
-    writer = result.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint_path)
+    writer = result.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=refresh)
     query = writer.start()
     if once:
@@ -33,14 +34,12 @@ def _run(result: DataFrame, mode: str, out_path: str, checkpoint_path: str, once
         query.processAllAvailable()
 
 
-def latest_rows(spark: SparkSession, out_path: str, key: list[str] | None = None) -> DataFrame:
-    """The newest written row per ``key`` (the whole newest batch without a key)."""
-    written = spark.read.parquet(out_path)
-    if key:
-        w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-        return written.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", "batch_id")
-    newest = written.agg(F.max("batch_id").alias("batch_id"))
-    return written.join(newest, "batch_id").dropDuplicates().drop("batch_id")
+def latest_rows(spark: SparkSession, out_path: str) -> DataFrame:
+    """The result of the newest finished batch."""
+    for name in sorted(list_subdirectories(spark, out_path), reverse=True):
+        if path_exists(spark, f"{out_path}/{name}/_SUCCESS"):
+            return spark.read.parquet(f"{out_path}/{name}")
+    raise FileNotFoundError(f"no finished batch under {out_path}")
 
 
 def live_gauges(movies: DataFrame, out_path: str, checkpoint_path: str, once: bool = True) -> DataFrame:
@@ -49,7 +48,7 @@ def live_gauges(movies: DataFrame, out_path: str, checkpoint_path: str, once: bo
     State is the one-row aggregate; each refresh emits it complete. Valid
     only while the table grows by appends.
     """
-    _run(cat.catalog_gauges(movies), "complete", out_path, checkpoint_path, once)
+    _run(cat.catalog_gauges(movies), out_path, checkpoint_path, once)
     return latest_rows(movies.sparkSession, out_path)
 
 
@@ -57,18 +56,17 @@ def request_counts(log: DataFrame, out_path: str, checkpoint_path: str, once: bo
     """Requests per path and method over the log read as a stream.
 
     State holds the request ids already seen (so a resent copy arriving at any
-    time is not counted again) and the count per group; each trigger emits
-    only the groups it changed.
+    time is not counted again) and the count per group.
     """
     seen_once = log.select("request_id", "endpoint", "method").dropDuplicates(["request_id"])
     counts = seen_once.groupBy("endpoint", "method").agg(F.count(F.lit(1)).alias("requests"))
-    _run(counts, "update", out_path, checkpoint_path, once)
-    return latest_rows(log.sparkSession, out_path, ["endpoint", "method"])
+    _run(counts, out_path, checkpoint_path, once)
+    return latest_rows(log.sparkSession, out_path)
 
 
 def request_histogram(log: DataFrame, out_path: str, checkpoint_path: str, once: bool = True,
                       bounds=m.DURATION_BOUNDS) -> DataFrame:
     """The request-duration histogram over the log read as a stream, each request once."""
     seen_once = log.select("request_id", "duration_s").dropDuplicates(["request_id"])
-    _run(m.histogram_totals(seen_once, bounds), "complete", out_path, checkpoint_path, once)
+    _run(m.histogram_totals(seen_once, bounds), out_path, checkpoint_path, once)
     return m.histogram_rows(latest_rows(log.sparkSession, out_path), bounds)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 RAW_SCHEMA = (
     "id bigint, title string, overview string, release_date string, popularity double, "
@@ -36,3 +37,8 @@ def raw_rows(spark, *changes):
 def movie_rows(spark, *changes):
     rows = [{**BASE_MOVIE, **c} for c in changes]
     return spark.createDataFrame([tuple(r[k] for k in MOVIE_COLUMNS) for r in rows], MOVIE_SCHEMA)
+
+
+def new_table() -> str:
+    """A warehouse table name that no other test uses."""
+    return f"movies_{uuid.uuid4().hex[:12]}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
@@ -131,3 +132,50 @@ def test_pages_may_end_in_blanks_and_results_must_be_an_array(spark):
                                 "fetch_id long, run_id long, page int, status int, body string")
     assert sorted((r["page"], r["id"]) for r in feed.explode_pages(fed).collect()) == [(0, 1), (3, 2)]
     assert {r["page"]: r["reason"] for r in feed.failed_pages(fed).collect()} == {1: "no_results", 2: "unparsable"}
+
+
+def test_whole_numbers_may_be_written_with_a_fraction_of_zero(spark):
+    body = '{"results": [{"id": 12.0, "vote_count": 3.5, "genre_ids": [1.0, 2, null, 2.5], "popularity": 1.25}, {"id": 9007199254740993}]}'
+    fed = spark.createDataFrame([(1, 1, 1, 200, body)], "fetch_id long, run_id long, page int, status int, body string")
+    got = sorted(feed.explode_pages(fed).select("id", "vote_count", "genre_ids", "popularity").collect())
+    assert [tuple(r) for r in got] == [(12, None, [1, 2, None, None], 1.25), (9007199254740993, None, None, None)]
+
+
+def asked(statuses, headers=(), **rules):
+    """The result of asking a made-up feed for a page, how often it was asked and how long the pauses were."""
+    now, pauses, left = [1000.0], [], list(statuses)
+
+    def wait(seconds):
+        pauses.append(seconds)
+        now[0] += seconds
+
+    result = feed.request_page(lambda page: (left.pop(0), "text", headers), 1, lambda: now[0], wait, **rules)
+    return result[0], len(statuses) - len(left), pauses
+
+
+def test_refused_pages_are_asked_again_when_the_feed_allows():
+    reset = [("X-RateLimit-Reset", "1030"), ("x-ratelimit-reset", "1020"), ("X-Ratelimit-Reset", "soon"), ("x-ratelimit-reset", None)]
+    assert asked([429, 200, 200], reset) == (200, 2, [30.0])
+    assert asked([503, 500, 502, 200]) == (502, 3, [0.5, 0.5])
+    assert asked([429, 200], [("X-RateLimit-Reset", "900")]) == (200, 2, [0.5])
+    assert asked([401, 200]) == (401, 1, [])
+    assert asked([429, 200], [("X-RateLimit-Reset", "99999999999")]) == (429, 1, [])
+
+
+def test_recorded_responses_replay_as_fetched_pages(spark):
+    def at(second):
+        return dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=second)
+
+    def until(second):
+        return [("X-RateLimit-Reset", str(int(at(second).timestamp())))]
+
+    rows = [(1, 1, 1, 200, [], "first", at(0)), (2, 1, 1, 200, [], "asked again without need", at(5)),
+            (3, 1, 2, 429, until(60), "wait", at(6)), (4, 1, 2, 429, until(60), "too early", at(9)), (5, 1, 2, 200, None, "second", at(61)),
+            (6, 2, 1, 500, [], "down", at(0)), (7, 2, 1, 500, [], "still down", at(9)), (8, 2, 1, 500, [], "down for good", at(20)),
+            (9, 2, 1, 200, [], "after three tries", at(90))]
+    recorded = spark.createDataFrame(rows, "response_id long, run_id long, page int, status int, "
+                                           "headers array<struct<name string, value string>>, body string, received_at timestamp")
+    got = feed.replay_responses(recorded).collect()
+    assert sorted((r["fetch_id"], r["run_id"], r["page"], r["status"], r["body"]) for r in got) == [
+        (1, 1, 1, 200, "first"), (5, 1, 2, 200, "second"), (8, 2, 1, 500, "down for good")]
+    assert feed.replay_responses(recorded, pages=1).count() == 2 and feed.replay_responses(recorded.limit(0)).count() == 0

@@ -12,7 +12,7 @@ from marquee.streaming import drain
 from marquee.streaming import metrics as live
 from marquee.streaming.curate_stream import stream_into_table
 from marquee.streaming.sources import file_stream, topic_stream
-from tests.rows import movie_rows
+from tests.rows import movie_rows, new_table
 
 
 def write_messages(spark, folder, rows, name):
@@ -59,7 +59,7 @@ def test_streaming_request_counts_equal_batch(spark, scratch):
 
 
 def test_stream_curation_keeps_the_newest_version(spark, scratch):
-    table = f"{scratch}/table"
+    table = new_table()
     warehouse.append_rows(movie_rows(spark, {"movie_id": 1, "title": "old"}, {"movie_id": 1, "title": "old"},
                                      {"movie_id": 9, "title": "untouched"}), table)
     topic = f"{scratch}/topic"
@@ -72,6 +72,9 @@ def test_stream_curation_keeps_the_newest_version(spark, scratch):
         msg(2, 6, '{"id": 2, "title": "fresh", ' + base + '}'),
         msg(3, 7, '{"id": 3, "title": null, ' + base + '}'),
         msg(4, 8, '{broken'),
+        msg(5, 11, '{"id": 1, "title": "bad date", ' + base.replace("2020-01-01", "2020-1-5") + '}'),
+        msg(6, 11, '{"title": "no id", ' + base + '}'),
+        msg(7, 11, '{"id": 99999999999, "title": "id too large", ' + base + '}'),
     ], "part1")
     ckpt = f"{scratch}/ckpt"
     result = stream_into_table(topic_stream(spark, folder=topic), table, f"{scratch}/q", ckpt)
@@ -79,7 +82,8 @@ def test_stream_curation_keeps_the_newest_version(spark, scratch):
     assert rows == [(1, "newest", "High"), (2, "fresh", "High"), (9, "untouched", "Medium")]
     again = stream_into_table(topic_stream(spark, folder=topic), table, f"{scratch}/q", ckpt)
     assert sorted((r["movie_id"], r["title"], r["popularity_tier"]) for r in again.collect()) == rows
-    assert spark.read.parquet(f"{scratch}/q").count() == 1
+    assert {r["msg_offset"]: r["reason"] for r in spark.read.parquet(f"{scratch}/q").collect()} == {
+        4: "invalid_json", 5: "invalid_release_date", 6: "no_id", 7: "id_out_of_range"}
     reports = spark.read.parquet(f"{ckpt}/quality_reports")
     assert reports.where("stage = 'stream'").select("check_name").distinct().count() == 7
 
@@ -93,3 +97,13 @@ def test_continuous_gauges_return_a_current_result(spark, scratch):
     finally:
         for q in spark.streams.active:
             q.stop()
+
+
+def test_a_batch_run_again_changes_nothing(spark, scratch):
+    movies, out = f"{scratch}/movies", f"{scratch}/gauges"
+    movie_rows(spark, {"rating": 9.0}).coalesce(1).write.parquet(movies)
+    first = live.live_gauges(file_stream(spark, movies), out, f"{scratch}/checkpoint").collect()
+    # A new checkpoint numbers its batches from the start, as a retried batch would.
+    movie_rows(spark, {"movie_id": 2, "rating": 5.0}).coalesce(1).write.mode("append").parquet(movies)
+    second = live.live_gauges(file_stream(spark, movies), out, f"{scratch}/another").collect()
+    assert [tuple(r) for r in first] == [(1, 9.0, 1)] and [tuple(r) for r in second] == [(2, 7.0, 1)]

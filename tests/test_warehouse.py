@@ -8,22 +8,22 @@ from pyspark.sql import functions as F
 from marquee.plans.retrieval import build_vectors, load_or_build
 from marquee.sources import warehouse
 from marquee.sources.vectors import EncoderMismatchError
-from tests.rows import movie_rows
+from tests.rows import movie_rows, new_table
 
 
 def ids(df):
     return sorted(r["movie_id"] for r in df.collect())
 
 
-def test_ensure_keeps_existing_rows(spark, scratch):
-    table = f"{scratch}/movies"
+def test_ensure_keeps_existing_rows(spark):
+    table = new_table()
     warehouse.append_rows(movie_rows(spark, {}), table)
     warehouse.ensure_table(spark, table)
     assert warehouse.read_warehouse(spark, table).count() == 1
 
 
-def test_append_never_merges(spark, scratch):
-    table = f"{scratch}/movies"
+def test_append_never_merges(spark):
+    table = new_table()
     batch = movie_rows(spark, {"movie_id": 1}, {"movie_id": 2}).toDF(
         *[c.upper() for c in movie_rows(spark, {}).columns])
     assert warehouse.append_rows(batch, table) == 2
@@ -31,8 +31,8 @@ def test_append_never_merges(spark, scratch):
     assert ids(warehouse.read_warehouse(spark, table)) == [1, 1, 2, 2]
 
 
-def test_skip_existing_appends_only_new_ids(spark, scratch):
-    table = f"{scratch}/movies"
+def test_skip_existing_appends_only_new_ids(spark):
+    table = new_table()
     warehouse.append_rows(movie_rows(spark, {"movie_id": 1, "title": "old"}), table)
     batch = movie_rows(spark, {"movie_id": 1, "title": "new"}, {"movie_id": 2})
     fresh, n = warehouse.append_new_keys(batch, table)
@@ -43,8 +43,8 @@ def test_skip_existing_appends_only_new_ids(spark, scratch):
     assert titles == {1: "old", 2: "Harbor Lights"}
 
 
-def test_upsert_replaces_batch_ids_and_keeps_the_rest(spark, scratch):
-    table = f"{scratch}/movies"
+def test_upsert_replaces_batch_ids_and_keeps_the_rest(spark):
+    table = new_table()
     warehouse.append_rows(movie_rows(spark, {"movie_id": 1, "title": "old"}, {"movie_id": 1, "title": "old2"},
                                      {"movie_id": 3}, {"movie_id": 3}), table)
     batch = movie_rows(spark, {"movie_id": 1, "title": "new"}, {"movie_id": 2, "title": "added"})
@@ -55,8 +55,8 @@ def test_upsert_replaces_batch_ids_and_keeps_the_rest(spark, scratch):
     assert sorted((r["movie_id"], r["title"]) for r in again.collect()) == rows
 
 
-def test_failed_merge_keeps_the_old_table(spark, scratch):
-    table = f"{scratch}/movies"
+def test_failed_merge_keeps_the_old_table(spark):
+    table = new_table()
     warehouse.append_rows(movie_rows(spark, {}), table)
     bad = movie_rows(spark, {"movie_id": 5}).withColumn("movie_id", F.lit("not a number"))
     with pytest.raises(Exception):
@@ -88,14 +88,13 @@ def test_jdbc_table_read_in_slices(spark):
     assert sorted(r["movie_id"] for r in sliced.collect()) == list(range(1, 21))
 
 
-def test_compaction_keeps_rows_and_leaves_one_folder_per_bucket(spark, scratch):
-    table = f"{scratch}/movies"
-    batch = movie_rows(spark, *[{"movie_id": i} for i in range(1, 30)])
-    warehouse.append_rows(batch, table)
-    warehouse.append_rows(batch, table)
-    before = sorted(map(tuple, warehouse.read_warehouse(spark, table).collect()))
-    assert warehouse.compact_table(spark, table) > 0
-    _, folders = warehouse.current_version(spark, table)
-    assert all(len(ds) == 1 for ds in folders.values())
-    assert sorted(map(tuple, warehouse.read_warehouse(spark, table).collect())) == before
-    assert warehouse.compact_table(spark, table) == 0
+def test_merges_leave_rows_read_before_as_they_were(spark):
+    table = new_table()
+    warehouse.append_rows(movie_rows(spark, {"movie_id": 1, "title": "old"}), table)
+    before = spark.table(table)
+    warehouse.upsert_rows(movie_rows(spark, {"movie_id": 1, "title": "new"}), table)
+    assert warehouse.append_rows(movie_rows(spark, {"movie_id": 2}), table) == 1
+    warehouse.upsert_rows(movie_rows(spark, {"movie_id": 3}), table)
+    assert [r["title"] for r in before.collect()] == ["old"]
+    assert spark.sql(f"select movie_id, title from {table} order by 1").collect() == [
+        (1, "new"), (2, "Harbor Lights"), (3, "Harbor Lights")]
