@@ -35,6 +35,9 @@ SQL_FILES = {
     "movie_version_drift": "movie_version_drift.sql",
     "explode_feed_pages": "explode_feed_pages.sql",
     "failed_feed_pages": "failed_feed_pages.sql",
+    "movie_history": "movie_history.sql",
+    "reconcile_catalog": "reconcile_catalog.sql",
+    "also_viewed_movies": "also_viewed_movies.sql",
 }
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import approx_neighbours, conversation, documents, neighbours, prompts
 from marquee.functions.text import float_text
-from tests.rows import movie_rows
+from tests.rows import movie_rows, new_table
 
 TOKEN = regex.compile(r"[\p{L}\p{N}]+")
 
@@ -146,3 +146,60 @@ def test_encoder_lower_cases_final_sigma_like_unicode(spark):
     df = documents.embed_text(spark.createDataFrame([("ΦΎΛΑΚΑΣ",), ("φύλακας",)], "text string"), "text")
     first, second = [r["embedding"] for r in df.collect()]
     assert first == second
+
+
+def test_titles_in_texts_equal_a_search_of_all_pairs(spark):
+    from marquee.operators.titles import longest_title, titles_in_texts
+
+    titles = ["the sea", "sea", "a", "é", "of", "100%", "the  sea", "sea of trees", "", None, "zebra", "trees at", "ends", "sends"]
+    texts = ["is the sea of trees at ends?", "A", "cliché", "sends", "100% _sea", None, "", "b", "the  sea and sea of trees"]
+    found = titles_in_texts(spark.createDataFrame([(t,) for t in titles], "title string"), spark.createDataFrame([(t,) for t in texts], "text string"))
+    wanted = {(text, title) for text in texts if text for title in titles if title and title in text}
+    assert {tuple(r) for r in found.collect()} == wanted and found.count() == len(wanted)
+    best = {r["text"]: r["title"] for r in longest_title(found).collect()}
+    assert best == {text: min((t for x, t in wanted if x == text), key=lambda t: (-len(t), text.index(t))) for text, _ in wanted}
+
+
+def test_retrieval_is_measured_by_the_titles_that_questions_name(spark):
+    from marquee.plans.retrieval import named_title_ranks, retrieval_quality
+
+    # Chat questions made up for the test.
+    questions = spark.createDataFrame([(1, 0, "When was HARBOR lights made?"), (1, 2, "Anything good?"), (2, 0, "harbor or Dunes"), (3, 1, "Dunes!")],
+                                      "conv_id long, turn int, question string")
+    movies = movie_rows(spark, {"title": " Harbor Lights "}, {"title": " Harbor Lights "}, {"movie_id": 2, "title": "harbor lights"},
+                        {"movie_id": 3, "title": "Dunes"}, {"movie_id": 4, "title": "  "})
+    sources = spark.createDataFrame([(1, 0, 1, "Dunes"), (1, 0, 3, "Harbor Lights"), (1, 0, 2, "harbor lights "), (2, 0, 1, "Harbor Lights"), (3, 1, 1, "Dunes")],
+                                    "conv_id long, turn int, rank int, title string")
+    ranks = named_title_ranks(questions, sources, movies)
+    assert sorted(map(tuple, ranks.collect())) == [(1, 0, "harbor lights", 2, 2), (2, 0, "dunes", 1, None), (3, 1, "dunes", 1, 1)]
+    assert [round(v, 6) for v in retrieval_quality(ranks).first()] == [3, round(2 / 3, 6), 0.5]
+
+
+def test_a_refresh_encodes_only_new_texts(spark, scratch):
+    import os
+
+    import pandas as pd
+
+    from marquee.plans.retrieval import movie_vectors, refresh_vectors
+
+    def encoder(texts):
+        with open(f"{scratch}/encoded-{os.getpid()}", "a", encoding="utf-8") as seen:
+            seen.write("x" * len(texts))
+        return pd.Series([[float(len(t))] for t in texts])
+
+    def encoded():
+        return sum(os.path.getsize(f"{scratch}/{name}") for name in os.listdir(scratch))
+
+    def rows(table):
+        return {(r["movie_id"], r["metadata"]["title"], r["reused"]) for r in table.collect()}
+
+    table = new_table()
+    first = movie_rows(spark, {"movie_id": 1}, {"movie_id": 2}, {"movie_id": 3, "title": "gone soon"})
+    refresh_vectors(first, table, encoder, "lengths")
+    assert encoded() == 2  # movies 1 and 2 have the same text
+    later = movie_rows(spark, {"movie_id": 2}, {"movie_id": 4, "title": "new"})
+    assert rows(refresh_vectors(later, table, encoder, "lengths")) == {(2, "Harbor Lights", True), (4, "new", False)} and encoded() == 3
+    assert rows(refresh_vectors(later, table, encoder, "lengths")) == {(2, "Harbor Lights", True), (4, "new", True)} and encoded() == 3
+    anew = refresh_vectors(later, table)
+    assert {r["reused"] for r in anew.collect()} == {False}
+    assert sorted(map(str, anew.drop("reused").collect())) == sorted(map(str, movie_vectors(later).collect()))
