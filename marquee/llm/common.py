@@ -27,6 +27,14 @@ def byte_count(text: str | Column = "text") -> Column:
     return F.octet_length(whole_text(text)).cast("long")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called that."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to shared storage and read back.
 
@@ -39,12 +47,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def probably_among(df: DataFrame, key: str, keys: DataFrame, bits: int = 1 << 25) -> DataFrame:
+def probably_among(df: DataFrame, key: str, keys: DataFrame, most_bits: int = 1 << 29) -> DataFrame:
     """The rows of ``df`` whose ``key`` occurs in ``keys``, and few others.
 
-    The keys go to the tasks as a bitmap of fixed size (4 MB by default), so
-    wide rows are filtered where they are read and never shuffled.
+    The keys go to the tasks as a bitmap, so wide rows are filtered where they
+    are read and never shuffled. It has about 16 bits for each of the ``keys``,
+    which are counted, and at most ``most_bits`` (64 MB); past 30 million keys
+    more and more other rows pass, so callers still join with the keys.
     """
+    bits = min(most_bits, 1 << max(15, (16 * keys.count()).bit_length()))
     slot = F.pmod(F.xxhash64(key), F.lit(bits)).alias("bitmap_slot")
     pages = keys.select(slot).groupBy(F.bitmap_bucket_number("bitmap_slot").alias("bitmap_page")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("bitmap_slot")).alias("bitmap_marks"))

@@ -27,7 +27,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
         .orderBy(F.xxhash64("labelled_id"), "labelled_id", "label").limit(rows)
     )
     return (
-        docs.join(F.broadcast(ids), F.col("doc_id") == F.col("labelled_id"))
+        docs.select("doc_id", "text").join(F.broadcast(ids), F.col("doc_id") == F.col("labelled_id"))
         .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label")
     )
 

@@ -60,12 +60,17 @@ def block_quotas(wishes: DataFrame) -> DataFrame:
     blocks. With ``S`` sources every source is sure of all but about
     ``wish * S / total`` of its blocks, so only those few contested blocks
     are compared, never all blocks.
+
+    A column ``shift`` (between -0.5 and 0.5) moves the point from which a
+    source's fraction of a block is rounded up. When it takes all values over
+    the shards, a source that is rounded down in one is rounded up in another.
     """
+    wishes = wishes if "shift" in wishes.columns else wishes.withColumn("shift", F.lit(0.0))
     shard = Window.partitionBy("shard")
-    spread = F.count("*").over(shard) / 2
+    spread = F.count("*").over(shard)
     per_block = F.col("wish") / F.col("total")
-    sure = F.greatest(F.lit(0), F.ceil(per_block * (F.col("blocks") - spread) - 0.5))
-    possible = F.greatest(F.col("sure"), F.floor(per_block * (F.col("blocks") + spread) + 0.5)) + 1
+    sure = F.greatest(F.lit(0), F.ceil(per_block * (F.col("blocks") - spread) - 1))
+    possible = F.greatest(F.col("sure"), F.floor(per_block * (F.col("blocks") + spread) + 1)) + 1
     bounded = (
         wishes.withColumn("total", F.sum("wish").over(shard)).where("total > 0")
         .withColumn("blocks", F.round("total").cast("long"))
@@ -73,9 +78,9 @@ def block_quotas(wishes: DataFrame) -> DataFrame:
         .withColumn("open", F.col("blocks") - F.sum("sure").over(shard))
     )
     bids = bounded.withColumn("block", F.explode(F.sequence(F.col("sure") + 1, F.col("possible"))))
-    best = Window.partitionBy("shard").orderBy(F.desc("bid"), F.col("source").asc_nulls_last(), "block")
+    best = Window.partitionBy("shard").orderBy(F.desc("bid"), F.xxhash64("shard", "source"), F.col("source").asc_nulls_last(), "block")
     won = (
-        bids.withColumn("bid", F.col("wish") / (2 * F.col("block") - 1))
+        bids.withColumn("bid", F.col("wish") / (2 * (F.col("block") + F.col("shift")) - 1))
         .withColumn("won", (F.row_number().over(best) <= F.col("open")) & (F.col("bid") > 0))
     )
     return won.groupBy("shard", "source").agg((F.max("sure") + F.sum(F.col("won").cast("long"))).alias("quota"))
@@ -122,7 +127,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
                     .otherwise(0.0))
     )
     shelf = saved(shelf, "mix-shelf")
-    quotas = block_quotas(shelf.select("shard", "source", "wish")).select(
+    # Steps of the golden ratio, from a start of its own for each source, fill the range evenly over the shards.
+    step = F.pmod(F.xxhash64("source", F.lit(seed)) / float(1 << 64) + F.col("shard") * ((5**0.5 - 1) / 2), F.lit(1.0))
+    quotas = block_quotas(shelf.select("shard", "source", "wish", F.greatest(step - 0.5, F.lit(-0.499999)).alias("shift"))).select(
         F.col("shard").alias("in_shard"), F.col("source").alias("name"), "quota")
     plan = (
         shelf.join(quotas, (F.col("shard") == F.col("in_shard")) & F.col("source").eqNullSafe(F.col("name")), "left")
@@ -161,10 +168,10 @@ def mixed_documents(docs: DataFrame, **mix) -> DataFrame:
     """
     copies = mix_sources(docs, **mix).groupBy(F.col("doc_id").alias("mix_id")).agg(F.min("copies").alias("mix_copies"))
     turns = F.coalesce("mix_copies", F.lit(1))
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
     return (
-        docs.join(copies, F.col("doc_id") == F.col("mix_id"), "left").where(turns > 0)
-        .withColumn("mix_turn", F.explode(F.sequence(F.lit(1).cast("long"), turns.cast("long"))))
-        .select(*[docs[c] for c in docs.columns])
+        whole.join(copies, F.col("doc.doc_id") == F.col("mix_id"), "left").where(turns > 0)
+        .select("doc", F.explode(F.sequence(F.lit(1).cast("long"), turns.cast("long"))).alias("turn")).select("doc.*")
     )
 
 

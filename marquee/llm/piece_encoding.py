@@ -25,6 +25,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.common import free_name
 from marquee.sources.tables import read_table
 
 SPACE = "▁"
@@ -317,7 +318,8 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
                 yield pd.DataFrame({"pieces": pieces, "exact": exact})
 
     columns = [F.col(c) for c in docs.columns if c not in ("pieces", "exact")]
-    return docs.select(*columns, encode("text").alias("encoded_text")).select(*columns, "encoded_text.*")
+    encoded = free_name(docs, "encoded_text")
+    return docs.select(*columns, encode("text").alias(encoded)).select(*columns, f"{encoded}.*")
 
 
 def decode_texts(encoded: DataFrame, model_path: str, column: str = "text") -> DataFrame:

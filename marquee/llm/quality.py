@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.common import free_name
 from marquee.llm.hashing import NOT_BLANK, distinct, mixed, word_hashes
 from marquee.llm.labelled import collect_features, held_out, labelled_sample
 from marquee.sources.tables import read_table
@@ -155,8 +156,9 @@ def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The documents whose quality score reaches the threshold."""
-    scored = score_quality(docs, fit_quality(docs, labels), "quality_score")
-    return scored.where(F.col("quality_score") >= threshold).select(*docs.columns)
+    score = free_name(docs, "quality_score")
+    scored = score_quality(docs, fit_quality(docs, labels), score)
+    return scored.where(F.col(score) >= threshold).select(*docs.columns)
 
 
 def score_all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

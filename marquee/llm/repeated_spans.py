@@ -28,7 +28,7 @@ from marquee.sources.tables import read_table
 SPAN, GRAM = 200, 64
 # The most strings in a run, from the first pass over the texts to the last.
 RUN_STRINGS = (SPAN - GRAM + 1, 16, 4, 1)
-MARK_BITS = 25
+PLACE_BITS = 31  # no text is longer
 
 
 def window_minima(keys: np.ndarray, width: int) -> np.ndarray:
@@ -46,8 +46,8 @@ def anchor_places(sums: np.ndarray) -> np.ndarray:
     """Where the anchor of every string starts, from the text's running sums."""
     places = np.arange(len(sums) - GRAM)
     names = stretch_hashes(sums, places, places + GRAM)
-    keys = (names & ~np.uint64((1 << 28) - 1)) | places.astype(np.uint64)
-    return (window_minima(keys, SPAN - GRAM + 1) & np.uint64((1 << 28) - 1)).astype(np.int64)
+    keys = (names & ~np.uint64((1 << PLACE_BITS) - 1)) | places.astype(np.uint64)
+    return (window_minima(keys, SPAN - GRAM + 1) & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
 
 
 def run_starts(anchor: np.ndarray, strings: int) -> np.ndarray:
@@ -62,17 +62,6 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
 
-def marks(doc: np.ndarray | int, first: np.ndarray) -> np.ndarray:
-    """The slot of each (document, position) in the fixed-size bitmap of runs to cut."""
-    doc = np.asarray(doc, np.int64).astype(np.uint64)
-    return (mixed(first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + doc) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
-
-
-@F.pandas_udf(T.LongType())
-def _slot(doc: pd.Series, first: pd.Series) -> pd.Series:
-    return pd.Series(marks(doc.to_numpy(), first.to_numpy()))
-
-
 def packed(parts: Iterator[dict[str, np.ndarray]], rows: int = 200_000) -> Iterator[pd.DataFrame]:
     """The rows found in many documents, in frames of at least ``rows`` rows: a frame for each document would cost more than its search."""
     held, count = [], 0
@@ -86,52 +75,39 @@ def packed(parts: Iterator[dict[str, np.ndarray]], rows: int = 200_000) -> Itera
         yield pd.DataFrame({name: np.concatenate([p[name] for p in held]) for name in held[0]})
 
 
-def string_runs(docs: DataFrame, strings: int, within: int = 0, starts: DataFrame | None = None) -> DataFrame:
+def string_runs(pieces: DataFrame, strings: int) -> DataFrame:
     """Runs of up to ``strings`` strings: ``name`` (hash of the core), ``around`` (hash of the
-    surroundings), ``doc_id``, ``first`` and ``last``.
+    surroundings), and where they are: ``row`` and ``at`` of the piece, ``first`` and ``last`` string.
 
-    With ``starts``, only what lies in the runs of up to ``within`` strings that begin there. They
-    become a bitmap of fixed size; runs that share a slot by chance are judged again too.
+    ``pieces`` holds bytes of the texts: ``row`` names the text, ``at`` the place in it where ``body`` begins.
     """
-    sent = None if starts is None else docs.sparkSession.sparkContext.broadcast(slot_bitmap(starts))
-
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
         for batch in batches:
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                data = _bytes(text)
+            for row, at, body in zip(batch["row"], batch["at"], batch["body"]):
+                data = np.frombuffer(body, np.uint8)
                 if len(data) < SPAN:
                     continue
                 sums = running_sums(data)
                 anchor = anchor_places(sums)
                 first = run_starts(anchor, strings)
                 last = np.concatenate((first[1:], [len(anchor)])) - 1
-                if sent is not None:
-                    outer = run_starts(anchor, within)
-                    slot = marks(doc, outer)
-                    asked = (sent.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
-                    inside = np.repeat(asked, np.diff(outer, append=len(anchor)))[first]
-                    first, last = first[inside], last[inside]
-                if len(first):
-                    offset = anchor[first] - first
-                    core = first + offset % strings
-                    name = stretch_hashes(sums, core, core - strings + 1 + SPAN) + (offset // strings).astype(np.uint64)
-                    around = mixed(stretch_hashes(sums, first, last + SPAN) + offset.astype(np.uint64))
-                    yield {"name": name.view(np.int64), "around": around.view(np.int64), "doc_id": np.full(len(first), doc),
-                           "first": first, "last": last}
-
-    return docs.select("doc_id", "text").mapInPandas(
-        lambda batches: packed(read(batches)), "name long, around long, doc_id long, first int, last int")
-
-
-def slot_bitmap(starts: DataFrame) -> np.ndarray:
-    """The slots of ``doc_id`` and ``first`` as one bitmap of ``2 ** MARK_BITS`` bits."""
-    pages = starts.select((_slot("doc_id", "first") + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("page")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
-    bits = np.zeros((1 << MARK_BITS) // 8, np.uint8)
-    for row in pages:
-        start = (row["page"] - 1) * 4096
-        bits[start : start + 4096] = np.frombuffer(row["bits"], np.uint8)
-    return bits
+                offset = anchor[first] - first
+                core = first + offset % strings
+                name = stretch_hashes(sums, core, core - strings + 1 + SPAN) + (offset // strings).astype(np.uint64)
+                around = mixed(stretch_hashes(sums, first, last + SPAN) + offset.astype(np.uint64))
+                yield {"name": name.view(np.int64), "around": around.view(np.int64), "row": np.full(len(first), row),
+                       "at": np.full(len(first), at), "first": first + at, "last": last + at}
+
+    return pieces.select("row", "at", "body").mapInPandas(
+        lambda batches: packed(read(batches)), "name long, around long, row long, at int, first int, last int")
+
+
+def cut_out(pieces: DataFrame, runs: DataFrame) -> DataFrame:
+    """The bytes of each of the ``runs``, as pieces of their own."""
+    asked = runs.select("row", "at", "first", "last")
+    start, size = F.col("first") - F.col("at") + 1, F.col("last") - F.col("first") + SPAN
+    return probably_among(pieces, "row", asked).join(asked, ["row", "at"]).select(
+        "row", F.col("first").alias("at"), F.substring("body", start, size).alias("body"))
 
 
 def judged(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -145,13 +121,13 @@ def judged(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     runs = saved(runs, "string-runs")
     cores = saved(runs.groupBy("name").count().where("count > 1").select("name"), "repeated-cores")
     filed = probably_among(runs, "name", cores)
-    one = F.struct("doc_id", "first")
+    one = F.struct("row", "at", "first", "last")
     kinds = saved(filed.groupBy("around").agg(F.count("*").alias("size"), F.min("name").alias("name"), F.min(one).alias("one")),
                   "run-kinds")
     repeated = kinds.where("size > 1").select("around")
     whole = probably_among(filed, "around", repeated).join(repeated, "around", "left_semi")
     varied = kinds.groupBy("name").count().where("count > 1").select("name")
-    return whole.select("doc_id", "first", "last"), kinds.join(varied, "name", "left_semi").select("one.*")
+    return whole.select("row", "first", "last"), kinds.join(varied, "name", "left_semi").select("one.*")
 
 
 @F.pandas_udf(T.StructType().add("n_bytes", T.LongType()).add("n_removed", T.LongType()).add("n_spans", T.LongType())
@@ -177,18 +153,24 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     A string is repeated when it also starts anywhere else, in the same or
     another document; strings never run across documents. Returns one row per
-    document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs
+    row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs
     removed), ``kept`` (UTF-8 bytes left) and ``kept_sha256``. Null texts are
-    empty. Ids are taken to be unique; rows without an id are left whole.
+    empty. Rows may share an id or lack one: a row is known by a hash of id
+    and text, and equal rows repeat each other.
+
+    Texts are searched once. Runs that stay in doubt are cut out of them, and
+    only these short pieces are searched again, so the work follows the corpus
+    and the edges of its repeated passages.
     """
-    known = docs.where("doc_id is not null")
-    whole, unsure = judged(string_runs(known, RUN_STRINGS[0]))
-    for within, strings in zip(RUN_STRINGS, RUN_STRINGS[1:]):
-        more, unsure = judged(string_runs(known, strings, within, unsure))
+    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    pieces = keyed.select("row", F.lit(0).alias("at"), F.coalesce("text", F.lit("")).cast("binary").alias("body"))
+    whole, doubtful = judged(string_runs(pieces, RUN_STRINGS[0]))
+    for strings in RUN_STRINGS[1:]:
+        pieces = saved(cut_out(pieces, saved(doubtful, "doubtful-runs")), "doubtful-pieces")
+        more, doubtful = judged(string_runs(pieces, strings))
         whole = whole.union(more)
-    spans = whole.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    cut = docs.select("doc_id", "text").join(spans, "doc_id", "left").select(
-        "doc_id", _cut("text", F.col("spans.first"), F.col("spans.last")).alias("c"))
+    spans = whole.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    cut = keyed.join(spans, "row", "left").select("doc_id", _cut("text", F.col("spans.first"), F.col("spans.last")).alias("c"))
     return cut.select("doc_id", "c.*")
 
 

@@ -16,6 +16,8 @@ from marquee.sources.tables import read_table
 
 # A slot that outgrows its share of a shard is split into this many parts.
 PARTS = 64
+# Copies of a text stay together until they would fill a shard to this much of an even share.
+FULL = 1.25
 
 
 def slot_sizes(rows: DataFrame, shards: int) -> DataFrame:
@@ -97,20 +99,28 @@ def shard_documents(docs: DataFrame, map_path: str, shards: int = 40, slots: int
     Returns ``doc_id``, ``size`` (UTF-8 bytes plus 16), ``text_crc32``,
     ``shard``, ``place`` (0 and up within the shard, without gaps),
     ``virtual_slot`` and ``map_version``. Shards hold nearly equal bytes.
-    Copies of a text share a slot, and so a shard, unless together they
-    outgrow a shard; then documents spread by id. Null texts count as
+    Copies of a text share a slot and a shard. Only a text whose copies
+    together take more than ``FULL`` times an even shard is spread, by id;
+    other texts in its slot stay whole. Null texts count as
     empty. Repeated rows have places of their own.
 
     ``slot_map`` is an earlier version to edit. Texts are read once; ids and
     sizes are shuffled by slot, never by shard, so tasks stay small. The map
-    sent to all executors has at most ``slots`` rows and ``PARTS`` more for
-    each of at most ``shards`` split slots.
+    sent to all executors has at most ``slots`` rows and twice ``PARTS`` more
+    for each of at most ``shards`` split slots.
     """
-    text_hash = F.xxhash64(whole_text())
     rows = saved(docs.select(
         "doc_id", (byte_count() + 16).alias("size"), F.crc32(whole_text()).alias("text_crc32"),
-        F.pmod(text_hash, F.lit(slots)).cast("int").alias("slot"),
-        F.pmod(F.xxhash64("doc_id", text_hash), F.lit(PARTS)).cast("int").alias("part")), "sharded-rows")
+        F.xxhash64(whole_text()).alias("text_hash")), "sharded-rows")
+    even = (rows.agg(F.sum("size")).first()[0] or 0) / shards
+    # Fewer texts than shards can be that large.
+    large = rows.groupBy("text_hash").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > FULL * even).select(
+        F.col("text_hash").alias("large_text"))
+    by_id = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(PARTS)) + PARTS
+    by_text = F.pmod(F.xxhash64("text_hash"), F.lit(PARTS))
+    rows = rows.join(F.broadcast(large), F.col("text_hash") == F.col("large_text"), "left").select(
+        "doc_id", "size", "text_crc32", F.pmod("text_hash", F.lit(slots)).cast("int").alias("slot"),
+        F.when(F.col("large_text").isNotNull(), by_id).otherwise(by_text).cast("int").alias("part"))
     placed = save_slot_map(balance_slots(slot_sizes(rows, shards), shards, slot_map), map_path)
     before = Window.partitionBy("shard").orderBy("slot", "part").rowsBetween(Window.unboundedPreceding, -1)
     lookup = placed.select(

@@ -67,6 +67,25 @@ def test_mixing_meets_its_targets(docs, empty):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_every_one_of_many_sources_meets_its_target(spark):
+    rows = spark.range(12_000).selectExpr("id as doc_id", "repeat('word ', 100) as text", "concat('s', lpad(id % 300, 3, '0')) as source")
+    mixed = mixing.mix_sources(rows, shard_rows=400).groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect()
+    met = {r["source"]: r["taken"] / r["target"] for r in mixed}
+    assert len(met) == 300 and 0.88 < min(met.values()) and max(met.values()) < 1.12
+    weights = {r["source"]: r["target"] for r in mixed}
+    assert weights["s000"] == 8000 and weights["s002"] == pytest.approx(2 * weights["s001"])
+
+
+def test_columns_of_any_name_pass_through(spark, docs, tables):
+    names = ["label", "quality_score", "mix_id", "mix_copies", "turn", "encoded_text", "doc"]
+    wide = docs.select("*", *[F.lit(name).alias(name) for name in names])
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    for result in (quality.good_documents(wide, labels), mixing.mixed_documents(wide),
+                   piece_encoding.encode_texts(wide, piece_encoding.default_model())):
+        assert result.columns[: len(wide.columns)] == wide.columns
+        assert {tuple(r) for r in result.select(names).collect()} <= {tuple(names)}
+
+
 def test_highest_quotients(spark):
     wishes = {"a": 5.3, "b": 3.1, "c": 1.4, "d": 0.2}
     got = mixing.block_quotas(spark.createDataFrame([(0, s, w) for s, w in wishes.items()], "shard long, source string, wish double"))
@@ -102,6 +121,18 @@ def test_shards_are_even_and_edits_move_few_slots(spark, docs, empty, scratch):
     assert sharding.shard_documents(empty, scratch + "/none").count() == 0
 
 
+def test_only_a_text_too_large_for_a_shard_is_spread(spark, scratch):
+    sizes = {0: (100, 900), 1: (3, 4000), 2: (1, 20_000)}
+    rows = [(1000 * t + i, chr(97 + t) * size) for t, (count, size) in sizes.items() for i in range(count)]
+    rows += [(10_000 + i, f"text {i // 2} " * 100) for i in range(120)]
+    placed = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), scratch + "/map", shards=12, slots=2).collect()
+    texts = dict(rows)
+    shards = {}
+    for r in placed:
+        shards.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+    assert [text[0] for text, where in shards.items() if len(where) > 1] == ["a"]
+
+
 def test_near_duplicates_match_brute_force(docs, empty):
     runs = {r[0]: set(minhash_dedup.shingles(r[1] or "").tolist()) for r in made_up_rows()}
     group = {i: i for i in runs}
@@ -176,6 +207,32 @@ def test_repeated_passages_match_brute_force(docs, empty):
     assert repeated_spans.without_repeats(empty).count() == 0
 
 
+def test_repeated_passages_in_rows_that_share_or_lack_an_id(spark):
+    rng = random.Random(9)
+    passage, other = ("".join(rng.choices("abcdef ", k=400)) for _ in range(2))
+    rows = [(1, f"start {passage} end"), (1, "short"), (None, passage), (None, f"{other}!"), (2, other), (3, "".join(rng.choices("xyz", k=900))),
+            (4, "twice " * 50), (4, "twice " * 50)]
+    found = repeated_spans.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r["doc_id"]), r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])[:12]) for r in found) == sorted([
+        ("1", 410, 400, 1, b"start  end"), ("1", 5, 0, 0, b"short"), ("None", 400, 400, 1, b""), ("None", 401, 400, 1, b"!"),
+        ("2", 400, 400, 1, b""), ("3", 900, 0, 0, rows[5][1][:12].encode()), ("4", 300, 300, 1, b""), ("4", 300, 300, 1, b"")])
+    assert all(r["kept_sha256"] == hashlib.sha256(r["kept"]).hexdigest() for r in found)
+
+
+def test_doubtful_runs_grow_with_the_corpus_only(spark):
+    """Rows searched again for each megabyte, in invented texts of which some share passages."""
+    def searched(count):
+        rng = random.Random(count)
+        shared = ["".join(rng.choices("abcdefgh ", k=300)) for _ in range(count // 10)]
+        texts = ["".join(rng.choices("abcdefgh ", k=2000)) + (shared[i // 3] if i % 3 == 0 and i // 3 < len(shared) else "") for i in range(count)]
+        texts += shared
+        pieces = spark.createDataFrame([(i, 0, t.encode()) for i, t in enumerate(texts)], "row long, at int, body binary")
+        _, doubtful = repeated_spans.judged(repeated_spans.string_runs(pieces, repeated_spans.RUN_STRINGS[0]))
+        return repeated_spans.string_runs(repeated_spans.cut_out(pieces, doubtful), repeated_spans.RUN_STRINGS[1]).count() / count
+
+    assert searched(2000) < 1.3 * searched(200)
+
+
 def test_pieces_and_tokens_equal_the_libraries(docs, empty):
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer
