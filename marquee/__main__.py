@@ -1,12 +1,13 @@
 """Run one named job over a folder of tables and write its result.
 
     python -m marquee top_rated_movies /data/tables /data/out/top_rated
-    python -m marquee upsert_catalog /data/tables /data/out/catalog --table /data/warehouse/movies
+    python -m marquee upsert_catalog /data/tables /data/out/catalog --table movies
     python -m marquee --list
 
 Jobs whose work is a side effect (snapshots, loads, streams) write that
 output under ``spark.checkpoint.dir`` as well; the result written here is
-what they return.
+what they return. Warehouse tables are looked up in the catalogue of a Hive
+metastore, so that they last from one run to the next.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?", help="folder of <table>.parquet files")
     parser.add_argument("output", nargs="?", help="where to write the job's result")
     parser.add_argument("--format", default="parquet", help="output format (parquet, json, csv ...)")
-    parser.add_argument("--table", help="the warehouse table that a load adds to")
+    parser.add_argument("--table", help="name of the warehouse table that a load adds to")
     parser.add_argument("--workdir", help="folder that the daily run keeps between runs")
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -58,7 +59,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"{args.job} needs --{' and --'.join(extra)}")
     from marquee.session import build_session
 
-    spark = build_session(args.master, app_name=f"marquee-{args.job}")
+    lasting = {"spark.sql.catalogImplementation": "hive"} if "table" in extra else {}
+    spark = build_session(args.master, app_name=f"marquee-{args.job}", **lasting)
     available[args.job](spark, args.tables_dir, **extra).write.mode("overwrite").format(args.format).save(args.output)
     return 0
 

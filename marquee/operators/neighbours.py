@@ -4,7 +4,8 @@ Distances are squared Euclidean, computed in double and rounded to 6
 decimals before ranking; ties go to the smaller ``movie_id``, then the
 smaller ``content``. Queries and documents are cut into bounded hash blocks
 (see :mod:`marquee.operators.blocks`); only document ids, movie ids and
-vectors are replicated across blocks. Each block pair is scored in one
+vectors are replicated across blocks, and equal query vectors are searched
+once. Each block pair is scored in one
 Arrow-batched pandas task with numpy and yields only its top ``k`` per
 query (plus documents tied on distance and movie id); content and metadata
 join back onto those candidates, and a final per-query window ranks them.
@@ -13,7 +14,7 @@ Nothing proportional to queries x documents is ever shuffled or held at once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -26,21 +27,37 @@ from marquee.session import checkpoint_root
 
 DEFAULT_K = 5
 DISTANCE_DECIMALS = 6
-QUERIES_PER_BLOCK = 512
-DOCUMENTS_PER_BLOCK = 4096
-# Queries scored together inside a task (bounds the temporary difference array).
-QUERY_CHUNK = 16
+QUERIES_PER_BLOCK = 16_384
+DOCUMENTS_PER_BLOCK = 2048
+# Queries scored together inside a task (bounds the temporary distance array).
+QUERY_CHUNK = 512
+# More than a distance can change by rounding it, and than the matrix product can be off.
+SLACK = 2e-6
 
 
 def squared_distances(queries: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Exact squared Euclidean distances in double, rounded to 6 decimals."""
-    q = queries.astype(np.float64)
+    diff = queries.astype(np.float64)[:, None, :] - docs.astype(np.float64)[None, :, :]
+    return np.round(np.einsum("ijk,ijk->ij", diff, diff), DISTANCE_DECIMALS)
+
+
+def nearest(queries: np.ndarray, docs: np.ndarray, movie_ids: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, the documents that :func:`top_k_indices` picks and their exact distances.
+
+    A matrix product estimates all distances; only documents that may be among
+    the ``k`` best are measured exactly.
+    """
     d = docs.astype(np.float64)
-    out = np.empty((q.shape[0], d.shape[0]), dtype=np.float64)
-    for start in range(0, q.shape[0], QUERY_CHUNK):
-        diff = q[start:start + QUERY_CHUNK, None, :] - d[None, :, :]
-        out[start:start + QUERY_CHUNK] = np.einsum("ijk,ijk->ij", diff, diff)
-    return np.round(out, DISTANCE_DECIMALS)
+    norms = (d * d).sum(1)
+    for start in range(0, len(queries), QUERY_CHUNK):
+        q = queries[start:start + QUERY_CHUNK].astype(np.float64)
+        rough = norms - 2 * q @ d.T
+        last = np.partition(rough, min(k, len(d)) - 1, axis=1)[:, min(k, len(d)) - 1]
+        for query, row, bound in zip(q, rough, last):
+            likely = np.flatnonzero(row <= bound + SLACK)
+            exact = squared_distances(query[None], d[likely])
+            best = top_k_indices(exact, movie_ids[likely], k)[0]
+            yield likely[best], exact[0, best]
 
 
 def top_k_indices(dist: np.ndarray, movie_ids: np.ndarray, k: int) -> list[np.ndarray]:
@@ -84,14 +101,13 @@ def score_groups(q_tagged: DataFrame, d_tagged: DataFrame, keys: Sequence[str],
     def score(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
         if q.empty or d.empty:
             return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
-        dist = squared_distances(as_matrix(q["embedding"]), as_matrix(d["embedding"]))
-        picks = top_k_indices(dist, d["movie_id"].to_numpy(), k)
+        picks, distances = zip(*nearest(as_matrix(q["embedding"]), as_matrix(d["embedding"]), d["movie_id"].to_numpy(), k))
         q_idx = np.repeat(np.arange(len(q)), [len(p) for p in picks])
         d_idx = np.concatenate(picks)
         out = q[qcols].iloc[q_idx].reset_index(drop=True)
         out["_doc"] = d["_doc"].to_numpy()[d_idx]
         out["movie_id"] = d["movie_id"].to_numpy()[d_idx]
-        out["distance"] = dist[q_idx, d_idx]
+        out["distance"] = np.concatenate(distances)
         return out
 
     return q_tagged.groupBy(*keys).cogroup(d_tagged.groupBy(*keys)).applyInPandas(score, schema)
@@ -146,4 +162,8 @@ def rank_neighbours(candidates: DataFrame, query_key: Sequence[str], k: int = DE
 def exact_knn(queries: DataFrame, query_key: Sequence[str], docs: DataFrame,
               carry: Sequence[str] = (), k: int = DEFAULT_K) -> DataFrame:
     """The ``k`` nearest documents of every query, ranked 1..k."""
-    return rank_neighbours(knn_candidates(queries, query_key, docs, carry, k), query_key, k)
+    checkpoint_root(queries.sparkSession)
+    asked = queries.select(*query_key, "embedding").checkpoint(eager=True)
+    distinct = asked.select("embedding").distinct().withColumn("_query", F.monotonically_increasing_id()).checkpoint(eager=True)
+    found = rank_neighbours(knn_candidates(distinct, ["_query"], docs, carry, k), ["_query"], k)
+    return asked.join(distinct, "embedding").drop("embedding").join(found, "_query").drop("_query")
