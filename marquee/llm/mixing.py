@@ -62,8 +62,8 @@ def block_quotas(wishes: DataFrame) -> DataFrame:
     are compared, never all blocks.
 
     A column ``shift`` (between -0.5 and 0.5) moves the point from which a
-    source's fraction of a block is rounded up. When it takes all values over
-    the shards, a source that is rounded down in one is rounded up in another.
+    source's fraction of a block is rounded up, so that what it loses by
+    rounding in one shard can come back in another.
     """
     wishes = wishes if "shift" in wishes.columns else wishes.withColumn("shift", F.lit(0.0))
     shard = Window.partitionBy("shard")
@@ -127,9 +127,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
                     .otherwise(0.0))
     )
     shelf = saved(shelf, "mix-shelf")
-    # Steps of the golden ratio, from a start of its own for each source, fill the range evenly over the shards.
-    step = F.pmod(F.xxhash64("source", F.lit(seed)) / float(1 << 64) + F.col("shard") * ((5**0.5 - 1) / 2), F.lit(1.0))
-    quotas = block_quotas(shelf.select("shard", "source", "wish", F.greatest(step - 0.5, F.lit(-0.499999)).alias("shift"))).select(
+    # The fraction of a block that a source is owed from earlier shards counts in the next one. There is one row
+    # for each shard and source here, whatever the number of documents.
+    earlier = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    owed = F.coalesce(F.sum("wish").over(earlier), F.lit(0.0)) + F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
+    whole = F.col("wish") == F.round("wish")  # nothing to round, such as where a source gives all it may
+    shift = F.when(whole, 0.0).otherwise(F.greatest(0.5 - F.pmod(owed, F.lit(1.0)), F.lit(-0.499999)))
+    quotas = block_quotas(shelf.select("shard", "source", "wish", shift.alias("shift"))).select(
         F.col("shard").alias("in_shard"), F.col("source").alias("name"), "quota")
     plan = (
         shelf.join(quotas, (F.col("shard") == F.col("in_shard")) & F.col("source").eqNullSafe(F.col("name")), "left")
