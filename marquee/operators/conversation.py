@@ -44,6 +44,13 @@ def questions(turns: DataFrame) -> DataFrame:
     )
 
 
+def answers(turns: DataFrame) -> DataFrame:
+    """Every question that has an answer with text: ``(conv_id, turn, answer)``, with the question's turn."""
+    return _session_turns(turns).where("is_question AND answer IS NOT NULL").select(
+        "conv_id", F.col("turn").cast("int"), "answer"
+    )
+
+
 def chat_history(turns: DataFrame) -> DataFrame:
     """For every question, the earlier answered pairs since the last reset.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,3 +54,39 @@ def longest_title(found: DataFrame) -> DataFrame:
     """For each ``text`` the longest of its titles, the earliest of equally long ones."""
     best = F.min(F.struct((-F.length("title")).alias("length"), F.expr("instr(text, title)").alias("place"), "title"))
     return found.groupBy("text").agg(best.alias("best")).select("text", "best.title")
+
+
+def standing_titles(text: str, titles: Sequence[str]) -> list[str]:
+    """The ``titles`` that stand in ``text`` as words of their own.
+
+    No letter or decimal digit of any script may touch a title, and a title
+    that stands only inside longer ones does not count.
+    """
+    spans = []
+    for title in titles:
+        start = text.find(title)
+        while start >= 0:
+            end = start + len(title)
+            if not any(c.isalpha() or c.isdecimal() for c in text[max(start - 1, 0) : start] + text[end : end + 1]):
+                spans.append((start, -end, title))
+            start = text.find(title, start + 1)
+    found, reached = set(), 0
+    for _, end, title in sorted(spans):
+        if -end > reached:
+            found.add(title)
+            reached = -end
+    return sorted(found)
+
+
+def titles_standing_in_texts(titles: DataFrame, texts: DataFrame) -> DataFrame:
+    """Every ``text`` with every ``title`` that stands in it as words of its own, outside longer titles.
+
+    Both tables hold distinct values. What one row gathers is bounded by the text itself.
+    """
+    @F.pandas_udf("array<string>")
+    def standing(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for text, held in batches:
+            yield pd.Series([standing_titles(t, h) for t, h in zip(text, held)], dtype=object)
+
+    held = titles_in_texts(titles, texts).groupBy("text").agg(F.collect_list("title").alias("titles"))
+    return held.select("text", F.explode(standing("text", "titles")).alias("title"))

@@ -45,3 +45,20 @@ def also_viewed(views: DataFrame, most: int = 5, least_shared: int = 2, block_mo
     order = Window.partitionBy("movie_id").orderBy(F.desc("score"), F.desc("shared"), "other_id")
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
     return ranked.select("movie_id", F.col("rank").cast("int"), "other_id", "shared", "score")
+
+
+def rising_movies(lookups: DataFrame, most: int = 10) -> DataFrame:
+    """For each ``week`` the ``most`` movies whose lookups rose most over the week before.
+
+    ``lookups`` holds one row per ``week`` (its Monday) and ``movie_id``. Only
+    movies that rose are listed; ties go to more lookups, then to the smaller id.
+    """
+    days = F.datediff("week", F.lit("1970-01-05").cast("date"))
+    week_before = Window.partitionBy("movie_id").orderBy("day").rangeBetween(-7, -7)
+    chart = Window.partitionBy("week").orderBy(F.desc("rise"), F.desc("lookups"), "movie_id")
+    return (
+        lookups.withColumn("day", days)
+        .withColumn("rise", F.col("lookups") - F.coalesce(F.sum("lookups").over(week_before), F.lit(0)))
+        .where("rise > 0").withColumn("rank", F.row_number().over(chart)).where(F.col("rank") <= most)
+        .select("week", "rank", "movie_id", "lookups", "rise")
+    )

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators import catalog as cat
-from marquee.operators import views
+from marquee.operators import clicks, views
 from marquee.operators.blocks import paired_blocks
 from marquee.operators.quality import quality_report
 from marquee.operators.requests import movie_lookups, title_searches
 from marquee.schemas import WAREHOUSE_COLUMNS
-from marquee.session import checkpoint_root
+from marquee.session import checkpoint_root, work_path
 from marquee.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # Rows per block when every logged search term is matched against every title.
 TERMS_PER_BLOCK = 1024
 TITLES_PER_BLOCK = 16384
@@ -162,6 +166,24 @@ def also_viewed_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("client_ip").alias("client"), F.col("movie_id").cast("int").alias("movie_id")))
 
 
+def search_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged title search with the results that its client went on to open.
+
+    Saves the searches, share clicked and mean reciprocal rank of each term
+    under the work folder, and logs where, with the share over all searches.
+    """
+    requests = api_requests(spark, tables_dir).withColumnRenamed("client_ip", "client").where("client IS NOT NULL")
+    searches = title_searches(requests, keep=("client", "ts"))
+    checkpoint_root(spark)
+    terms = searches.select("term").distinct().checkpoint(eager=True)
+    matches = term_matches(terms, catalog_movies(spark, tables_dir)).select("term", "movie_id", "rank").checkpoint(eager=True)
+    found = clicks.search_clicks(searches, movie_lookups(requests, keep=("client", "ts")), matches).checkpoint(eager=True)
+    report = work_path(spark, "search_quality")
+    clicks.search_quality(found).write.parquet(report)
+    log.info("searches with a click: %s; by term in %s", found.agg(F.avg((F.col("clicks") > 0).cast("double"))).first()[0], report)
+    return found
+
+
 def search_zero_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged title searches whose term matches no title: term, requests, last seen.
 

@@ -38,6 +38,7 @@ SQL_FILES = {
     "movie_history": "movie_history.sql",
     "reconcile_catalog": "reconcile_catalog.sql",
     "also_viewed_movies": "also_viewed_movies.sql",
+    "trending_movies": "trending_movies.sql",
 }
 
 

@@ -13,7 +13,7 @@ from marquee.operators import approx_neighbours, conversation, documents, neighb
 from marquee.operators.retrieve import CITED_SOURCES, SOURCE_FIELDS, retrieve
 from marquee.operators.retrieve import source_citations as cite
 from marquee.operators.catalog import lower_columns
-from marquee.operators.titles import comparable, longest_title, titles_in_texts
+from marquee.operators.titles import comparable, longest_title, titles_in_texts, titles_standing_in_texts
 from marquee.session import checkpoint_root, work_path
 from marquee.sources import vectors as vector_store
 from marquee.sources import warehouse
@@ -151,6 +151,19 @@ def source_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cite(ranked_sources(spark, tables_dir), CITED_SOURCES)
 
 
+def catalogue_titles(movies: DataFrame) -> DataFrame:
+    """Each distinct ``title`` as compared with other texts, and ``movies``, its distinct ids."""
+    return movies.select(comparable(F.col("title")).alias("title"), "movie_id").where("title != ''").groupBy("title").agg(
+        F.count_distinct("movie_id").alias("movies"))
+
+
+def with_source_ranks(named: DataFrame, sources: DataFrame, titles: DataFrame) -> DataFrame:
+    """``conv_id``, ``turn`` and ``title`` with the title's ``movies`` and its best ``rank`` among the question's sources."""
+    ranks = sources.groupBy("conv_id", "turn", comparable(F.col("title")).alias("title")).agg(F.min("rank").alias("rank"))
+    return named.join(titles, "title").join(ranks, ["conv_id", "turn", "title"], "left").select(
+        "conv_id", "turn", "title", "movies", "rank")
+
+
 def named_title_ranks(questions: DataFrame, sources: DataFrame, movies: DataFrame) -> DataFrame:
     """For each question that names a catalogue title, where that title stands among its sources.
 
@@ -158,13 +171,29 @@ def named_title_ranks(questions: DataFrame, sources: DataFrame, movies: DataFram
     ``title``, ``movies`` (distinct ids with that title) and ``rank`` (null
     when no source has it).
     """
-    titled = movies.select(comparable(F.col("title")).alias("title"), "movie_id").where("title != ''")
+    titles = catalogue_titles(movies)
     asked = questions.select("conv_id", "turn", F.lower("question").alias("text"))
-    named = longest_title(titles_in_texts(titled.select("title").distinct(), asked.select("text").distinct()))
-    counts = titled.groupBy("title").agg(F.count_distinct("movie_id").alias("movies"))
-    ranks = sources.groupBy("conv_id", "turn", comparable(F.col("title")).alias("title")).agg(F.min("rank").alias("rank"))
-    return asked.join(named, "text").join(counts, "title").join(ranks, ["conv_id", "turn", "title"], "left").select(
-        "conv_id", "turn", "title", "movies", "rank")
+    named = longest_title(titles_in_texts(titles.select("title"), asked.select("text").distinct()))
+    return with_source_ranks(asked.join(named, "text"), sources, titles)
+
+
+def answer_title_ranks(answers: DataFrame, sources: DataFrame, movies: DataFrame) -> DataFrame:
+    """For each catalogue title that an answer names, where it stands among the question's sources.
+
+    Titles count where they stand as words of their own and outside longer
+    titles. The columns are those of ``named_title_ranks``.
+    """
+    titles = catalogue_titles(movies)
+    given = answers.select("conv_id", "turn", F.lower("answer").alias("text"))
+    named = titles_standing_in_texts(titles.select("title"), given.select("text").distinct())
+    return with_source_ranks(given.join(named, "text"), sources, titles)
+
+
+def share_outside_sources(answers: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``answers``, those ``naming`` a movie, and the share of all that name one ``outside`` their sources."""
+    strays = ranks.groupBy("conv_id", "turn").agg(F.max(F.col("rank").isNull().cast("int")).alias("stray"))
+    return answers.join(strays, ["conv_id", "turn"], "left").agg(
+        F.count("*").alias("answers"), F.count("stray").alias("naming"), F.avg(F.coalesce("stray", F.lit(0))).alias("outside"))
 
 
 def retrieval_quality(ranks: DataFrame) -> DataFrame:
@@ -181,6 +210,15 @@ def evaluate_retrieval(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranks
 
 
+def audit_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalogue title that a recorded answer names, and its rank among the question's sources; logs the share of
+    answers that name a movie outside their sources."""
+    given = conversation.answers(chat_turns(spark, tables_dir))
+    ranks = answer_title_ranks(given, ranked_sources(spark, tables_dir), catalog_movies(spark, tables_dir)).checkpoint(eager=True)
+    log.info("answers naming movies outside their sources: %s", share_outside_sources(given, ranks).first())
+    return ranks
+
+
 def answer_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The answer prompt of every chat question: context, history and question."""
     history = chat_history(spark, tables_dir)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.operators.catalog import lower_columns
 from marquee.session import work_path
+from marquee.sources.tables import read_table
 from marquee.streaming import drain
 from marquee.streaming import metrics as live
 from marquee.streaming.sources import table_stream, topic_stream
@@ -34,3 +36,10 @@ def streaming_request_histogram(spark: SparkSession, tables_dir: str) -> DataFra
     log = table_stream(spark, tables_dir, "api_requests")
     return live.request_histogram(log, work_path(spark, "request_histogram"),
                                   work_path(spark, "request_histogram_checkpoint"))
+
+
+def trending_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten movies of each week whose lookups rose most, over the request log read as a stream."""
+    log = table_stream(spark, tables_dir, "api_requests")
+    movies = lower_columns(read_table(spark, tables_dir, "catalog_movies"))
+    return live.weekly_chart(log, movies, work_path(spark, "trending"), work_path(spark, "trending_checkpoint"))

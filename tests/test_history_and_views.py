@@ -10,6 +10,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from marquee.operators.clicks import search_clicks, search_quality
 from marquee.operators.history import valid_at, version_history
 from marquee.operators.reconcile import reconcile
 from marquee.operators.views import also_viewed
@@ -94,3 +95,38 @@ def test_genres_of_a_batch_are_replaced(spark):
     except Exception as error:
         assert "stopped" in str(error)
     assert rows(spark.table(name)) == [(1, 6), (1, 9)]
+
+
+def test_search_clicks_with_a_very_active_client(spark):
+    rng = random.Random(8)
+    matches = [("sea", m, r) for r, m in enumerate([4, 7, 4, 9, 2, 5], 1)] + [("sun", m, r) for r, m in enumerate([1, 4], 1)]
+    log = []
+    for request in range(400):  # one client sends most requests, and many at the same moment
+        client, ts = rng.choice(["busy"] * 6 + ["a", "b", "c", None]), dt.datetime(2026, 1, 1) + dt.timedelta(minutes=rng.randrange(90))
+        search = (rng.choice(["sea", "sun", "none"]), rng.choice([1, 3, 50])) if rng.random() < 0.15 else None
+        log.append((client, ts, request, search, rng.choice([1, 2, 4, 5, 7, 9, 2**40, None])))
+    opened, last = defaultdict(list), {}
+    for client, ts, request, search, movie in sorted((r for r in log if r[0]), key=lambda r: r[:3]):
+        if search:
+            last[client] = request
+            opened[request] = []
+        elif client in last:
+            opened[last[client]].append(movie)
+    wanted = []
+    for _, _, request, search, _ in log:
+        if request in opened:
+            listed = [(m, r) for t, m, r in matches if t == search[0] and r <= search[1]]
+            hits = [m for m in opened[request] if m in dict(listed)]
+            first = hits[0] if hits else None
+            wanted.append((request, search[0], len(listed), len(set(hits)), first, min((r for m, r in listed if m == first), default=None)))
+    searches = spark.createDataFrame([(c, t, q, *s) for c, t, q, s, _ in log if s], "client string, ts timestamp, request_id long, term string, limit int")
+    lookups = spark.createDataFrame([(c, t, q, m) for c, t, q, s, m in log if not s], "client string, ts timestamp, request_id long, movie_id long")
+    results = spark.createDataFrame(matches, "term string, movie_id int, rank int")
+    found = search_clicks(searches, lookups, results)
+    assert sorted(map(tuple, found.collect())) == sorted(wanted) and sum(w[3] for w in wanted) > 20
+    sea = [w for w in wanted if w[1] == "sea"]
+    report = {r["term"]: r for r in search_quality(found).collect()}["sea"]
+    assert report["searches"] == len(sea) and math.isclose(report["clicked"], sum(w[3] > 0 for w in sea) / len(sea))
+    assert math.isclose(report["mean_reciprocal_rank"], sum(1 / w[5] for w in sea if w[5]) / len(sea))
+    assert {r["clicks"] for r in search_clicks(searches, lookups.limit(0), results).collect()} == {0}
+    assert search_clicks(searches.limit(0), lookups, results).count() == 0

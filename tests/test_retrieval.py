@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import hashlib
 
 import numpy as np
@@ -203,3 +205,35 @@ def test_a_refresh_encodes_only_new_texts(spark, scratch):
     anew = refresh_vectors(later, table)
     assert {r["reused"] for r in anew.collect()} == {False}
     assert sorted(map(str, anew.drop("reused").collect())) == sorted(map(str, movie_vectors(later).collect()))
+
+
+def test_titles_standing_in_answers_equal_a_check_of_every_place(spark):
+    from marquee.operators.titles import titles_standing_in_texts
+
+    rng = random.Random(5)
+    titles = ["sea", "the sea", "sea of", "of", "a", "é", "100%", "7", "sea sea", "?!", "the", "of a 7"]
+    texts = [rng.choice(["", " "]).join(rng.choices(["sea", "the ", " of ", "a", "é", "100%", "7", "?!", " ", "b", "٣", "_"], k=14)) for _ in range(150)]
+    texts = sorted(set(texts)) + [None, ""]
+    wanted = set()
+    for text in filter(None, texts):
+        places = [(i, i + len(t), t) for t in titles for i in range(len(text)) if text.startswith(t, i)
+                  and not (i and text[i - 1].isalnum()) and not text[i + len(t) : i + len(t) + 1].isalnum()]
+        wanted |= {(text, t) for i, j, t in places if not any(a <= i and j <= b and b - a > j - i for a, b, _ in places)}
+    found = titles_standing_in_texts(spark.createDataFrame([(t,) for t in titles], "title string"), spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert sorted(map(tuple, found.collect())) == sorted(wanted) and len(wanted) > 100
+
+
+def test_answers_are_held_against_their_sources(spark):
+    from marquee.operators.conversation import answers
+    from marquee.plans.retrieval import answer_title_ranks, share_outside_sources
+
+    # A chat made up for the test.
+    turns = [(1, 0, "user", "Any good film?"), (1, 1, "assistant", "HARBOR LIGHTS, or Dunes."), (1, 1, "assistant", "HARBOR LIGHTS, or Dunes."),
+             (1, 2, "user", "reset"), (1, 3, "assistant", "Dunes"), (2, 0, "user", "And now?"), (2, 1, "assistant", "No idea, sanddunes"),
+             (3, 0, "user", "Hello?"), (3, 1, "assistant", None), (4, 0, "user", "Which?"), (4, 1, "assistant", "Dunes")]
+    given = answers(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
+    movies = movie_rows(spark, {"title": " Harbor Lights "}, {"title": " Harbor Lights "}, {"movie_id": 2, "title": "harbor lights"}, {"movie_id": 3, "title": "Dunes"})
+    sources = spark.createDataFrame([(1, 0, 1, "Other"), (1, 0, 2, "Harbor Lights"), (4, 0, 4, "dunes")], "conv_id long, turn int, rank int, title string")
+    ranks = answer_title_ranks(given, sources, movies)
+    assert sorted(map(tuple, ranks.collect())) == [(1, 0, "dunes", 1, None), (1, 0, "harbor lights", 2, 2), (4, 0, "dunes", 1, 4)]
+    assert [round(v, 6) for v in share_outside_sources(given, ranks).first()] == [3, 2, round(1 / 3, 6)]

@@ -107,3 +107,17 @@ def test_a_batch_run_again_changes_nothing(spark, scratch):
     movie_rows(spark, {"movie_id": 2, "rating": 5.0}).coalesce(1).write.mode("append").parquet(movies)
     second = live.live_gauges(file_stream(spark, movies), out, f"{scratch}/another").collect()
     assert [tuple(r) for r in first] == [(1, 9.0, 1)] and [tuple(r) for r in second] == [(2, 7.0, 1)]
+
+
+def test_weekly_chart_counts_late_and_resent_lookups_once(spark, scratch):
+    def arrive(*rows):
+        table = spark.createDataFrame([(q, dt.datetime(2026, *day, 12), f"/movies/{m}", "GET") for q, day, m in rows],
+                                      "request_id long, ts timestamp, endpoint string, method string")
+        table.coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        chart = live.weekly_chart(file_stream(spark, f"{scratch}/log"), movies, f"{scratch}/out", f"{scratch}/ckpt")
+        return sorted((r["week"].day, *tuple(r)[1:]) for r in chart.collect())
+
+    movies = movie_rows(spark, {"movie_id": 1}, {"movie_id": 1}, {"movie_id": 2})
+    # 5 and 12 January 2026 are Mondays; movie 3 is unknown.
+    assert arrive((1, (1, 5), 1), (2, (1, 11), 1), (3, (1, 12), 1), (4, (1, 12), 3), (5, (1, 13), 2)) == [(5, 1, 1, 2, 2), (12, 1, 2, 1, 1)]
+    assert arrive((5, (1, 13), 2), (6, (1, 7), 2), (7, (1, 18), 1), (8, (1, 18), 1)) == [(5, 1, 1, 2, 2), (5, 2, 2, 1, 1), (12, 1, 1, 3, 1)]
