@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.encoder import ENCODER_NAME
 from marquee.operators import approx_neighbours, conversation, documents, neighbours, prompts
+from marquee.operators.latent import fit_latent_encoder
 from marquee.operators.retrieve import CITED_SOURCES, SOURCE_FIELDS, retrieve
 from marquee.operators.retrieve import source_citations as cite
 from marquee.operators.catalog import lower_columns
@@ -53,6 +54,12 @@ def embed_movie_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.embed_text(docs, "content").select("movie_id", "content", "embedding")
 
 
+def semantic_embed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every movie document with a vector whose meaning is learnt from the catalogue's own texts."""
+    docs = movie_documents(spark, tables_dir).select("movie_id", "content")
+    return documents.embed_text(docs, "content", encoder=fit_latent_encoder(docs, "content"))
+
+
 def movie_vectors(movies: DataFrame) -> DataFrame:
     """Documents, vectors and the encoder name: the rows of the vector table."""
     docs = documents.embed_text(documents.movie_documents(movies), "content")

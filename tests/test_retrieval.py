@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import random
-
 import hashlib
+import random
 
 import numpy as np
 import pytest
@@ -237,3 +236,39 @@ def test_answers_are_held_against_their_sources(spark):
     ranks = answer_title_ranks(given, sources, movies)
     assert sorted(map(tuple, ranks.collect())) == [(1, 0, "dunes", 1, None), (1, 0, "harbor lights", 2, 2), (4, 0, "dunes", 1, 4)]
     assert [round(v, 6) for v in share_outside_sources(given, ranks).first()] == [3, 2, round(1 / 3, 6)]
+
+
+def test_latent_encoder_keeps_the_strongest_directions(spark):
+    from marquee.operators.latent import SLOTS, fit_latent_encoder, unit_rows, word_slots
+
+    rng = random.Random(2)
+    themes = [["sea", "boat", "wave"], ["gun", "horse", "dust"], ["moon", "ship", "alien", "star"]]
+    texts = [" ".join(["film", *rng.choices(rng.choice(themes), k=4), rng.choice("abcdefgh")]) for _ in range(300)]
+    table = spark.createDataFrame([(t,) for t in texts] + [(None,), ("",), ("?!",)], "text string").repartition(5)
+    encoder = fit_latent_encoder(table, "text", dims=4, rounds=8)
+    held = np.zeros((len(texts), SLOTS))
+    for row, text in zip(held, texts):
+        row[word_slots(text)] = 1
+    used = np.flatnonzero(held.any(0))
+    weights = np.log(len(texts) / held[:, used].sum(0))
+    axes = np.linalg.svd(unit_rows(held[:, used] * weights), full_matrices=False)[2][:4]
+    expected = unit_rows(held[:, used] * weights @ axes.T)
+    coded = {r["text"]: r["vector"] for r in documents.embed_text(table, "text", "vector", encoder=encoder).collect()}
+    found = np.array([coded[t] for t in texts])
+    assert np.allclose(found @ found.T, expected @ expected.T, atol=1e-3)
+    assert coded[None] == coded[""] == coded["?!"] == [0.0] * 4
+    assert not fit_latent_encoder(table.limit(0), "text", dims=4).axes.any()
+
+
+def test_latent_encoder_retrieves_named_titles_better_than_the_lexical_one(spark, tables):
+    from marquee.operators.latent import fit_latent_encoder
+    from marquee.operators.retrieve import retrieve
+    from marquee.plans import retrieval
+
+    movies, questions = retrieval.catalog_movies(spark, tables), conversation.questions(retrieval.chat_turns(spark, tables))
+    docs = documents.movie_documents(movies)
+    found = []
+    for encoder in (None, fit_latent_encoder(docs, "content")):
+        sources = retrieve(questions, documents.embed_text(docs, "content", encoder=encoder), encoder=encoder)
+        found.append(retrieval.retrieval_quality(retrieval.named_title_ranks(questions, sources, movies)).first())
+    assert found[1]["found"] > 2 * found[0]["found"] and found[1]["mean_reciprocal_rank"] > 2 * found[0]["mean_reciprocal_rank"]
