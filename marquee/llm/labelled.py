@@ -32,6 +32,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     )
 
 
+def unlabelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """At most ``rows`` documents that have no label, drawn by hash, as :func:`labelled_sample` gives them, with label 0."""
+    known = labels.where(F.col(label).isNotNull()).select(F.col("doc_id").alias("labelled_id")).distinct()
+    ids = (
+        docs.select("doc_id").join(known, F.col("doc_id") == F.col("labelled_id"), "left_anti").where("doc_id is not null")
+        .distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select(F.col("doc_id").alias("drawn_id"))
+    )
+    return (
+        docs.select("doc_id", "text").join(F.broadcast(ids), F.col("doc_id") == F.col("drawn_id"))
+        .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.lit(0).alias("label"))
+    )
+
+
 def collect_features(sample: DataFrame, features: Callable[[str], np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """The sample's sparse features and labels, computed by the executors.
 

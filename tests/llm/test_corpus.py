@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -282,6 +283,23 @@ def test_toxic_texts_are_found_with_few_labels(spark, data_root, tables):
         assert sum(r["toxic"] for r in graded if r["wanted"] == 0) < 0.05 * len(graded)
 
 
+def test_two_dozen_labels_and_texts_without_labels_find_insults():
+    """Made-up texts: common words, rare words and, in a tenth of them, two of six invented insults."""
+    rng = random.Random(8)
+    rare = [f"rare{k}" for k in range(400)]
+    insults = ["blotterhead", "murkface", "snigwit", "crumblurk", "drosselpot", "vilefink"]
+
+    def text(toxic):
+        return " ".join(rng.choices(WORDS, k=30) + rng.choices(rare, k=12) + (rng.sample(insults, 2) if toxic else []))
+
+    marks = np.arange(24) % 2 == 1
+    words = [toxicity.text_words(text(m)) for m in marks]
+    others = [toxicity.text_words(text(k % 10 == 0)) for k in range(1500)]
+    model = toxicity.fit_texts(words, marks, others)
+    assert (model.severity(pd.Series([text(True) for _ in range(50)])) >= 0.5).mean() > 0.9
+    assert (model.severity(pd.Series([text(False) for _ in range(200)])) >= 0.5).mean() < 0.03
+
+
 def test_pipeline_stages_keep_their_columns(spark, tables, docs):
     kept = docs
     for _, stage in corpus_pipeline.STAGES[:-1]:
