@@ -123,7 +123,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) ->
     """
     rows, marks = collect_features(labelled_sample(docs, labels, "quality", sample_rows), text_grams)
     good = marks > 0
-    if len(rows) < 10 or good.all() or not good.any():
+    if good.all() or not good.any():
         share = (good.sum() + 1) / (len(rows) + 2)
         return QualityModel(np.zeros(1 << SLOT_BITS, np.float32), 0.0, 1.0, float(np.log(share / (1 - share))))
     apart = np.arange(len(rows)) % 5 == 0
