@@ -9,12 +9,12 @@ from marquee.session import work_path
 from marquee.sources.tables import read_table
 from marquee.streaming import drain
 from marquee.streaming import metrics as live
-from marquee.streaming.sources import table_stream, topic_stream
+from marquee.streaming.sources import table_files, table_stream, topic_stream
 
 
 def drain_movie_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the movie topic from the earliest offset into a raw JSON Lines snapshot."""
-    messages = topic_stream(spark, folder=tables_dir, glob="movie_messages.parquet")
+    messages = topic_stream(spark, **table_files(spark, tables_dir, "movie_messages"))
     landed = drain.drain_topic(messages, work_path(spark, "raw_snapshot"), work_path(spark, "drain_checkpoint"))
     return landed.drop("msg_ts")
 

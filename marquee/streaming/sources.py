@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.session import is_folder
+from marquee.sources.tables import table_path
+
 
 def topic_stream(spark: SparkSession, kafka_options: dict | None = None, folder: str | None = None,
                  glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,6 +49,15 @@ def file_stream(spark: SparkSession, folder: str, glob: str | None = None,
     return stream.schema(schema).parquet(folder)
 
 
+def table_files(spark: SparkSession, tables_dir: str, name: str) -> dict[str, str]:
+    """The ``folder`` and ``glob`` that find the files of table ``name``.
+
+    A table is a folder of files, as Spark writes it, or one file beside other tables.
+    """
+    path = table_path(tables_dir, name)
+    return {"folder": path} if is_folder(spark, path) else {"folder": tables_dir, "glob": f"{name}.parquet"}
+
+
 def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Appended files of table ``name`` in ``tables_dir`` as a stream."""
     return file_stream(spark, tables_dir, glob=f"{name}.parquet")

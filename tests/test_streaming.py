@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from marquee.operators import metrics
+from marquee.plans import streams
 from marquee.sources import warehouse
 from marquee.streaming import drain
 from marquee.streaming import metrics as live
@@ -121,3 +122,10 @@ def test_weekly_chart_counts_late_and_resent_lookups_once(spark, scratch):
     # 5 and 12 January 2026 are Mondays; movie 3 is unknown.
     assert arrive((1, (1, 5), 1), (2, (1, 11), 1), (3, (1, 12), 1), (4, (1, 12), 3), (5, (1, 13), 2)) == [(5, 1, 1, 2, 2), (12, 1, 2, 1, 1)]
     assert arrive((5, (1, 13), 2), (6, (1, 7), 2), (7, (1, 18), 1), (8, (1, 18), 1)) == [(5, 1, 1, 2, 2), (5, 2, 2, 1, 1), (12, 1, 1, 3, 1)]
+
+
+def test_a_topic_kept_as_a_folder_is_drained_whole(spark, scratch):
+    # Topic messages made up for the test.
+    for offset in (0, 1):
+        write_messages(spark, f"{scratch}/movie_messages.parquet", [msg(offset, offset, '{"id": %d, "title": "a"}' % offset)], "part")
+    assert sorted(r["id"] for r in streams.drain_movie_topic(spark, scratch).collect()) == [0, 1]
