@@ -60,4 +60,4 @@ def table_files(spark: SparkSession, tables_dir: str, name: str) -> dict[str, st
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Appended files of table ``name`` in ``tables_dir`` as a stream."""
-    return file_stream(spark, tables_dir, glob=f"{name}.parquet")
+    return file_stream(spark, **table_files(spark, tables_dir, name))

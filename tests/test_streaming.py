@@ -129,3 +129,9 @@ def test_a_topic_kept_as_a_folder_is_drained_whole(spark, scratch):
     for offset in (0, 1):
         write_messages(spark, f"{scratch}/movie_messages.parquet", [msg(offset, offset, '{"id": %d, "title": "a"}' % offset)], "part")
     assert sorted(r["id"] for r in streams.drain_movie_topic(spark, scratch).collect()) == [0, 1]
+
+
+def test_gauges_read_a_table_kept_as_a_folder(spark, scratch):
+    for rating in (9.0, 5.0):
+        movie_rows(spark, {"rating": rating}).coalesce(1).write.mode("append").parquet(f"{scratch}/catalog_movies.parquet")
+    assert tuple(streams.live_catalog_gauges(spark, scratch).first()) == (2, 7.0, 1)
