@@ -135,3 +135,16 @@ def test_gauges_read_a_table_kept_as_a_folder(spark, scratch):
     for rating in (9.0, 5.0):
         movie_rows(spark, {"rating": rating}).coalesce(1).write.mode("append").parquet(f"{scratch}/catalog_movies.parquet")
     assert tuple(streams.live_catalog_gauges(spark, scratch).first()) == (2, 7.0, 1)
+
+
+def log_folder(spark, tables_dir, *rows):
+    """A request log kept as a folder, with one file for each row of id, day of January, endpoint and seconds."""
+    for request, day, endpoint, seconds in rows:
+        spark.createDataFrame([(request, dt.datetime(2026, 1, day, 12), endpoint, "GET", seconds)],
+                              "request_id long, ts timestamp, endpoint string, method string, duration_s double"
+                              ).coalesce(1).write.mode("append").parquet(f"{tables_dir}/api_requests.parquet")
+
+
+def test_request_counts_read_a_log_kept_as_a_folder(spark, scratch):
+    log_folder(spark, scratch, (1, 5, "/movies", 0.1), (1, 5, "/movies", 0.1), (2, 5, "/movies", 0.1))
+    assert [tuple(r) for r in streams.streaming_request_counts(spark, scratch).collect()] == [("/movies", "GET", 2)]
