@@ -148,3 +148,8 @@ def log_folder(spark, tables_dir, *rows):
 def test_request_counts_read_a_log_kept_as_a_folder(spark, scratch):
     log_folder(spark, scratch, (1, 5, "/movies", 0.1), (1, 5, "/movies", 0.1), (2, 5, "/movies", 0.1))
     assert [tuple(r) for r in streams.streaming_request_counts(spark, scratch).collect()] == [("/movies", "GET", 2)]
+
+
+def test_the_request_histogram_reads_a_log_kept_as_a_folder(spark, scratch):
+    log_folder(spark, scratch, (1, 5, "/movies", 0.1), (2, 5, "/movies", 3.0))
+    assert max(r["cumulative"] for r in streams.streaming_request_histogram(spark, scratch).collect()) == 2
