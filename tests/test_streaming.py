@@ -153,3 +153,9 @@ def test_request_counts_read_a_log_kept_as_a_folder(spark, scratch):
 def test_the_request_histogram_reads_a_log_kept_as_a_folder(spark, scratch):
     log_folder(spark, scratch, (1, 5, "/movies", 0.1), (2, 5, "/movies", 3.0))
     assert max(r["cumulative"] for r in streams.streaming_request_histogram(spark, scratch).collect()) == 2
+
+
+def test_the_weekly_chart_reads_a_log_kept_as_a_folder(spark, scratch):
+    movie_rows(spark, {"movie_id": 1}).write.parquet(f"{scratch}/catalog_movies.parquet")
+    log_folder(spark, scratch, (1, 5, "/movies/1", 0.1), (2, 6, "/movies/1", 0.1))
+    assert [tuple(r)[1:] for r in streams.trending_movies(spark, scratch).collect()] == [(1, 1, 2, 2)]
