@@ -29,7 +29,6 @@ from marquee.operators.neighbours import (
     DEFAULT_K,
     DOCUMENTS_PER_BLOCK,
     QUERIES_PER_BLOCK,
-    as_matrix,
     attach_documents,
     numbered_documents,
     rank_neighbours,
@@ -81,7 +80,7 @@ def probe_cells(queries: DataFrame, centroids: np.ndarray, sizes: np.ndarray, pr
     def nearest(embeddings: pd.Series) -> pd.Series:
         if embeddings.empty:
             return pd.Series([], dtype=object)
-        order = _nearest_cells(as_matrix(embeddings).astype(np.float64), centroids)
+        order = _nearest_cells(np.stack(embeddings).astype(np.float64), centroids)
         reach = np.cumsum(sizes[order], axis=1)
         need = np.minimum(k, reach[:, -1])[:, None]
         counts = np.maximum(probes, (reach < need).sum(axis=1) + 1)

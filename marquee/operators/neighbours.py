@@ -2,89 +2,103 @@
 
 Distances are squared Euclidean, computed in double and rounded to 6
 decimals before ranking; ties go to the smaller ``movie_id``, then the
-smaller ``content``. Queries and documents are cut into bounded hash blocks
-(see :mod:`marquee.operators.blocks`); only document ids, movie ids and
-vectors are replicated across blocks, and equal query vectors are searched
-once. Each block pair is scored in one
-Arrow-batched pandas task with numpy and yields only its top ``k`` per
-query (plus documents tied on distance and movie id); content and metadata
-join back onto those candidates, and a final per-query window ranks them.
-Nothing proportional to queries x documents is ever shuffled or held at once.
+smaller ``content``. Equal query vectors are searched once. Queries and
+documents are cut into hash blocks (see :mod:`marquee.operators.blocks`) that
+are as large as a task can hold, since every row is copied once for each block
+of the other side. Only document ids, movie ids and vectors are copied. Each
+block pair is scored in one Arrow task with numpy and yields only its top ``k``
+per query (plus documents tied on distance and movie id). The best of all
+blocks are picked before content and metadata join back onto them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.operators.blocks import paired_blocks
+from marquee.operators.blocks import block_count, paired_blocks
 from marquee.session import checkpoint_root
 
 DEFAULT_K = 5
 DISTANCE_DECIMALS = 6
-QUERIES_PER_BLOCK = 16_384
-DOCUMENTS_PER_BLOCK = 2048
-# Queries scored together inside a task (bounds the temporary distance array).
-QUERY_CHUNK = 512
-# More than a distance can change by rounding it, and than the matrix product can be off.
-SLACK = 2e-6
-
-
-def squared_distances(queries: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """Exact squared Euclidean distances in double, rounded to 6 decimals."""
-    diff = queries.astype(np.float64)[:, None, :] - docs.astype(np.float64)[None, :, :]
-    return np.round(np.einsum("ijk,ijk->ij", diff, diff), DISTANCE_DECIMALS)
-
-
-def nearest(queries: np.ndarray, docs: np.ndarray, movie_ids: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each query, the documents that :func:`top_k_indices` picks and their exact distances.
-
-    A matrix product estimates all distances; only documents that may be among
-    the ``k`` best are measured exactly.
+# At 64 dimensions a full block of vectors takes 64 MB.
+QUERIES_PER_BLOCK = 262_144
+DOCUMENTS_PER_BLOCK = 262_144
+# Fewer documents are still cut into about this many blocks, to occupy a cluster.
+LEAST_BLOCKS = 32
+LEAST_BLOCK_DOCUMENTS = 2048
+# Queries and documents compared at once inside a task (bounds the temporary distances).
+QUERY_CHUNK = 1024
+DOCUMENT_CHUNK = 4096
+# Pairs measured exactly at once.
+PAIR_CHUNK = 1 << 17
+
+
+def pair_distances(queries: np.ndarray, docs: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distances of queries ``i`` and documents ``j`` in double, rounded to 6 decimals."""
+    found = [np.zeros(0)]
+    for at in range(0, len(i), PAIR_CHUNK):
+        diff = queries[i[at:at + PAIR_CHUNK]].astype(np.float64) - docs[j[at:at + PAIR_CHUNK]]
+        found.append(np.round(np.einsum("ij,ij->i", diff, diff), DISTANCE_DECIMALS))
+    return np.concatenate(found)
+
+
+def best_of_each(rows: np.ndarray, distances: np.ndarray, movie_ids: np.ndarray, k: int) -> np.ndarray:
+    """Positions, in order of row, of each row's ``k`` best by distance and movie id and of all tied with the last on both."""
+    order = np.lexsort((movie_ids, distances, rows))
+    rows, distances, movie_ids = rows[order], distances[order], movie_ids[order]
+    first = np.searchsorted(rows, rows)
+    last = np.minimum(first + k - 1, len(rows) - 1)
+    tied = (distances == distances[last]) & (movie_ids == movie_ids[last])
+    return order[(np.arange(len(rows)) - first < k) | tied]
+
+
+def nearest(queries: np.ndarray, docs: np.ndarray, movie_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each query's best documents as positions of query and document and their exact distance.
+
+    A matrix product in single precision estimates all distances, less the
+    query's own square. Only documents that may be among the ``k`` best so far
+    are measured exactly.
     """
-    d = docs.astype(np.float64)
-    norms = (d * d).sum(1)
+    squares = np.einsum("ij,ij->i", docs, docs)
+    longest = float(np.sqrt(squares.max(initial=0)))
+    sides = np.column_stack((docs, squares))
+    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
     for start in range(0, len(queries), QUERY_CHUNK):
-        q = queries[start:start + QUERY_CHUNK].astype(np.float64)
-        rough = norms - 2 * q @ d.T
-        last = np.partition(rough, min(k, len(d)) - 1, axis=1)[:, min(k, len(d)) - 1]
-        for query, row, bound in zip(q, rough, last):
-            likely = np.flatnonzero(row <= bound + SLACK)
-            exact = squared_distances(query[None], d[likely])
-            best = top_k_indices(exact, movie_ids[likely], k)[0]
-            yield likely[best], exact[0, best]
-
-
-def top_k_indices(dist: np.ndarray, movie_ids: np.ndarray, k: int) -> list[np.ndarray]:
-    """Per query row, indices of every document whose ``(distance, movie_id)``
-    is no greater than that of the k-th best.
-
-    That is the ``k`` best plus any document tied with the k-th on both
-    distance and movie id; the final ranking breaks those ties by content.
-    """
-    n = dist.shape[1]
-    kk = min(k, n)
-    out = []
-    for row in dist:
-        if n > kk:
-            kth = np.partition(row, kk - 1)[kk - 1]
-            cand = np.flatnonzero(row <= kth)
-        else:
-            cand = np.arange(n)
-        order = cand[np.lexsort((movie_ids[cand], row[cand]))]
-        last = order[kk - 1]
-        keep = (row[order] < row[last]) | ((row[order] == row[last]) & (movie_ids[order] <= movie_ids[last]))
-        out.append(order[keep])
-    return out
-
-
-def as_matrix(values: pd.Series) -> np.ndarray:
-    return np.stack([np.asarray(v, dtype=np.float32) for v in values]) if len(values) else np.empty((0, 0))
+        q = queries[start:start + QUERY_CHUNK]
+        own = (q.astype(np.float64) ** 2).sum(1)
+        # More than rounding can change a distance, and than both estimates can be off.
+        slack = 2e-6 + 2.0 ** -22 * (q.shape[1] + 3) * longest * (np.sqrt(own) + longest)
+        other = np.column_stack((-2 * q, np.ones(len(q), np.float32)))
+        row, doc, distance = found[0]
+        for at in range(0, len(docs), DOCUMENT_CHUNK):
+            rough = other @ sides[at:at + DOCUMENT_CHUNK].T
+            if at == 0:
+                bound = np.partition(rough, min(k, rough.shape[1]) - 1, axis=1)[:, min(k, rough.shape[1]) - 1]
+            i, j = np.nonzero(rough <= (bound + slack).astype(np.float32)[:, None])
+            if at and not len(i):
+                continue
+            row, doc = np.concatenate((row, i)), np.concatenate((doc, j + at))
+            distance = np.concatenate((distance, pair_distances(q, docs, i, j + at)))
+            best = best_of_each(row, distance, movie_ids[doc], k)
+            row, doc, distance = row[best], doc[best], distance[best]
+            first = np.searchsorted(row, np.arange(len(q)))
+            full = np.searchsorted(row, np.arange(len(q)), "right") - first >= k
+            bound = np.where(full, distance[np.minimum(first + k - 1, len(row) - 1)] - own, np.inf)
+        found.append((row + start, doc, distance))
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
+def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """One row for each vector, in single precision."""
+    values = np.concatenate([np.zeros(0, np.float32)] + [c.flatten().to_numpy(zero_copy_only=False) for c in vectors.chunks])
+    return values.astype(np.float32, copy=False).reshape(len(vectors), -1) if len(vectors) else np.zeros((0, 0), np.float32)
 
 
 CANDIDATE_FIELDS = [T.StructField("_doc", T.LongType()), T.StructField("movie_id", T.IntegerType()),
@@ -98,19 +112,21 @@ def score_groups(q_tagged: DataFrame, d_tagged: DataFrame, keys: Sequence[str],
     qcols = list(qcols)
     schema = T.StructType(list(q_fields) + CANDIDATE_FIELDS)
 
-    def score(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or d.empty:
-            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
-        picks, distances = zip(*nearest(as_matrix(q["embedding"]), as_matrix(d["embedding"]), d["movie_id"].to_numpy(), k))
-        q_idx = np.repeat(np.arange(len(q)), [len(p) for p in picks])
-        d_idx = np.concatenate(picks)
-        out = q[qcols].iloc[q_idx].reset_index(drop=True)
-        out["_doc"] = d["_doc"].to_numpy()[d_idx]
-        out["movie_id"] = d["movie_id"].to_numpy()[d_idx]
-        out["distance"] = np.concatenate(distances)
-        return out
+    def score(q: pa.Table, d: pa.Table) -> pa.Table:
+        row, doc, distance = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+        if len(q) and len(d):
+            row, doc, distance = nearest(as_matrix(q["embedding"]), as_matrix(d["embedding"]), d["movie_id"].to_numpy(), k)
+        picked = d.select(["_doc", "movie_id"]).take(pa.array(doc))
+        columns = {c: q[c].take(pa.array(row)) for c in qcols}
+        return pa.table({**columns, "_doc": picked["_doc"], "movie_id": picked["movie_id"], "distance": distance})
+
+    return q_tagged.groupBy(*keys).cogroup(d_tagged.groupBy(*keys)).applyInArrow(score, schema)
+
 
-    return q_tagged.groupBy(*keys).cogroup(d_tagged.groupBy(*keys)).applyInPandas(score, schema)
+def best_candidates(candidates: DataFrame, query_key: Sequence[str], k: int) -> DataFrame:
+    """Each query's ``k`` best by distance and movie id, and all tied with the last on both."""
+    order = Window.partitionBy(*query_key).orderBy("distance", "movie_id")
+    return candidates.withColumn("_place", F.rank().over(order)).where(F.col("_place") <= k).drop("_place")
 
 
 def numbered_documents(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -130,7 +146,7 @@ def knn_candidates(queries: DataFrame, query_key: Sequence[str], docs: DataFrame
                    carry: Sequence[str] = (), k: int = DEFAULT_K,
                    queries_per_block: int = QUERIES_PER_BLOCK,
                    documents_per_block: int = DOCUMENTS_PER_BLOCK) -> DataFrame:
-    """Up to ``k`` best documents (plus exact ties) per query per document block,
+    """The ``k`` best documents (plus exact ties) of every query,
     with ``movie_id``, ``content``, the ``carry`` columns and ``distance``.
 
     Only ids, movie ids and vectors are replicated across blocks; content and
@@ -143,12 +159,17 @@ def knn_candidates(queries: DataFrame, query_key: Sequence[str], docs: DataFrame
     # lineage stays short if an executor is lost.
     q_side = queries.select(*qcols, "embedding").checkpoint(eager=True)
     numbered = numbered_documents(docs, carry)
+    n_queries, n_docs = q_side.count(), numbered.count()
+    documents_per_block = min(documents_per_block, max(LEAST_BLOCK_DOCUMENTS, math.ceil(n_docs / LEAST_BLOCKS)))
     q_tagged, d_tagged = paired_blocks(
         q_side, qcols, queries_per_block,
-        numbered.select("_doc", "movie_id", "embedding"), ["_doc"], documents_per_block,
+        numbered.select("_doc", "movie_id", "embedding"), ["_doc"], documents_per_block, n_queries, n_docs,
     )
+    # More partitions than block pairs, so that few tasks get two of these heavy groups.
+    pairs = block_count(n_queries, queries_per_block) * block_count(n_docs, documents_per_block)
+    q_tagged, d_tagged = (side.repartition(4 * pairs, "_lb", "_rb") for side in (q_tagged, d_tagged))
     cands = score_groups(q_tagged, d_tagged, ["_lb", "_rb"], qcols, [queries.schema[c] for c in qcols], k)
-    return attach_documents(cands, numbered, carry)
+    return attach_documents(best_candidates(cands, qcols, k), numbered, carry)
 
 
 def rank_neighbours(candidates: DataFrame, query_key: Sequence[str], k: int = DEFAULT_K) -> DataFrame:
@@ -159,11 +180,16 @@ def rank_neighbours(candidates: DataFrame, query_key: Sequence[str], k: int = DE
     return candidates.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
-def exact_knn(queries: DataFrame, query_key: Sequence[str], docs: DataFrame,
-              carry: Sequence[str] = (), k: int = DEFAULT_K) -> DataFrame:
-    """The ``k`` nearest documents of every query, ranked 1..k."""
+def search_distinct(queries: DataFrame, query_key: Sequence[str], search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``search`` finds for each distinct query vector, numbered ``_query``, given to every query that has it."""
     checkpoint_root(queries.sparkSession)
     asked = queries.select(*query_key, "embedding").checkpoint(eager=True)
     distinct = asked.select("embedding").distinct().withColumn("_query", F.monotonically_increasing_id()).checkpoint(eager=True)
-    found = rank_neighbours(knn_candidates(distinct, ["_query"], docs, carry, k), ["_query"], k)
-    return asked.join(distinct, "embedding").drop("embedding").join(found, "_query").drop("_query")
+    return asked.join(distinct, "embedding").drop("embedding").join(search(distinct), "_query").drop("_query")
+
+
+def exact_knn(queries: DataFrame, query_key: Sequence[str], docs: DataFrame,
+              carry: Sequence[str] = (), k: int = DEFAULT_K) -> DataFrame:
+    """The ``k`` nearest documents of every query, ranked 1..k."""
+    return search_distinct(queries, query_key, lambda distinct: rank_neighbours(
+        knn_candidates(distinct, ["_query"], docs, carry, k), ["_query"], k))

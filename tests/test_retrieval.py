@@ -83,6 +83,29 @@ def test_exact_knn_matches_brute_force_across_blocks(spark):
         assert [(m, pytest.approx(dd)) for _, m, dd in sorted(rows)] == want[t]
 
 
+def test_only_the_best_of_all_blocks_become_candidates(spark):
+    _, _, _, qdf, ddf = vector_frames(spark)
+    unique = ddf.withColumn("movie_id", F.regexp_extract("content", r"\d+", 0).cast("int"))
+    cand = neighbours.knn_candidates(qdf, ["conv_id", "turn"], unique, k=5, queries_per_block=7, documents_per_block=37)
+    assert {r["count"] for r in cand.groupBy("turn").count().collect()} == {5}
+
+
+def test_nearest_keeps_ties_over_all_chunks(monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERY_CHUNK", 3)
+    monkeypatch.setattr(neighbours, "DOCUMENT_CHUNK", 4)
+    monkeypatch.setattr(neighbours, "PAIR_CHUNK", 5)
+    rng = np.random.default_rng(1)
+    docs, ids = rng.integers(0, 2, (50, 4)).astype(np.float32), rng.integers(0, 9, 50)
+    queries = rng.integers(0, 2, (10, 4)).astype(np.float32)
+    for k in (1, 5, 60):
+        row, doc, distance = neighbours.nearest(queries, docs, ids, k)
+        for i, q in enumerate(queries):
+            ranks = list(zip(((docs - q) ** 2).sum(1), ids))
+            last = sorted(ranks)[:k][-1]
+            assert sorted(doc[row == i]) == [j for j in range(50) if ranks[j] <= last]
+            assert list(zip(distance[row == i], ids[doc[row == i]])) == sorted(r for r in ranks if r <= last)
+
+
 def test_fewer_documents_than_k(spark):
     _, _, _, qdf, ddf = vector_frames(spark, n_queries=3, n_docs=2)
     got = neighbours.exact_knn(qdf, ["conv_id", "turn"], ddf, k=5).collect()
