@@ -30,28 +30,35 @@ from marquee.operators.neighbours import (
     DOCUMENTS_PER_BLOCK,
     QUERIES_PER_BLOCK,
     attach_documents,
+    best_candidates,
     numbered_documents,
     rank_neighbours,
     score_groups,
+    search_distinct,
 )
 
 # Fraction of cells each query probes; about the fraction of exact work done.
 PROBE_FRACTION = 0.35
 KMEANS_ITERATIONS = 5
+MOST_CELLS = 256
+# Documents that the cells are fitted on.
+TRAINING_ROWS = 50_000
 SEED = 7
 
 
 def cell_count(documents: int) -> int:
-    """About the square root of the document count, at least 1.
+    """About the square root of the document count, from 1 to ``MOST_CELLS``.
 
-    Centroids and per-cell counts reach the driver: about 50 MB for ten billion documents.
+    Each query is copied once for every cell it probes, so more cells would let
+    that grow faster than the queries.
     """
-    return max(1, round(math.sqrt(documents)))
+    return max(1, min(MOST_CELLS, round(math.sqrt(documents))))
 
 
-def train_cells(docs: DataFrame, lists: int):
-    """A k-means model over the document vectors (``features`` column)."""
-    features = docs.select(array_to_vector("embedding").alias("features"))
+def train_cells(docs: DataFrame, lists: int, documents: int):
+    """A k-means model fitted on about ``TRAINING_ROWS`` of the ``documents`` vectors at most; all are then indexed."""
+    drawn = docs.where(F.pmod(F.xxhash64("_doc"), F.lit(max(1, documents // TRAINING_ROWS))) == 0)
+    features = drawn.select(array_to_vector("embedding").alias("features"))
     return KMeans(k=lists, seed=SEED, maxIter=KMEANS_ITERATIONS, featuresCol="features", initMode="random",
                   predictionCol="cell").fit(features)
 
@@ -93,23 +100,29 @@ def approx_knn(queries: DataFrame, query_key: Sequence[str], docs: DataFrame, ca
                k: int = DEFAULT_K, probe_fraction: float = PROBE_FRACTION,
                queries_per_block: int = QUERIES_PER_BLOCK,
                documents_per_block: int = DOCUMENTS_PER_BLOCK) -> DataFrame:
-    """Up to ``k`` approximate nearest documents per query, ranked 1..k.
+    """Up to ``k`` approximate nearest documents per query, ranked 1..k. Equal query vectors are searched once.
 
     Returns the query key, ``movie_id``, ``content``, the ``carry`` columns,
     ``distance`` (exact for every document returned) and ``rank``.
     """
+    return search_distinct(queries, query_key, lambda distinct: probe_index(
+        distinct, ["_query"], docs, carry, k, probe_fraction, queries_per_block, documents_per_block))
+
+
+def probe_index(queries: DataFrame, query_key: Sequence[str], docs: DataFrame, carry: Sequence[str], k: int,
+                probe_fraction: float, queries_per_block: int, documents_per_block: int) -> DataFrame:
+    """Index ``docs`` and search the probed cells for every row of ``queries``."""
     spark = docs.sparkSession
     checkpoint_root(spark)
     qcols = list(query_key)
     q_fields = [queries.schema[c] for c in qcols]
     numbered = numbered_documents(docs, carry)
-    queries = queries.select(*qcols, "embedding").checkpoint(eager=True)
     n_docs = numbered.count()
     if n_docs == 0:
         empty = T.StructType(q_fields + [numbered.schema[c] for c in ("movie_id", "content", *carry)]
                              + [T.StructField("distance", T.DoubleType())])
         return rank_neighbours(spark.createDataFrame([], empty), qcols, k)
-    model = train_cells(numbered, cell_count(n_docs))
+    model = train_cells(numbered, cell_count(n_docs), n_docs)
     centroids = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
     placed = assign_cells(numbered.select("_doc", "movie_id", "embedding"), model).checkpoint(eager=True)
     sizes = np.zeros(len(centroids), dtype=np.int64)
@@ -140,4 +153,4 @@ def approx_knn(queries: DataFrame, query_key: Sequence[str], docs: DataFrame, ca
         .drop("_q_blocks", "_d_blocks")
     )
     candidates = score_groups(q_tagged, d_tagged, ["cell", "_qb", "_db"], qcols, q_fields, k)
-    return rank_neighbours(attach_documents(candidates, numbered, carry), qcols, k)
+    return rank_neighbours(attach_documents(best_candidates(candidates, qcols, k), numbered, carry), qcols, k)

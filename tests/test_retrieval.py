@@ -106,6 +106,10 @@ def test_nearest_keeps_ties_over_all_chunks(monkeypatch):
             assert list(zip(distance[row == i], ids[doc[row == i]])) == sorted(r for r in ranks if r <= last)
 
 
+def test_the_cells_a_query_probes_do_not_grow_with_the_documents():
+    assert approx_neighbours.cell_count(10 ** 6) == approx_neighbours.cell_count(10 ** 8)
+
+
 def test_fewer_documents_than_k(spark):
     _, _, _, qdf, ddf = vector_frames(spark, n_queries=3, n_docs=2)
     got = neighbours.exact_knn(qdf, ["conv_id", "turn"], ddf, k=5).collect()
