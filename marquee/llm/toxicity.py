@@ -75,8 +75,10 @@ def words_in_company(rows: list[np.ndarray], toxic: np.ndarray, others: list[np.
         return found
     held = np.bincount(np.concatenate([r for r, t in zip(rows, toxic) if t]), minlength=1 << SLOT_BITS)
     texts, marked = [r[held[r] >= 2] for r in rows + others], np.concatenate((toxic, np.zeros(len(others), bool)))
-    names, columns = np.unique(np.concatenate(texts), return_inverse=True)
-    owners = np.repeat(np.arange(len(texts)), [len(r) for r in texts])
+    columns, places = np.concatenate(texts), np.zeros(1 << SLOT_BITS, np.int32)
+    names = np.flatnonzero(np.bincount(columns, minlength=1 << SLOT_BITS))
+    places[names] = np.arange(len(names))
+    columns, owners = places[columns], np.repeat(np.arange(len(texts), dtype=np.int32), [len(r) for r in texts])
     free = np.arange(len(texts)) >= len(rows)
     total, held = np.bincount(columns, minlength=len(names)), held[names]
     share, usual = np.minimum(held / toxic.sum(), 1 - 1e-9), (total + 1) / (len(texts) + 2)
@@ -88,7 +90,7 @@ def words_in_company(rows: list[np.ndarray], toxic: np.ndarray, others: list[np.
         words = np.arange(len(names)) == start
         for ratio in ratios:
             taken = marked | (free & np.isin(np.arange(len(texts)), owners[words[columns]]))
-            inside = np.bincount(columns, taken[owners], len(names))
+            inside = np.bincount(columns[taken[owners]], minlength=len(names))
             words = (inside >= 0.12 * taken.sum()) & (
                 inside / taken.sum() > ratio * (total - inside + 0.5) / max(1, len(texts) - taken.sum()))
         hit = np.isin(np.arange(len(texts)), owners[words[columns]])
@@ -154,13 +156,12 @@ def fit_texts(rows: list[np.ndarray], toxic: np.ndarray, others: list[np.ndarray
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000) -> SeverityModel:
-    """Fit on at most ``sample_rows`` documents: labelled ones (``labels.toxic``), then others if those are fewer.
+    """Fit on at most ``sample_rows`` labelled documents (``labels.toxic``) and as many that have no label.
 
     With no labels, or labels of one kind only, every text counts as harmless.
     """
     rows, marks = collect_features(labelled_sample(docs, labels, "toxic", sample_rows), text_words)
-    room = sample_rows - len(rows)
-    others = collect_features(unlabelled_sample(docs, labels, "toxic", room), text_words)[0] if room > 0 and len(rows) else []
+    others = collect_features(unlabelled_sample(docs, labels, "toxic", sample_rows), text_words)[0] if len(rows) else []
     return fit_texts(rows, marks > 0, others)
 
 

@@ -271,6 +271,15 @@ def test_classifiers_on_held_out_labels(spark, tables, docs):
     assert toxicity.with_severity(docs, toxicity.fit_severity(docs, none)).where("toxic").count() == 0
 
 
+def test_texts_without_labels_serve_however_many_have_one(spark, monkeypatch):
+    docs = spark.range(80).select(F.col("id").alias("doc_id"), F.lit("a plain text").alias("text"))
+    labels = docs.where("doc_id < 50").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    fitted = []
+    monkeypatch.setattr(toxicity, "fit_texts", lambda rows, toxic, others: fitted.append((len(rows), len(others))))
+    toxicity.fit_severity(docs, labels, sample_rows=10)
+    assert fitted == [(10, 10)]
+
+
 def test_toxic_texts_are_found_with_few_labels(spark, data_root, tables):
     few, more = ([spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels")]
                  for folder in (f"{data_root}/sf0.001", tables))
