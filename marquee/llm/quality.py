@@ -70,11 +70,14 @@ class QualityModel:
 
 
 def log_count_ratios(rows: list[np.ndarray], good: np.ndarray) -> np.ndarray:
-    """How much more often good texts hold each slot than bad ones, as a smoothed log ratio."""
-    size = 1 << SLOT_BITS
-    counts = [np.bincount(np.concatenate([r for r, g in zip(rows, good) if g == side] or [np.zeros(0, int)]),
-                          minlength=size) + 1.0 for side in (True, False)]
-    return np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
+    """How much more often good texts hold each slot than bad ones, as a smoothed log ratio.
+
+    Each row holds distinct slots.
+    """
+    counts = {side: np.ones(1 << SLOT_BITS) for side in (True, False)}
+    for slots, side in zip(rows, good):
+        counts[bool(side)][slots] += 1
+    return np.log(counts[True] / counts[True].sum()) - np.log(counts[False] / counts[False].sum())
 
 
 def fit_hinge(rows: list[np.ndarray], scale: np.ndarray, good: np.ndarray, cost: float = 1.0, rounds: int = 12,
@@ -83,21 +86,25 @@ def fit_hinge(rows: list[np.ndarray], scale: np.ndarray, good: np.ndarray, cost:
 
     Row ``i`` has the values ``scale[slots] / sqrt(len(slots))`` and a constant
     1 for the bias. Each step solves for one row's dual variable and keeps the
-    weights in step with it.
+    weights in step with it. Values are worked out when a row's turn comes:
+    those of all rows would take more memory than the slots.
     """
+    def values(slots: np.ndarray) -> np.ndarray:
+        return scale[slots] / max(1.0, len(slots)) ** 0.5
+
     signs = np.where(good, 1.0, -1.0)
-    values = [scale[r] / max(1.0, len(r)) ** 0.5 for r in rows]
     ridge = 0.5 / (cost * np.where(good, 0.5 / max(good.mean(), 1e-9), 0.5 / max(1 - good.mean(), 1e-9)))
-    curve = np.array([v @ v + 1.0 for v in values]) + ridge
+    curve = np.array([v @ v + 1.0 for v in map(values, rows)]) + ridge
     duals, weights, bias = np.zeros(len(rows)), np.zeros(len(scale)), 0.0
     rng = np.random.default_rng(seed)
     for _ in range(rounds):
         for i in rng.permutation(len(rows)):
-            slack = signs[i] * (weights[rows[i]] @ values[i] + bias) - 1 + ridge[i] * duals[i]
+            row = values(rows[i])
+            slack = signs[i] * (weights[rows[i]] @ row + bias) - 1 + ridge[i] * duals[i]
             new = max(0.0, duals[i] - slack / curve[i])
             if new != duals[i]:
                 step = (new - duals[i]) * signs[i]
-                weights[rows[i]] += step * values[i]
+                weights[rows[i]] += step * row
                 bias += step
                 duals[i] = new
     return weights * scale, bias

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -316,3 +317,15 @@ def test_pipeline_stages_keep_their_columns(spark, tables, docs):
         assert kept.columns == docs.columns
         kept = spark.createDataFrame(kept.collect(), SCHEMA)
     assert corpus_pipeline.STAGES[-1][1](spark, kept, tables).where("n_pieces > 0").count() > 0
+
+
+def test_fitting_quality_takes_less_memory_than_the_features():
+    rng = np.random.default_rng(1)
+    rows = [rng.choice(1 << quality.SLOT_BITS, 20_000, replace=False).astype(np.int32) for _ in range(200)]
+    good = np.arange(200) % 3 > 0
+    tracemalloc.start()
+    try:
+        quality.fit_hinge(rows, quality.log_count_ratios(rows, good), good)
+        assert tracemalloc.get_traced_memory()[1] < sum(r.nbytes for r in rows)
+    finally:
+        tracemalloc.stop()
