@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marquee.operators.clicks import search_clicks, search_quality
 from marquee.operators.history import valid_at, version_history
 from marquee.operators.reconcile import reconcile
-from marquee.operators.views import also_viewed
+from marquee.operators.views import also_viewed, shared_viewers
 from marquee.plans.loads import replace_genres
 from marquee.sources import warehouse
 from tests.rows import movie_rows, new_table
@@ -42,10 +42,8 @@ def test_versions_neither_overlap_nor_leave_gaps(spark):
     assert version_history(table.limit(0), ["ts"], values=["title"]).count() == 0
 
 
-def test_also_viewed_movies_with_a_very_active_client(spark):
-    rng = random.Random(6)
-    views = [(f"c{rng.randrange(12)}", rng.randrange(25)) for _ in range(150)] + [("busy", m) for m in range(25)]
-    views += [(None, 1), (None, 2), ("c1", None)] + views[:20]
+def shared_most(views):
+    """What ``also_viewed`` should return, by comparing every movie with every other."""
     clients = defaultdict(set)
     for client, movie in views:
         if client and movie is not None:
@@ -58,9 +56,31 @@ def test_also_viewed_movies_with_a_very_active_client(spark):
             if other != movie and shared >= 2:
                 others.append((-round(shared / math.sqrt(len(mine) * len(theirs)), 6), -shared, other))
         wanted += [(movie, rank + 1, o, -s, -score) for rank, (score, s, o) in enumerate(sorted(others)[:5])]
+    return sorted(wanted)
+
+
+def test_also_viewed_movies_with_a_very_active_client(spark):
+    rng = random.Random(6)
+    views = [(f"c{rng.randrange(12)}", rng.randrange(25)) for _ in range(150)] + [("busy", m) for m in range(25)]
+    views += [(None, 1), (None, 2), ("c1", None)] + views[:20]
     table = spark.createDataFrame(views, "client string, movie_id int")
     for block_movies in (4, 1000):
-        assert sorted(map(tuple, also_viewed(table, block_movies=block_movies).collect())) == sorted(wanted)
+        assert sorted(map(tuple, also_viewed(table, block_movies=block_movies).collect())) == shared_most(views)
+
+
+def test_also_viewed_movies_of_few_clients(spark):
+    rng = random.Random(8)
+    views = [(f"c{c}", m) for m in range(120) for c in rng.sample(range(5), rng.choice([1, 2, 2, 3, 4]))]
+    found = also_viewed(spark.createDataFrame(views, "client string, movie_id int"))
+    assert sorted(map(tuple, found.collect())) == shared_most(views)
+
+
+def test_pairs_of_movies_are_spread_over_more_tasks_as_they_grow(spark):
+    for movies in (40, 160):
+        views = spark.range(movies).selectExpr("explode(array('a', 'b')) client", "cast(id as int) movie_id")
+        pairs = shared_viewers(views, block_movies=10, task_pairs=500)
+        held = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(held) == movies * (movies - 1) // 2 and max(held) <= 500
 
 
 def test_every_kind_of_difference_is_named(spark):
