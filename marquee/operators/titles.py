Search answers for titles block by block

Symptom: audit_answers shuffled about thirty times the size of its tables, and more than in proportion as they grew.
Evidence: each answer was cut into all its three-letter pieces, which were shuffled three times over; 8.1 million pairs of an answer and a title that merely shared a piece were then shuffled again to be checked.
Fix: answers and titles are cut into blocks of bounded size, and each pair of blocks is searched in one task, so only whole texts and titles are shuffled and common words cost nothing extra; evaluate_retrieval uses the same search.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2301 -> 1077 s, shuffle 2.94 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.13 GB, longest task 36 -> 25 s, peak JVM execution memory of a task 605 -> 149 MB; at 6 GB of input CPU 10725 -> 5276 s, shuffle 15.98 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.81 GB, longest task 182 -> 187 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 2022 -> 1116 s, shuffle 2.94 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.13 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 605 -> 149 MB.

@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.blocks import block_count, paired_blocks
 from marquee.session import checkpoint_root
 
-# Titles this long or longer are looked up by their rarest piece of this length.
-PIECE = 3
+# Titles are looked up at each place of a text by this many first characters.
+BEGINNING = 3
+# What one task holds at most: some 10 MB of text and 30 MB of titles.
+CHARACTERS_PER_BLOCK = 1 << 23
+TITLES_PER_BLOCK = 262_144
+# Shorter tables of texts are still cut into about this many blocks, to occupy a cluster.
+LEAST_BLOCKS = 32
+LEAST_BLOCK_CHARACTERS = 1 << 19
 
 
 def comparable(title: Column) -> Column:
@@ -19,35 +29,53 @@ def comparable(title: Column) -> Column:
     return F.trim(F.lower(title))
 
 
-def pieces(text: Column, length: int) -> Column:
-    """The distinct pieces of ``length`` characters in the text."""
-    last = F.length(text) - length + 1
-    places = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.transform(places, lambda i: F.substr(text, i, F.lit(length))))
+def title_lengths(titles: Iterable[str]) -> dict[int, dict[str, set[int]]]:
+    """How long the titles are that begin alike: the lengths by beginning, by the beginning's own length."""
+    lengths = defaultdict(lambda: defaultdict(set))
+    for title in titles:
+        beginning = title[:BEGINNING]
+        lengths[len(beginning)][beginning].add(len(title))
+    return lengths
+
+
+def held_titles(text: str, titles: set[str], lengths: dict[int, dict[str, set[int]]]) -> list[str]:
+    """The ``titles`` that occur anywhere in ``text``; ``lengths`` are their :func:`title_lengths`."""
+    likely = set()
+    for size, by_beginning in lengths.items():
+        for at in range(len(text)):
+            if (beginning := text[at : at + size]) in by_beginning:
+                likely.update(text[at : at + length] for length in by_beginning[beginning])
+    return sorted(likely & titles)
 
 
-def titles_in_texts(titles: DataFrame, texts: DataFrame) -> DataFrame:
+def titles_in_texts(titles: DataFrame, texts: DataFrame, titles_per_block: int = TITLES_PER_BLOCK,
+                    characters_per_block: int = CHARACTERS_PER_BLOCK) -> DataFrame:
     """Every ``text`` with every ``title`` that occurs anywhere in it.
 
-    Both tables hold distinct values. A text with a title in it holds all pieces
-    of the title, so only texts with its rarest piece are searched for it: work
-    follows these few, never titles times texts. Titles shorter than a piece are
-    looked up as a whole. Null and empty titles occur nowhere.
+    Both tables hold distinct values. They are cut into blocks, and each pair of
+    blocks is searched in one task that goes through its texts once, whatever the
+    number of titles. So only whole texts and titles are shuffled, and a common
+    word costs no more than a rare one. Null and empty titles occur nowhere.
     """
     checkpoint_root(texts.sparkSession)
-    texts = texts.where("text is not null").select(F.monotonically_increasing_id().alias("text_id"), "text").checkpoint(eager=True)
-    titles = titles.where(F.length("title") > 0)
-    held = texts.select("text_id", F.explode(pieces(F.col("text"), PIECE)).alias("piece"))
-    frequency = held.groupBy("piece").agg(F.count("*").alias("texts"))
-    asked = titles.where(F.length("title") >= PIECE).select("title", F.explode(pieces(F.col("title"), PIECE)).alias("piece"))
-    rarest = asked.join(frequency, "piece", "left").fillna(0, ["texts"]).groupBy("title").agg(
-        F.min(F.struct("texts", "piece")).alias("rarest")).select("title", "rarest.piece")
-    likely = rarest.join(held, "piece").select("title", "text_id")
-    short = [titles.where(F.length("title") == n).join(
-        texts.select("text_id", F.explode(pieces(F.col("text"), n)).alias("title")), "title") for n in range(1, PIECE)]
-    for found in short:
-        likely = likely.unionByName(found.select("title", "text_id"))
-    return likely.join(texts, "text_id").where(F.contains("text", "title")).select("text", "title")
+    texts = texts.where("text is not null").select("text").checkpoint(eager=True)
+    titles = titles.where(F.length("title") > 0).select("title").checkpoint(eager=True)
+    characters, n_titles = texts.agg(F.sum(F.length("text"))).first()[0] or 0, titles.count()
+    characters_per_block = min(characters_per_block, max(LEAST_BLOCK_CHARACTERS, math.ceil(characters / LEAST_BLOCKS)))
+    sides = paired_blocks(texts, ["text"], characters_per_block, titles, ["title"], titles_per_block, characters, n_titles)
+    # More partitions than block pairs, so that few tasks get two of them.
+    pairs = block_count(characters, characters_per_block) * block_count(n_titles, titles_per_block)
+    searched, looked_up = (side.repartition(4 * pairs, "_lb", "_rb").groupBy("_lb", "_rb") for side in sides)
+
+    def search(texts: pa.Table, titles: pa.Table) -> pa.Table:
+        known = set(titles["title"].to_pylist())
+        lengths = title_lengths(known)
+        found = [(text, held) for text in texts["text"].to_pylist() if (held := held_titles(text, known, lengths))]
+        return pa.table({"text": pa.array([text for text, _ in found], pa.string()),
+                         "titles": pa.array([held for _, held in found], pa.list_(pa.string()))})
+
+    found = searched.cogroup(looked_up).applyInArrow(search, "text string, titles array<string>")
+    return found.select("text", F.explode("titles").alias("title"))
 
 
 def longest_title(found: DataFrame) -> DataFrame:

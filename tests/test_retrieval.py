@@ -188,6 +188,20 @@ def test_titles_in_texts_equal_a_search_of_all_pairs(spark):
     assert best == {text: min((t for x, t in wanted if x == text), key=lambda t: (-len(t), text.index(t))) for text, _ in wanted}
 
 
+def test_titles_are_found_in_any_pair_of_blocks_by_shuffling_each_table_once(spark):
+    from marquee.operators.titles import titles_in_texts
+
+    rng = random.Random(3)
+    words = ["the ", "sea", " of", "é", "日本", "a", "100%", " "]
+    titles = sorted({"".join(rng.choices(words, k=rng.randint(1, 4))) for _ in range(80)})
+    texts = sorted({"".join(rng.choices(words, k=12)) for _ in range(120)})
+    tables = [spark.createDataFrame([(v,) for v in values], f"{name} string") for name, values in (("title", titles), ("text", texts))]
+    found = titles_in_texts(*tables, titles_per_block=30, characters_per_block=900)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert sorted(map(tuple, found.collect())) == sorted((text, title) for text in texts for title in titles if title in text)
+    assert not titles_in_texts(tables[0].limit(0), tables[1]).collect() and not titles_in_texts(tables[0], tables[1].limit(0)).collect()
+
+
 def test_retrieval_is_measured_by_the_titles_that_questions_name(spark):
     from marquee.plans.retrieval import named_title_ranks, retrieval_quality
 
