@@ -11,7 +11,7 @@ from marquee.plans import streams
 from marquee.sources import warehouse
 from marquee.streaming import drain
 from marquee.streaming import metrics as live
-from marquee.streaming.curate_stream import stream_into_table
+from marquee.streaming.curate_stream import latest_versions, set_aside, stream_into_table
 from marquee.streaming.sources import file_stream, topic_stream
 from tests.rows import movie_rows, new_table
 
@@ -89,6 +89,21 @@ def test_stream_curation_keeps_the_newest_version(spark, scratch):
     assert reports.where("stage = 'stream'").select("check_name").distinct().count() == 7
 
 
+def test_curation_parses_each_message_once(spark):
+    # Topic messages made up for the test, some of them deliberately odd.
+    body = '{"id": %s, "title": "%s", "release_date": "2020-01-01", "vote_count": 7.0, "genre_ids": [1, "x", 2.5]}'
+    values = [body % (1, "old"), body % ("1.0", "new"), body % (1.5, "no whole id"), body % ("null", "no id"), None, "{}", "[1]"]
+    rows = [msg(i, i, value) for i, value in enumerate(values)] + [msg(1, 1, values[1])]
+    topic = spark.createDataFrame(rows, "msg_partition int, msg_offset long, msg_ts timestamp, value string").withColumn("value", F.col("value").cast("binary"))
+    latest, aside = latest_versions(topic), set_aside(topic)
+    for found in (latest, aside):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        # The other one tells whether the message is an object.
+        assert plan.count("from_json(") == 2
+    assert [(r["id"], r["title"], r["vote_count"], r["genre_ids"]) for r in latest.collect()] == [(1, "new", 7, None)]
+    assert {r["msg_offset"]: r["reason"] for r in aside.collect()} == {2: "no_id", 3: "no_id", 6: "invalid_json"}
+
+
 def test_continuous_gauges_return_a_current_result(spark, scratch):
     table_dir = f"{scratch}/movies"
     movie_rows(spark, {"rating": 9.0}, {"movie_id": 2, "rating": 5.0}).coalesce(1).write.mode("append").parquet(table_dir)
