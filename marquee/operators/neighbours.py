@@ -3,12 +3,12 @@
 Distances are squared Euclidean, computed in double and rounded to 6
 decimals before ranking; ties go to the smaller ``movie_id``, then the
 smaller ``content``. Equal query vectors are searched once. Queries and
-documents are cut into hash blocks (see :mod:`marquee.operators.blocks`) that
-are as large as a task can hold, since every row is copied once for each block
-of the other side. Only document ids, movie ids and vectors are copied. Each
-block pair is scored in one Arrow task with numpy and yields only its top ``k``
-per query (plus documents tied on distance and movie id). The best of all
-blocks are picked before content and metadata join back onto them.
+documents are cut into hash blocks (see :mod:`marquee.operators.blocks`). Every
+row is copied once for each block of the other side, so there are no more blocks
+than memory and the work ask for. Only document ids, movie ids and vectors are
+copied. Each block pair is scored in one Arrow task with numpy and yields only
+its top ``k`` per query (plus documents tied on distance and movie id). The best
+of all blocks are picked before content and metadata join back onto them.
 """
 
 from __future__ import annotations
@@ -30,9 +30,10 @@ DISTANCE_DECIMALS = 6
 # At 64 dimensions a full block of vectors takes 64 MB.
 QUERIES_PER_BLOCK = 262_144
 DOCUMENTS_PER_BLOCK = 262_144
-# Fewer documents are still cut into about this many blocks, to occupy a cluster.
-LEAST_BLOCKS = 32
-LEAST_BLOCK_DOCUMENTS = 2048
+# Smaller tables still make about this many pairs of blocks, to occupy a cluster,
+# unless a pair would then have fewer distances than this, a second's work or so.
+LEAST_PAIRS = 32
+LEAST_PAIR_DISTANCES = 1 << 27
 # Queries and documents compared at once inside a task (bounds the temporary distances).
 QUERY_CHUNK = 1024
 DOCUMENT_CHUNK = 4096
@@ -142,6 +143,19 @@ def attach_documents(candidates: DataFrame, numbered: DataFrame, carry: Sequence
     return candidates.join(numbered.select("_doc", "content", *carry), "_doc").drop("_doc")
 
 
+def block_sizes(n_queries: int, n_docs: int, queries_per_block: int, documents_per_block: int) -> tuple[int, int]:
+    """Queries and documents in a block, at most the given numbers, so that the fewest rows are copied."""
+    pairs = min(LEAST_PAIRS, math.ceil(n_queries * n_docs / LEAST_PAIR_DISTANCES))
+    least_q, least_d = block_count(n_queries, queries_per_block), block_count(n_docs, documents_per_block)
+
+    def document_blocks(query_blocks: int) -> int:
+        return max(least_d, math.ceil(pairs / query_blocks))
+
+    query_blocks = min(range(least_q, max(least_q, pairs) + 1),
+                       key=lambda blocks: blocks * n_docs + document_blocks(blocks) * n_queries)
+    return max(1, math.ceil(n_queries / query_blocks)), max(1, math.ceil(n_docs / document_blocks(query_blocks)))
+
+
 def knn_candidates(queries: DataFrame, query_key: Sequence[str], docs: DataFrame,
                    carry: Sequence[str] = (), k: int = DEFAULT_K,
                    queries_per_block: int = QUERIES_PER_BLOCK,
@@ -160,7 +174,7 @@ def knn_candidates(queries: DataFrame, query_key: Sequence[str], docs: DataFrame
     q_side = queries.select(*qcols, "embedding").checkpoint(eager=True)
     numbered = numbered_documents(docs, carry)
     n_queries, n_docs = q_side.count(), numbered.count()
-    documents_per_block = min(documents_per_block, max(LEAST_BLOCK_DOCUMENTS, math.ceil(n_docs / LEAST_BLOCKS)))
+    queries_per_block, documents_per_block = block_sizes(n_queries, n_docs, queries_per_block, documents_per_block)
     q_tagged, d_tagged = paired_blocks(
         q_side, qcols, queries_per_block,
         numbered.select("_doc", "movie_id", "embedding"), ["_doc"], documents_per_block, n_queries, n_docs,

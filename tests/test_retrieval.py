@@ -83,6 +83,26 @@ def test_exact_knn_matches_brute_force_across_blocks(spark):
         assert [(m, pytest.approx(dd)) for _, m, dd in sorted(rows)] == want[t]
 
 
+def test_search_blocks_follow_the_work_and_copy_few_rows():
+    def blocks(n_queries, n_docs, most=262_144):
+        sizes = neighbours.block_sizes(n_queries, n_docs, most, most)
+        assert 1 <= min(sizes) and max(sizes) <= most
+        return tuple(neighbours.block_count(n, size) for n, size in zip((n_queries, n_docs), sizes))
+
+    assert blocks(0, 0) == blocks(0, 9) == blocks(9, 0) == blocks(1000, 60_000) == (1, 1)
+    for n_queries, n_docs in ((100_000, 100_000), (150_000, 800_000), (800_000, 150_000)):
+        q_blocks, d_blocks = blocks(n_queries, n_docs)
+        assert q_blocks * d_blocks >= 32
+        assert q_blocks * n_docs + d_blocks * n_queries < min(n_docs + 32 * n_queries, n_queries + 32 * n_docs)
+    assert blocks(3_000_000, 9_000_000) == (12, 35)
+
+
+def test_a_search_without_queries_or_documents_finds_nothing(spark):
+    _, _, _, qdf, ddf = vector_frames(spark, 3, 9)
+    for queries, docs in ((qdf.limit(0), ddf), (qdf, ddf.limit(0))):
+        assert not neighbours.exact_knn(queries, ["conv_id", "turn"], docs).collect()
+
+
 def test_only_the_best_of_all_blocks_become_candidates(spark):
     _, _, _, qdf, ddf = vector_frames(spark)
     unique = ddf.withColumn("movie_id", F.regexp_extract("content", r"\d+", 0).cast("int"))
